@@ -33,12 +33,13 @@ def score(decoded: DataFrame, threshold: float = AMOUNT_THRESHOLD,
     return scored.select(*extra, *LAKE_COLUMNS)
 
 
-def alert_documents(scored: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def alert_documents(scored: DataFrame, keep: tuple[str, ...] = (), extra: tuple[str, ...] = ()) -> DataFrame:
     """Flat alert documents of the rows with a true verdict.
 
     A NULL or false verdict is dropped.  Location is flattened into country
     and city; the verdict and reason are renamed ``is_fraud`` and
-    ``fraud_reason``.  Values are copied as they are.
+    ``fraud_reason``.  Values are copied as they are.  ``keep`` columns go
+    in front, ``extra`` columns at the end.
     """
     loc = F.col("location")
     return scored.filter(F.col("is_fraud_detected")).select(
@@ -56,6 +57,7 @@ def alert_documents(scored: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.col("fraud_detection_reason").alias("fraud_reason"),
         "risk_score",
         "processed_at",
+        *extra,
     )
 
 

@@ -12,10 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payscreen.config import DAY_WINDOW_MS
 from payscreen.functions.encoding import keyed_message
-from payscreen.functions.timecols import with_time_columns
-from payscreen.operators import alerts, decode, evolve
-from payscreen.session import table_path
+from payscreen.functions.timecols import event_time, with_time_columns
+from payscreen.functions.verdict import is_high_amount
+from payscreen.operators import alerts, decode, dedup, evolve, reports, rules
+from payscreen.operators import card_windows as cw
+from payscreen.plans import alert_jobs, jobs
+from payscreen.schema import V2_COLUMNS
+from payscreen.sources import alert_store, lake
+from payscreen.session import new_work_dir, table_path
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +114,324 @@ def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def debug_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Id, customer, amount, verdict and reason of every scored message."""
     return alerts.debug_view(scored_messages(spark, data_dir))
+
+
+# --- Schema evolution on stored data --------------------------------------
+
+def read_mixed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive rows stored as V1 and V2 tables, read back as one V2 table."""
+    from payscreen.sources import versioned
+
+    work = new_work_dir(spark, "mixed-versions")
+    history = _history(spark, data_dir)
+    versioned.write_versioned(history.filter(F.col("is_fraud").isNull()), f"{work}/v1", "V1")
+    versioned.write_versioned(history.filter(F.col("is_fraud").isNotNull()), f"{work}/v2", "V2")
+    return versioned.read_mixed_versions(spark, [f"{work}/v1", f"{work}/v2"])
+
+
+def avro_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid archive rows stored as V1/V2 Avro and read back under the V2 reader schema."""
+    from payscreen.sources import avro
+
+    work = new_work_dir(spark, "avro-evolution")
+    valid = _history(spark, data_dir).filter(F.size(evolve.violation_reasons()) == 0)
+    avro.write_avro(valid.filter(F.col("is_fraud").isNull()), f"{work}/v1", "V1")
+    avro.write_avro(valid.filter(F.col("is_fraud").isNotNull()), f"{work}/v2", "V2")
+    return avro.read_avro(spark, [f"{work}/v1", f"{work}/v2"], "V2")
+
+
+def validated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid messages upgraded to V2 and stored; rejects quarantined with reasons."""
+    work = new_work_dir(spark, "validated-ingest")
+    valid, _ = jobs.validated_ingest_job(spark, _messages(spark, data_dir), f"{work}/valid", f"{work}/quarantine")
+    return valid
+
+
+def version_rollout_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """V1, V2 and unknown message counts per event day."""
+    return reports.version_rollout_daily(decode.decode_with_version(_messages(spark, data_dir), keep=()))
+
+
+def replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction id kept once, at its first arrival; NULL ids all kept."""
+    decoded = decode.decode_messages(_messages(spark, data_dir), keep=("timestamp", "partition", "offset"),
+                                     renames={"timestamp": "message_time"})
+    slim = decoded.select("message_time", "partition", "offset", "transaction_id")
+    return dedup.first_arrival(slim).select("partition", "offset", "transaction_id")
+
+
+# --- Topic summaries --------------------------------------------------------
+
+def fraud_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, V2 messages, upstream V2 frauds and the fraud rate over V2 rows."""
+    return reports.fraud_rate_summary(decode.decode_with_version(_messages(spark, data_dir), keep=()))
+
+
+def progress_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative message and V2-fraud counts after every ten messages in arrival order."""
+    versioned = decode.decode_with_version(_messages(spark, data_dir), keep=("timestamp", "partition", "offset"),
+                                           renames={"timestamp": "message_time"})
+    return reports.progress_counts(versioned)
+
+
+def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amount flags and verdict outcomes under several amount thresholds."""
+    return reports.threshold_backtest(decode.decode_messages(_messages(spark, data_dir), keep=()))
+
+
+# --- Lake ---------------------------------------------------------------------
+
+def build_lake(spark: SparkSession, data_dir: str, name: str = "lake") -> str:
+    """Score every message and append it to a fresh lake; returns the lake root."""
+    root = f"{new_work_dir(spark, name)}/lake"
+    stamp = jobs.run_stamp(spark)
+    scored = alerts.score(decode.decode_messages(_messages(spark, data_dir), keep=()), processed_at=F.lit(stamp))
+    lake.write_lake(scored, root)
+    return root
+
+
+def lake_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scored message appended to the date-partitioned lake and read back."""
+    return lake.read_lake(spark, build_lake(spark, data_dir))
+
+
+def screening_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live job run once: lake, alert store, alert topic and debug print; returns the lake rows."""
+    work = new_work_dir(spark, "screening-batch")
+    return jobs.screening_batch_job(spark, table_path(data_dir, "txn_messages"), f"{work}/lake",
+                                    f"{work}/alert_store", f"{work}/alert_topic")
+
+
+def history_backfill_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived transactions scored with the live verdict and appended to the lake."""
+    root = f"{new_work_dir(spark, 'history-backfill')}/lake"
+    return jobs.history_backfill_lake(spark, _history(spark, data_dir), root)
+
+
+def lake_date_slice(spark: SparkSession, data_dir: str, date: str = "2026-03-05") -> DataFrame:
+    """One event day read back from the lake, touching only its partition."""
+    year, month, day = (int(p) for p in date.split("-"))
+    return lake.read_lake_day(spark, build_lake(spark, data_dir), year, month, day)
+
+
+def lake_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake's partitions with rows, data files and bytes."""
+    return lake.lake_partitions(spark, build_lake(spark, data_dir))
+
+
+# --- Alert stores ---------------------------------------------------------------
+
+def alert_feed_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert topic's JSON messages as typed alert columns."""
+    return alert_store.decode_alert_feed(_alert_feed(spark, data_dir))
+
+
+def alert_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert document per transaction: the first one written."""
+    docs = _alert_docs(spark, data_dir)
+    return dedup.earliest_per_key(docs, "transaction_id", ["processed_at", "_id"])
+
+
+def alert_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents in the alert store and distinct transactions they cover."""
+    return reports.alert_count(_alert_docs(spark, data_dir))
+
+
+def alert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five alert documents in event-time order."""
+    return reports.first_rows(_alert_docs(spark, data_dir), ["transaction_time", "transaction_id", "_id"])
+
+
+def alert_feed_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five alert-topic messages as text."""
+    feed = _alert_feed(spark, data_dir).select("partition", "offset", "timestamp",
+                                                F.col("value").cast("string").alias("value"))
+    return reports.first_rows(feed, ["timestamp", "partition", "offset"])
+
+
+def alert_sink_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which transactions the alert store and the alert topic hold, and how often."""
+    doc_ids = _alert_docs(spark, data_dir).select("transaction_id")
+    feed_ids = alert_store.decode_alert_feed(_alert_feed(spark, data_dir)).select("transaction_id")
+    return reports.sink_reconciliation(doc_ids, feed_ids)
+
+
+def alert_backfill_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert documents rebuilt from the lake for transactions the store lacks."""
+    root = build_lake(spark, data_dir)
+    store = f"{new_work_dir(spark, 'alert-backfill')}/alert_store"
+    missing = alert_jobs.missing_alerts_from_lake(lake.read_lake(spark, root), _alert_docs(spark, data_dir))
+    alert_store.append_documents(missing, store)
+    return spark.read.parquet(store)
+
+
+def feed_backfill_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert messages for stored alerts the alert topic lacks, republished."""
+    topic = f"{new_work_dir(spark, 'feed-backfill')}/alert_topic"
+    feed_ids = alert_store.decode_alert_feed(_alert_feed(spark, data_dir)).select("transaction_id")
+    republish = alert_jobs.missing_feed_messages(_alert_docs(spark, data_dir), feed_ids)
+    republish.write.mode("errorifexists").parquet(topic)
+    return spark.read.parquet(topic)
+
+
+def alert_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert store merged with a new screening run's alerts, keyed by transaction id."""
+    store = f"{new_work_dir(spark, 'alert-upsert')}/alert_store"
+    decoded = decode.decode_messages(_messages(spark, data_dir), keep=("timestamp", "partition", "offset"),
+                                     renames={"timestamp": "message_time"})
+    new_alerts = alerts.alert_documents(alerts.score(decoded), keep=("message_time", "partition", "offset"))
+    merged = alert_jobs.upsert_alerts(_alert_docs(spark, data_dir), new_alerts)
+    merged.write.mode("errorifexists").parquet(store)
+    return spark.read.parquet(store)
+
+
+# --- Producer rules ----------------------------------------------------------------
+
+def high_amount_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived transactions flagged when the amount is above 5000."""
+    return _history(spark, data_dir).select(
+        "transaction_id", "amount", is_high_amount(F.col("amount")).alias("high_amount"))
+
+
+def velocity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction's count of the customer's earlier transactions in 60 s."""
+    return rules.with_customer_counts(_history(spark, data_dir)).select(
+        "transaction_id", "customer_id", "timestamp", "recent_60s")
+
+
+def count_24h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive rows with transaction_count_24h set to the customer's earlier 24-hour count."""
+    counted = rules.with_customer_counts(_history(spark, data_dir), recent=None, day="_day")
+    return counted.withColumn(
+        "customer_profile", jobs.with_profile_count(F.col("customer_profile"), F.col("_day"))
+    ).select(*V2_COLUMNS)
+
+
+def count_24h_with_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each live message's 24-hour customer count, history seeded with the archive."""
+    from payscreen.operators.lookback import earlier_counts
+
+    decoded = decode.decode_messages(_messages(spark, data_dir)).select(
+        "partition", "offset", "transaction_id", "customer_id", "timestamp")
+    archive = _history(spark, data_dir).select(
+        F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
+        "transaction_id", "customer_id", "timestamp")
+    counted = earlier_counts(decoded.unionByName(archive), {"count_24h": DAY_WINDOW_MS})
+    return counted.filter(F.col("offset").isNotNull()).select(
+        "partition", "offset", "transaction_id", "customer_id", "count_24h")
+
+
+def _labelled_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rules.with_producer_rules(rules.with_customer_counts(_history(spark, data_dir)))
+
+
+def velocity_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions flagged after five or more of the customer's transactions in 60 s."""
+    counted = rules.with_customer_counts(_history(spark, data_dir))
+    return counted.select("transaction_id", "customer_id", "timestamp",
+                          rules.velocity_flag(F.col("recent_60s")).alias("velocity_flag"))
+
+
+def location_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A seeded 5% audit sample of otherwise unflagged transactions."""
+    return _labelled_history(spark, data_dir).select("transaction_id", "suspicious_location")
+
+
+def anomaly_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A second, independent 5% audit sample of the still unflagged transactions."""
+    return _labelled_history(spark, data_dir).select("transaction_id", "anomaly_detected")
+
+
+def rule_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The producer's four rules combined into one flag and reason, in precedence order."""
+    return _labelled_history(spark, data_dir).select(
+        "transaction_id", F.col("rule_is_fraud").alias("is_fraud"), F.col("rule_reason").alias("fraud_reason"))
+
+
+def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A risk score drawn in the band of the rule that fired."""
+    return _labelled_history(spark, data_dir).select(
+        "transaction_id", F.col("rule_reason").alias("fraud_reason"), F.col("rule_risk_score").alias("risk_score"))
+
+
+def producer_labeling_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived transactions relabelled by the producer's rules and published as keyed JSON."""
+    topic = f"{new_work_dir(spark, 'producer-labels')}/transactions"
+    return jobs.producer_labeling_job(spark, _history(spark, data_dir), topic)
+
+
+# --- Card windows ----------------------------------------------------------------
+
+def _decoded_with_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    decoded = decode.decode_messages(_messages(spark, data_dir))
+    return decoded.withColumn("transaction_time", event_time(F.col("timestamp")))
+
+
+def card_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amount total, count and mean per card over 5-minute windows sliding by 1 minute."""
+    return cw.hopping_windows(_decoded_with_time(spark, data_dir))
+
+
+def customer_card_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card windows keyed by customer and card together."""
+    return cw.hopping_windows(_decoded_with_time(spark, data_dir), keys=("customer_id", "card_last_4"))
+
+
+def tumbling_card_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card totals over fixed, non-overlapping 5-minute windows."""
+    return cw.hopping_windows(_decoded_with_time(spark, data_dir), slide=None)
+
+
+def breaching_card_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sliding card windows over 5000 in total or with five or more transactions."""
+    return cw.breaching_windows(cw.hopping_windows(_decoded_with_time(spark, data_dir))).select(
+        "card_last_4", "window_start", "window_end", "window_total_amount", "window_transaction_count",
+        "breach_reason")
+
+
+def _trailing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cw.with_trailing_figures(_decoded_with_time(spark, data_dir), ["partition", "offset"])
+
+
+def card_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction's card total, count and mean over the trailing 5 minutes."""
+    return _trailing(spark, data_dir).select(
+        "partition", "offset", "transaction_id", "card_last_4", "transaction_time",
+        "trailing_total_amount", "trailing_transaction_count", "trailing_avg_amount")
+
+
+def window_amount_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions whose card spent more than 5000 in the trailing 5 minutes."""
+    return _trailing(spark, data_dir).select(
+        "partition", "offset", "transaction_id", "trailing_total_amount",
+        rules.window_amount_flag(F.col("trailing_total_amount")).alias("window_amount_flag"))
+
+
+def window_count_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions that are at least the fifth on their card within 5 minutes."""
+    return _trailing(spark, data_dir).select(
+        "partition", "offset", "transaction_id", "trailing_transaction_count",
+        rules.window_count_flag(F.col("trailing_transaction_count")).alias("window_count_flag"))
+
+
+def window_rule_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One card-window reason per transaction, the amount rule winning."""
+    return _trailing(spark, data_dir).select(
+        "partition", "offset", "transaction_id",
+        rules.window_reason(F.col("trailing_total_amount"), F.col("trailing_transaction_count")).alias(
+            "window_reason"))
+
+
+def window_enriched_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts carrying the busiest sliding card window they belong to."""
+    scored = alerts.score(decode.decode_messages(_messages(spark, data_dir)))
+    documents = alerts.alert_documents(scored, keep=("partition", "offset"))
+    windows = cw.hopping_windows(scored.select("card_last_4", "transaction_time", "amount"))
+    return cw.with_busiest_window(documents, windows, ["partition", "offset"])
+
+
+def windowed_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documented screening job with card-window rules; returns its alert documents."""
+    work = new_work_dir(spark, "windowed-screening")
+    return jobs.windowed_screening_job(spark, table_path(data_dir, "txn_messages"), f"{work}/lake",
+                                       f"{work}/alert_store")
