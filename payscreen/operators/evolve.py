@@ -8,28 +8,31 @@ from pyspark.sql import functions as F
 from payscreen import schema as S
 
 
+def upgrade_columns() -> dict[str, Column]:
+    """Expressions filling the V2 schema's declared defaults, by column."""
+    profile = F.col("customer_profile")
+    return {
+        "currency": F.coalesce(F.col("currency"), F.lit(S.DEFAULT_CURRENCY)),
+        "is_online": F.coalesce(F.col("is_online"), F.lit(S.DEFAULT_IS_ONLINE)),
+        "customer_profile": F.when(
+            profile.isNotNull(),
+            profile.withField(
+                "transaction_count_24h",
+                F.coalesce(profile["transaction_count_24h"], F.lit(S.DEFAULT_TRANSACTION_COUNT_24H)),
+            ),
+        ),
+        "metadata": F.coalesce(F.col("metadata"), F.create_map().cast("map<string,string>")),
+        "is_fraud": F.coalesce(F.col("is_fraud"), F.lit(S.DEFAULT_IS_FRAUD)),
+        "fraud_reason": F.coalesce(F.col("fraud_reason"), F.lit(S.DEFAULT_FRAUD_REASON)),
+    }
+
+
 def upgrade_to_v2(df: DataFrame) -> DataFrame:
     """Fill the V2 schema's declared defaults where a value is NULL.
 
     Fields without a default stay NULL; nothing else changes.  Idempotent.
     """
-    profile = F.col("customer_profile")
-    return df.withColumns(
-        {
-            "currency": F.coalesce(F.col("currency"), F.lit(S.DEFAULT_CURRENCY)),
-            "is_online": F.coalesce(F.col("is_online"), F.lit(S.DEFAULT_IS_ONLINE)),
-            "customer_profile": F.when(
-                profile.isNotNull(),
-                profile.withField(
-                    "transaction_count_24h",
-                    F.coalesce(profile["transaction_count_24h"], F.lit(S.DEFAULT_TRANSACTION_COUNT_24H)),
-                ),
-            ),
-            "metadata": F.coalesce(F.col("metadata"), F.create_map().cast("map<string,string>")),
-            "is_fraud": F.coalesce(F.col("is_fraud"), F.lit(S.DEFAULT_IS_FRAUD)),
-            "fraud_reason": F.coalesce(F.col("fraud_reason"), F.lit(S.DEFAULT_FRAUD_REASON)),
-        }
-    )
+    return df.withColumns(upgrade_columns())
 
 
 def downgrade_to_v1(df: DataFrame) -> DataFrame:

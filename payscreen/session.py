@@ -9,6 +9,7 @@ Only a ``local[...]`` master may fall back to a fresh folder on this machine.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -70,3 +71,24 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, table: str) -> str:
     """Location of a named Parquet table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Python-side state functions refer to this package; executors that do
+    not have it installed get it as a zip through ``addPyFile``.  The zip is
+    written under the checkpoint root.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="payscreen-zip-")
+    archive = shutil.make_archive(os.path.join(staging, "payscreen"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

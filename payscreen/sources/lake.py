@@ -84,19 +84,17 @@ def compact_lake(spark: SparkSession, source_root: str, target_root: str,
     """
     before = lake_partitions(spark, source_root)
     slots = before.select(
-        "year", "month", "day",
+        F.col("year").alias("_y"), F.col("month").alias("_m"), F.col("day").alias("_d"),
         F.least(F.col("n_files"), F.greatest(F.lit(1), F.ceil(F.col("n_bytes") / F.lit(target_bytes))))
         .cast("int").alias("_slots"),
     )
     lake = read_lake(spark, source_root)
     # One row per partition directory: bounded by the number of event days.
-    keyed = lake.join(F.broadcast(slots), on=[F.col("year").eqNullSafe(slots["year"])
-                                             & F.col("month").eqNullSafe(slots["month"])
-                                             & F.col("day").eqNullSafe(slots["day"])], how="inner")
-    keyed = keyed.select(*[lake[c] for c in LAKE_COLUMNS], "_slots").withColumn(
-        "_slot", F.pmod(F.xxhash64(*[F.col(c) for c in ("transaction_id", "timestamp", "processed_at")]),
-                        F.col("_slots")))
-    keyed.repartition("year", "month", "day", "_slot").drop("_slots", "_slot").write.mode(
+    same_day = (F.col("year").eqNullSafe(F.col("_y")) & F.col("month").eqNullSafe(F.col("_m"))
+                & F.col("day").eqNullSafe(F.col("_d")))
+    keyed = lake.join(F.broadcast(slots), on=same_day, how="inner").withColumn(
+        "_slot", F.pmod(F.xxhash64("transaction_id", "timestamp", "processed_at"), F.col("_slots")))
+    keyed.repartition("year", "month", "day", "_slot").select(*LAKE_COLUMNS).write.mode(
         "errorifexists").partitionBy(*LAKE_PARTITION_COLUMNS).parquet(target_root)
     after = lake_partitions(spark, target_root)
     on = [before[c].eqNullSafe(after[c]) for c in ("year", "month", "day")]
