@@ -15,6 +15,18 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def parsed_payload(value: Column) -> Column:
+    """The payload as a V2 record; NULL unless it is a complete JSON object.
+
+    ``from_json`` keeps the fields it read before a syntax error, and which
+    fields those are depends on the columns a query selects.  Requiring a
+    well-formed object first makes a truncated or broken payload decode to
+    all-NULL fields in every query.
+    """
+    text = payload_text(value)
+    return F.when(F.json_object_keys(text).isNotNull(), F.from_json(text, TRANSACTION_V2))
+
+
 def decode_messages(messages: DataFrame, keep: Sequence[str] = ("partition", "offset"),
                     renames: dict[str, str] | None = None) -> DataFrame:
     """Decode each message value into the 19 typed V2 transaction columns.
@@ -28,7 +40,7 @@ def decode_messages(messages: DataFrame, keep: Sequence[str] = ("partition", "of
     """
     renames = renames or {}
     carried = [F.col(c).alias(renames.get(c, c)) for c in keep]
-    parsed = F.from_json(payload_text(F.col("value")), TRANSACTION_V2)
+    parsed = parsed_payload(F.col("value"))
     return messages.select(*carried, parsed.alias("_t")).select(
         *[renames.get(c, c) for c in keep], *[F.col(f"_t.{c}").alias(c) for c in V2_COLUMNS]
     )
@@ -52,7 +64,7 @@ def decode_with_version(messages: DataFrame, keep: Sequence[str] = ("partition",
     """:func:`decode_messages` plus a ``schema_version`` column."""
     renames = renames or {}
     carried = [F.col(c).alias(renames.get(c, c)) for c in keep]
-    parsed = F.from_json(payload_text(F.col("value")), TRANSACTION_V2)
+    parsed = parsed_payload(F.col("value"))
     return messages.select(
         *carried, parsed.alias("_t"), schema_version(F.col("value")).alias("schema_version")
     ).select(
