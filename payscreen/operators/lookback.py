@@ -39,7 +39,7 @@ AT_TIES = 1       # data rows, and probes that sit among them by tie id
 AFTER_TIES = 2    # probe: rows at or before this time
 
 
-def prefix_at_probes(data: DataFrame, probes: DataFrame, keys: Sequence[str], values: Sequence[str],
+def prefix_at_probes(data: DataFrame, probes: DataFrame | None, keys: Sequence[str], values: Sequence[str],
                      bucket_ms: int = LOOKBACK_BUCKET_MS, distinct: bool = False) -> DataFrame:
     """Running totals of ``values`` over ``data`` at each probe.
 
@@ -55,7 +55,7 @@ def prefix_at_probes(data: DataFrame, probes: DataFrame, keys: Sequence[str], va
     to and including the data row, for ``"_incl"``).
     """
     keys = list(keys)
-    owner_type = probes.schema["_owner"].dataType
+    owner_type = (probes if probes is not None else data).schema["_owner"].dataType
     if distinct:
         data = data.dropDuplicates([*keys, "_t", "_g", "_id"])
     data_owner = "_owner" in data.columns
@@ -66,24 +66,23 @@ def prefix_at_probes(data: DataFrame, probes: DataFrame, keys: Sequence[str], va
         F.lit("_incl" if data_owner else None).cast("string").alias("_probe"),
         *values, bucket,
     )
-    probe_ev = probes.select(
-        *keys, "_t", "_g", "_id", F.lit(0).alias("_kind"), "_owner", "_probe",
-        *[F.lit(0).cast(data.schema[v].dataType).alias(v) for v in values], bucket,
-    )
     order = Window.partitionBy(*keys, "_b").orderBy("_t", "_g", "_id", "_kind")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    events = data_ev.unionByName(probe_ev)
+    events = data_ev
+    if probes is not None:
+        events = events.unionByName(probes.select(
+            *keys, "_t", "_g", "_id", F.lit(0).alias("_kind"), "_owner", "_probe",
+            *[F.lit(0).cast(data.schema[v].dataType).alias(v) for v in values], bucket,
+        ))
     events = events.withColumns({f"_run{v}": F.sum(v).over(running) for v in values})
 
     # Per-bucket totals come from the data itself (map-side combined), plus
     # an empty entry for every bucket a probe falls in.
     zeros = [F.lit(0).cast(data.schema[v].dataType).alias(v) for v in values]
-    bucket_totals = (
-        data.select(*keys, bucket, *values)
-        .unionByName(probes.select(*keys, bucket, *zeros))
-        .groupBy(*keys, "_b")
-        .agg(*[F.sum(v).alias(v) for v in values])
-    )
+    bucket_rows = data.select(*keys, bucket, *values)
+    if probes is not None:
+        bucket_rows = bucket_rows.unionByName(probes.select(*keys, bucket, *zeros))
+    bucket_totals = bucket_rows.groupBy(*keys, "_b").agg(*[F.sum(v).alias(v) for v in values])
     below = (Window.partitionBy(*keys) if keys else Window).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     bucket_below = bucket_totals.select(
         *keys, "_b",
@@ -199,6 +198,5 @@ def running_totals(df: DataFrame, order_time: Column, tie: Column, values: dict[
     data = df.select(order_time.alias("_t"), F.lit(AT_TIES).alias("_g"), tie.alias("_id"),
                      F.lit(1).cast("bigint").alias("_position"),
                      *[col.cast("bigint").alias(name) for name, col in values.items()], owner.alias("_owner"))
-    empty_probes = data.select("_t", "_g", "_id", "_owner", F.lit("x").alias("_probe")).limit(0)
-    totals = prefix_at_probes(data, empty_probes, [], ["_position", *values], bucket_ms)
+    totals = prefix_at_probes(data, None, [], ["_position", *values], bucket_ms)
     return totals.select(*[F.col(f"_owner.{c}").alias(c) for c in cols], "_position", *values)

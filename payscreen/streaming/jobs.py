@@ -279,7 +279,7 @@ def start_progress_counts(spark: SparkSession, messages: DataFrame, path: str, c
 
 def read_progress_report(spark: SparkSession, path: str) -> DataFrame:
     """The progress rows reported so far (a retried batch's repeats removed)."""
-    return spark.read.parquet(f"{path}/report").select("messages_sent", "frauds").dropDuplicates(["messages_sent"])
+    return spark.read.parquet(f"{path}/report").select("messages_sent", "frauds").distinct()
 
 
 def start_alert_upsert(messages: DataFrame, path: str, checkpoint: str, trigger: str | None = C.ALERT_TRIGGER,
