@@ -27,6 +27,18 @@ def parsed_payload(value: Column) -> Column:
     return F.when(F.json_object_keys(text).isNotNull(), F.from_json(text, TRANSACTION_V2))
 
 
+def _as_columns(parsed: Column) -> Column:
+    """Expand a parsed record into columns through a one-row generator.
+
+    The generator is an optimizer barrier: filters on decoded fields stay
+    above it instead of being pushed into the projection, where Catalyst
+    would inline ``from_json`` once per referenced field and parse each
+    payload many times.
+    """
+    empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in TRANSACTION_V2.fields])
+    return F.inline(F.array(F.coalesce(parsed, empty)))
+
+
 def decode_messages(messages: DataFrame, keep: Sequence[str] = ("partition", "offset"),
                     renames: dict[str, str] | None = None) -> DataFrame:
     """Decode each message value into the 19 typed V2 transaction columns.
@@ -40,10 +52,7 @@ def decode_messages(messages: DataFrame, keep: Sequence[str] = ("partition", "of
     """
     renames = renames or {}
     carried = [F.col(c).alias(renames.get(c, c)) for c in keep]
-    parsed = parsed_payload(F.col("value"))
-    return messages.select(*carried, parsed.alias("_t")).select(
-        *[renames.get(c, c) for c in keep], *[F.col(f"_t.{c}").alias(c) for c in V2_COLUMNS]
-    )
+    return messages.select(*carried, _as_columns(parsed_payload(F.col("value"))))
 
 
 def schema_version(value: Column) -> Column:
@@ -64,11 +73,8 @@ def decode_with_version(messages: DataFrame, keep: Sequence[str] = ("partition",
     """:func:`decode_messages` plus a ``schema_version`` column."""
     renames = renames or {}
     carried = [F.col(c).alias(renames.get(c, c)) for c in keep]
-    parsed = parsed_payload(F.col("value"))
-    return messages.select(
-        *carried, parsed.alias("_t"), schema_version(F.col("value")).alias("schema_version")
-    ).select(
-        *[renames.get(c, c) for c in keep],
-        *[F.col(f"_t.{c}").alias(c) for c in V2_COLUMNS],
-        "schema_version",
+    decoded = messages.select(
+        *carried, schema_version(F.col("value")).alias("schema_version"),
+        _as_columns(parsed_payload(F.col("value"))),
     )
+    return decoded.select(*[renames.get(c, c) for c in keep], *V2_COLUMNS, "schema_version")

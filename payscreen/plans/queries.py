@@ -21,11 +21,12 @@ from payscreen.operators import card_windows as cw
 from payscreen.plans import alert_jobs, jobs
 from payscreen.schema import V2_COLUMNS
 from payscreen.sources import alert_store, lake
+from payscreen.sources.topic import read_landed_topic
 from payscreen.session import new_work_dir, table_path
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "txn_messages"))
+    return read_landed_topic(spark, table_path(data_dir, "txn_messages"))
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def _alert_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "alert_feed"))
+    return read_landed_topic(spark, table_path(data_dir, "alert_feed"))
 
 
 def scored_messages(spark: SparkSession, data_dir: str, keep=("partition", "offset")) -> DataFrame:
