@@ -162,14 +162,19 @@ def _arrivals(messages: DataFrame) -> DataFrame:
 
 
 def start_velocity(messages: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
-                   lateness: str = C.ALLOWED_LATENESS) -> StreamingQuery:
-    """Per-customer 60-second and 24-hour earlier-arrival counts from checkpointed state."""
+                   lateness: str = C.ALLOWED_LATENESS, customer_buckets: int = 256) -> StreamingQuery:
+    """Per-customer 60-second and 24-hour earlier-arrival counts from checkpointed state.
+
+    Customers are spread over ``customer_buckets`` hash buckets of keyed
+    state; size it so one bucket's last day of arrivals stays small.
+    """
     ship_package(messages.sparkSession)
     rows = _arrivals(messages).withColumn("transaction_time", event_time(F.col("timestamp"))).withWatermark(
         "transaction_time", lateness)
     keyed = rows.filter(F.col("customer_id").isNotNull() & F.col("timestamp").isNotNull()).select(
         "message_ms", "partition", "offset", "transaction_id", "customer_id", "timestamp", "transaction_time")
-    counted = keyed.groupBy("customer_id").applyInPandasWithState(
+    counted = keyed.withColumn("_bucket", F.pmod(F.xxhash64("customer_id"), F.lit(customer_buckets))).groupBy(
+        "_bucket").applyInPandasWithState(
         state.customer_history(), state.VELOCITY_OUTPUT, state.VELOCITY_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
     unkeyed = rows.filter(F.col("customer_id").isNull() | F.col("timestamp").isNull()).select(
@@ -181,12 +186,19 @@ def start_velocity(messages: DataFrame, path: str, checkpoint: str, trigger: str
 
 
 def start_replay_dedup(messages: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
-                       memory_ms: int = C.REPLAY_MEMORY_MS) -> StreamingQuery:
-    """Drop replays of an id seen within ``memory_ms`` of message time; NULL ids pass."""
+                       memory_ms: int = C.REPLAY_MEMORY_MS, id_buckets: int = 256) -> StreamingQuery:
+    """Drop replays of an id seen within ``memory_ms`` of message time; NULL ids pass.
+
+    Seen ids are kept in ``id_buckets`` hash buckets of keyed state; size it
+    so that one bucket's ids within the memory window stay in the tens of
+    thousands (the window's distinct ids divided by the bucket count).
+    """
     ship_package(messages.sparkSession)
     rows = _arrivals(messages).select("message_time", "message_ms", "partition", "offset", "transaction_id")
     rows = rows.withWatermark("message_time", "0 seconds")
-    kept = rows.filter(F.col("transaction_id").isNotNull()).groupBy("transaction_id").applyInPandasWithState(
+    named = rows.filter(F.col("transaction_id").isNotNull()).withColumn(
+        "_bucket", F.pmod(F.xxhash64("transaction_id"), F.lit(id_buckets)))
+    kept = named.groupBy("_bucket").applyInPandasWithState(
         state.replay_memory(memory_ms), state.REPLAY_OUTPUT, state.REPLAY_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
     passed = kept.unionByName(rows.filter(F.col("transaction_id").isNull()).select(

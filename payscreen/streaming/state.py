@@ -2,9 +2,11 @@
 
 Window functions are not available on streams, so the per-customer history
 behind the 60-second and 24-hour counts, and the per-id memory behind replay
-de-duplication, are kept in Spark's checkpointed group state.  Each function
-receives all new rows of one key in a micro-batch, orders them by arrival
-(message time, partition, offset), and emits output rows for them.
+de-duplication, are kept in Spark's checkpointed group state.  State is keyed
+by a hash bucket of the natural key (customer or transaction id), so a
+micro-batch costs one Python call per touched bucket; each call orders its
+new rows by arrival (message time, partition, offset) and emits output rows
+for them.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ VELOCITY_OUTPUT = T.StructType(
 )
 VELOCITY_STATE = T.StructType(
     [
+        T.StructField("customers", T.ArrayType(T.StringType())),
         T.StructField("times", T.ArrayType(T.LongType())),
         T.StructField("ids", T.ArrayType(T.StringType())),
     ]
@@ -51,8 +54,10 @@ def customer_history(recent_ms: int = C.VELOCITY_WINDOW_MS, day_ms: int = C.DAY_
 
     A message with event time ``t`` counts the distinct transaction ids,
     other than its own, of the customer's messages that arrived before it
-    with event time in ``(t - W, t]``.  History older than the watermark
-    less 24 hours is evicted; a customer idle for that long is dropped.
+    with event time in ``(t - W, t]``.  The state key is a hash bucket of the
+    customer; the bucket's state holds (customer, event time, id) of recent
+    arrivals as parallel arrays.  Entries older than the watermark less
+    24 hours and the allowed lateness are evicted; an idle bucket is dropped.
     """
     retention = day_ms + lateness_ms
 
@@ -63,40 +68,52 @@ def customer_history(recent_ms: int = C.VELOCITY_WINDOW_MS, day_ms: int = C.DAY_
         rows = pd.concat(list(batches), ignore_index=True).sort_values(ARRIVAL, kind="stable")
         if state.exists:
             saved = state.get
-            times = np.asarray(saved[0] or [], dtype=np.int64)
-            ids = np.asarray(saved[1] or [], dtype=object)
+            customers = np.asarray(saved[0], dtype=object)
+            times = np.asarray(saved[1], dtype=np.int64)
+            ids = np.asarray(saved[2], dtype=object)
         else:
+            customers = np.empty(0, dtype=object)
             times = np.empty(0, dtype=np.int64)
             ids = np.empty(0, dtype=object)
-        recent, day = [], []
-        new_times = rows["timestamp"].to_numpy(dtype=np.int64)
-        new_ids = rows["transaction_id"].to_numpy(dtype=object)
-        for t, own in zip(new_times, new_ids):
-            own_id = None if own is None or (isinstance(own, float) and np.isnan(own)) else own
-            recent.append(_distinct_in_window(times, ids, int(t), own_id, recent_ms))
-            day.append(_distinct_in_window(times, ids, int(t), own_id, day_ms))
-            if own_id is not None:
-                times = np.append(times, t)
-                ids = np.append(ids, own_id)
-        watermark = state.getCurrentWatermarkMs()
-        if watermark > 0:
-            keep = times > watermark - retention
-            times, ids = times[keep], ids[keep]
-        state.update((times.tolist(), ids.tolist()))
-        latest = int(times.max()) if times.size else int(new_times.max())
-        state.setTimeoutTimestamp(max(latest + retention, watermark + 1))
-        recent_arr = np.asarray(recent, dtype=np.int32)
-        yield pd.DataFrame(
-            {
-                "partition": rows["partition"].to_numpy(),
-                "offset": rows["offset"].to_numpy(),
-                "transaction_id": new_ids,
-                "customer_id": key[0],
+        results = []
+        added_c, added_t, added_i = [], [], []
+        for customer, group in rows.groupby("customer_id", sort=False):
+            mine = customers == customer
+            h_times, h_ids = times[mine], ids[mine]
+            recent, day = [], []
+            for t, own in zip(group["timestamp"].tolist(), group["transaction_id"].tolist()):
+                own_id = own if isinstance(own, str) else None
+                recent.append(_distinct_in_window(h_times, h_ids, t, own_id, recent_ms))
+                day.append(_distinct_in_window(h_times, h_ids, t, own_id, day_ms))
+                if own_id is not None:
+                    h_times = np.append(h_times, t)
+                    h_ids = np.append(h_ids, own_id)
+                    added_c.append(customer)
+                    added_t.append(t)
+                    added_i.append(own_id)
+            recent_arr = np.asarray(recent, dtype=np.int32)
+            results.append(pd.DataFrame({
+                "partition": group["partition"].to_numpy(),
+                "offset": group["offset"].to_numpy(),
+                "transaction_id": group["transaction_id"].to_numpy(dtype=object),
+                "customer_id": customer,
                 "recent_60s": recent_arr,
                 "count_24h": np.asarray(day, dtype=np.int32),
                 "velocity_flag": recent_arr >= min_earlier,
-            }
-        )
+            }))
+        customers = np.concatenate([customers, np.asarray(added_c, dtype=object)])
+        times = np.concatenate([times, np.asarray(added_t, dtype=np.int64)])
+        ids = np.concatenate([ids, np.asarray(added_i, dtype=object)])
+        watermark = state.getCurrentWatermarkMs()
+        if watermark > 0:
+            keep = times > watermark - retention
+            customers, times, ids = customers[keep], times[keep], ids[keep]
+        if times.size:
+            state.update((customers.tolist(), times.tolist(), ids.tolist()))
+            state.setTimeoutTimestamp(max(int(times.max()) + retention, watermark + 1))
+        else:
+            state.remove()
+        yield pd.concat(results, ignore_index=True)
 
     return update
 
@@ -108,15 +125,24 @@ REPLAY_OUTPUT = T.StructType(
         T.StructField("transaction_id", T.StringType()),
     ]
 )
-REPLAY_STATE = T.StructType([T.StructField("last_seen_ms", T.LongType())])
+REPLAY_STATE = T.StructType(
+    [
+        T.StructField("ids", T.ArrayType(T.StringType())),
+        T.StructField("last_seen_ms", T.ArrayType(T.LongType())),
+    ]
+)
 
 
 def replay_memory(memory_ms: int = C.REPLAY_MEMORY_MS):
     """State function dropping a message when an earlier arrival of the same
     id has a message time at most ``memory_ms`` before its own.
 
-    Every arrival, kept or dropped, refreshes the id's memory; the memory
-    expires once the watermark passes the last arrival plus ``memory_ms``.
+    The state key is a hash bucket of the id, and each bucket remembers the
+    last arrival time of every id it has seen within the memory window, so a
+    micro-batch costs one call per touched bucket rather than one per id.
+    Every arrival, kept or dropped, refreshes its id's memory; entries older
+    than the watermark less ``memory_ms`` can no longer drop anything and are
+    evicted.
     """
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -124,18 +150,24 @@ def replay_memory(memory_ms: int = C.REPLAY_MEMORY_MS):
             state.remove()
             return
         rows = pd.concat(list(batches), ignore_index=True).sort_values(ARRIVAL, kind="stable")
-        arrival_ms = rows["message_ms"].to_numpy(dtype=np.int64)
-        last = state.get[0] if state.exists else None
+        memory = dict(zip(state.get[0], state.get[1])) if state.exists else {}
         keep = []
-        for ms in arrival_ms:
+        for tid, ms in zip(rows["transaction_id"].tolist(), rows["message_ms"].tolist()):
+            last = memory.get(tid)
             keep.append(last is None or ms - last > memory_ms)
-            last = int(ms)
-        state.update((last,))
-        state.setTimeoutTimestamp(max(last + memory_ms, state.getCurrentWatermarkMs() + 1))
+            memory[tid] = ms
+        watermark = state.getCurrentWatermarkMs()
+        if watermark > 0:
+            memory = {k: v for k, v in memory.items() if v >= watermark - memory_ms}
+        if memory:
+            state.update((list(memory), list(memory.values())))
+            state.setTimeoutTimestamp(max(max(memory.values()) + memory_ms, watermark + 1))
+        else:
+            state.remove()
         kept = rows[np.asarray(keep, dtype=bool)]
         yield pd.DataFrame(
             {"partition": kept["partition"].to_numpy(), "offset": kept["offset"].to_numpy(),
-             "transaction_id": key[0]}
+             "transaction_id": kept["transaction_id"].to_numpy(dtype=object)}
         )
 
     return update
