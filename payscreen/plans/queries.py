@@ -436,3 +436,17 @@ def windowed_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "windowed-screening")
     return jobs.windowed_screening_job(spark, table_path(data_dir, "txn_messages"), f"{work}/lake",
                                        f"{work}/alert_store")
+
+
+# --- Operational profiles -----------------------------------------------------------
+
+def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event day, how far message time trails event time (to size the watermark)."""
+    decoded = decode.decode_messages(_messages(spark, data_dir), keep=("timestamp",),
+                                     renames={"timestamp": "message_time"})
+    return reports.lateness_profile(decoded)
+
+
+def alert_latency_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the delay from event time to the alert store."""
+    return reports.alert_latency_daily(_alert_docs(spark, data_dir))
