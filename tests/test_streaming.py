@@ -157,3 +157,39 @@ def test_stream_replay_memory(spark):
     _run(jobs.start_replay_dedup(read_landed_topic_stream(spark, f"{work}/landing"), f"{work}/out", f"{work}/chk"))
     kept = sorted(r["offset"] for r in spark.read.parquet(f"{work}/out").collect())
     assert kept == [0, 3, 4, 5, 6]
+
+
+def test_card_windows_with_a_late_row(spark):
+    # Made-up card payments, each file one micro-batch.
+    base = dt.datetime(2026, 3, 2, 10, 0)
+    t0 = int(base.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+
+    def batch(offset, rows):
+        out = []
+        for i, (minute, amount) in enumerate(rows):
+            payload = '{"transaction_id": "T%d_%d", "timestamp": %d, "card_last_4": "4821", "amount": %s}' % (
+                offset, i, t0 + int(minute * 60_000), amount)
+            out.append(Row(key=None, value=bytearray(payload.encode()), topic="transactions", partition=0,
+                           offset=offset + i, timestamp=base + dt.timedelta(minutes=minute), timestampType=0))
+        return spark.createDataFrame(out, TOPIC_MESSAGE)
+
+    work = new_work_dir(spark, "test-late")
+    landing = f"{work}/landing"
+    batch(0, [(0, 2000.0), (2, 2500.0)]).coalesce(1).write.mode("append").parquet(landing)
+    batch(10, [(30, 10.0)]).coalesce(1).write.mode("append").parquet(landing)
+    batch(20, [(1, 999.0)]).coalesce(1).write.mode("append").parquet(landing)  # 29 minutes behind: late
+    batch(30, [(120, 1.0)]).coalesce(1).write.mode("append").parquet(landing)  # closes earlier windows
+    _run(jobs.start_card_windows(read_landed_topic_stream(spark, landing, 1), f"{work}/out", f"{work}/chk"))
+    out = {r["window_start"]: (r["window_total_amount"], r["window_transaction_count"])
+           for r in spark.read.parquet(f"{work}/out").collect()}
+    def at(minute):
+        return base + dt.timedelta(minutes=minute)
+
+    # Per window start: (on-time figures, figures with the late row).  Either is allowed.
+    bounds = {-3: ((2000.0, 1), (2999.0, 2)), -2: ((4500.0, 2), (5499.0, 3)), -1: ((4500.0, 2), (5499.0, 3)),
+              0: ((4500.0, 2), (5499.0, 3)), 1: ((2500.0, 1), (3499.0, 2))}
+    for minute, allowed in bounds.items():
+        assert out[at(minute)] in allowed
+    # Windows without the late row equal the batch figures.
+    assert out[at(-4)] == (2000.0, 1) and out[at(2)] == (2500.0, 1) and out[at(30)] == (10.0, 1)
+    assert len(out) == len(set(out))
