@@ -81,7 +81,8 @@ def ship_package(spark: SparkSession) -> None:
 
     Python-side state functions refer to this package; executors that do
     not have it installed get it as a zip through ``addPyFile``.  The zip is
-    written under the checkpoint root.
+    built on the driver; when the checkpoint root is shared storage it is
+    copied there first, so executors fetch it from that storage.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
@@ -90,5 +91,12 @@ def ship_package(spark: SparkSession) -> None:
     staging = tempfile.mkdtemp(prefix="payscreen-zip-")
     archive = shutil.make_archive(os.path.join(staging, "payscreen"), "zip",
                                   root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    root = checkpoint_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        jvm = spark.sparkContext._jvm
+        target = jvm.org.apache.hadoop.fs.Path(f"{root}/pyfiles-{uuid.uuid4().hex[:12]}/payscreen.zip")
+        fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs.copyFromLocalFile(False, True, jvm.org.apache.hadoop.fs.Path(archive), target)
+        archive = target.toString()
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)

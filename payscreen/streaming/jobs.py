@@ -155,6 +155,58 @@ def start_card_windows(messages: DataFrame, path: str, checkpoint: str, trigger:
     return sinks._trigger(writer, trigger).start(path)
 
 
+def start_window_enriched_alerts(messages: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
+                                 lateness: str = C.ALLOWED_LATENESS,
+                                 threshold: float = C.AMOUNT_THRESHOLD) -> StreamingQuery:
+    """Alerts carrying the busiest sliding card window they belong to, on the stream.
+
+    Three chained stateful operators under one watermark: the sliding card
+    windows (emitted when final), a stream-stream join of each alert's five
+    candidate windows with them, and a reduction to the busiest window per
+    alert (highest total, earliest start).  An alert is emitted once all its
+    windows are final; alerts without card or event time pass through with
+    NULL window columns.
+    """
+    scored = alerts.score(decode.decode_messages(messages), threshold).withWatermark("transaction_time", lateness)
+    keyed = F.col("card_last_4").isNotNull() & F.col("transaction_time").isNotNull()
+    parts = money.amount_parts(F.col("amount"))
+    windows = scored.filter(keyed).groupBy(
+        F.col("card_last_4").alias("_w_card"), F.window("transaction_time", C.CARD_WINDOW_DURATION,
+                                                         C.CARD_WINDOW_SLIDE).alias("_w")
+    ).agg(*[F.sum(v).alias(k) for k, v in parts.items()], F.count(F.lit(1)).alias("_w_count"))
+    args = [F.col(k) for k in ("_n", "_s", "_nan", "_pinf", "_ninf")]
+    windows = windows.select("_w_card", "_w", money.total_from_parts(*args).alias("_w_total"), "_w_count")
+    documents = alerts.alert_documents(scored, keep=("partition", "offset"))
+    doc_columns = documents.columns
+    step = F.expr("INTERVAL 1 MINUTES")
+    first = F.date_trunc("minute", "transaction_time")
+    candidates = documents.filter(keyed).withColumn("_c_start", F.explode(F.sequence(first - step * 4, first, step)))
+    joined = candidates.join(
+        windows,
+        (F.col("card_last_4") == F.col("_w_card")) & (F.col("_c_start") == F.col("_w.start"))
+        & (F.col("transaction_time") >= F.col("_w.start")) & (F.col("transaction_time") < F.col("_w.end")),
+    )
+    best = joined.groupBy("partition", "offset", "transaction_time").agg(
+        F.first(F.struct(*[c for c in doc_columns if c not in ("partition", "offset", "transaction_time")])).alias("_d"),
+        F.max_by(F.struct(F.col("_w.start").alias("window_start"), F.col("_w_total").alias("window_total_amount"),
+                          F.col("_w_count").alias("window_transaction_count")),
+                 F.struct("_w_total", -F.unix_micros("_w.start"))).alias("_b"),
+    )
+    enriched = best.select(
+        *[F.col(c) if c in ("partition", "offset", "transaction_time") else F.col(f"_d.{c}").alias(c)
+          for c in doc_columns],
+        "_b.window_start", "_b.window_total_amount", "_b.window_transaction_count",
+    )
+    unkeyed = documents.filter(~keyed).select(
+        *doc_columns, F.lit(None).cast("timestamp").alias("window_start"),
+        F.lit(None).cast("double").alias("window_total_amount"),
+        F.lit(None).cast("bigint").alias("window_transaction_count"),
+    )
+    writer = enriched.unionByName(unkeyed).writeStream.format("parquet").outputMode("append").option(
+        "checkpointLocation", checkpoint)
+    return sinks._trigger(writer, trigger).start(path)
+
+
 def _arrivals(messages: DataFrame) -> DataFrame:
     return decode.decode_messages(messages, keep=("timestamp", "partition", "offset"),
                                   renames={"timestamp": "message_time"}).withColumn(
@@ -326,5 +378,5 @@ __all__ = [
     "ScreeningQueries", "latest_snapshot", "read_progress_report", "read_upserted",
     "scored_stream", "start_alert_upsert", "start_card_windows", "start_decode", "start_fraud_summary",
     "start_progress_counts", "start_quarantine", "start_replay_dedup", "start_screening_job",
-    "start_snapshot_log", "start_velocity", "start_version_rollout",
+    "start_snapshot_log", "start_velocity", "start_version_rollout", "start_window_enriched_alerts",
 ]

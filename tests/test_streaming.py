@@ -193,3 +193,20 @@ def test_card_windows_with_a_late_row(spark):
     # Windows without the late row equal the batch figures.
     assert out[at(-4)] == (2000.0, 1) and out[at(2)] == (2500.0, 1) and out[at(30)] == (10.0, 1)
     assert len(out) == len(set(out))
+
+
+def test_window_enriched_alerts_stream_matches_batch(spark, small, landed):
+    from payscreen.functions.timecols import event_time
+    from payscreen.operators import card_windows as cw
+
+    work = new_work_dir(spark, "test-enriched")
+    _run(jobs.start_window_enriched_alerts(_source(spark, landed), f"{work}/out", f"{work}/chk"))
+    streamed = spark.read.parquet(f"{work}/out")
+    scored = alerts.score(decode.decode_messages(small))
+    documents = alerts.alert_documents(scored, keep=("partition", "offset"))
+    windows = cw.hopping_windows(scored.select("card_last_4", "transaction_time", "amount"))
+    batch = cw.with_busiest_window(documents, windows, ["partition", "offset"])
+    cols = ["partition", "offset", "window_start", "window_total_amount", "window_transaction_count"]
+    assert streamed.count() > 0
+    assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
+    assert streamed.select("partition", "offset").distinct().count() == streamed.count()
