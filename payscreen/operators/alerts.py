@@ -9,7 +9,7 @@ from payscreen.config import AMOUNT_THRESHOLD
 from payscreen.functions.encoding import alert_json
 from payscreen.functions.timecols import with_time_columns
 from payscreen.functions.verdict import verdict, verdict_reason
-from payscreen.schema import ALERT_DOCUMENT_COLUMNS, DEBUG_VIEW_COLUMNS
+from payscreen.schema import DEBUG_VIEW_COLUMNS, LAKE_COLUMNS
 
 
 def with_verdict(df: DataFrame, threshold: float = AMOUNT_THRESHOLD) -> DataFrame:
@@ -26,8 +26,6 @@ def with_verdict(df: DataFrame, threshold: float = AMOUNT_THRESHOLD) -> DataFram
 def score(decoded: DataFrame, threshold: float = AMOUNT_THRESHOLD,
           processed_at: Column | None = None) -> DataFrame:
     """Stamp time columns and add the live verdict, in lake column order."""
-    from payscreen.schema import LAKE_COLUMNS
-
     scored = with_verdict(with_time_columns(decoded, processed_at), threshold)
     extra = [c for c in decoded.columns if c not in LAKE_COLUMNS]
     return scored.select(*extra, *LAKE_COLUMNS)
@@ -70,5 +68,3 @@ def debug_view(scored: DataFrame) -> DataFrame:
     """Id, customer, amount, verdict and reason of every scored row."""
     return scored.select(*DEBUG_VIEW_COLUMNS)
 
-
-ALERT_COLUMNS = ALERT_DOCUMENT_COLUMNS

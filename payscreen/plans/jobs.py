@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from payscreen import config as C
 from payscreen.functions.encoding import keyed_message
-from payscreen.functions.timecols import with_time_columns
 from payscreen.operators import alerts, card_windows, decode, evolve, rules
 from payscreen.schema import CUSTOMER_PROFILE, LAKE_COLUMNS, V2_COLUMNS
 from payscreen.sources import alert_store, lake
-from payscreen.sources.topic import read_landed_topic
+from payscreen.sources.topic import publish_messages, read_landed_topic
 
 
 def run_stamp(spark: SparkSession):
@@ -109,14 +108,16 @@ def with_profile_count(profile: F.Column, count: F.Column) -> F.Column:
     return F.coalesce(profile, empty).withField("transaction_count_24h", count.cast("int"))
 
 
-def producer_labeling_job(spark: SparkSession, history: DataFrame, topic_path: str) -> DataFrame:
+def producer_labeling_job(spark: SparkSession, history: DataFrame, topic_path: str, fmt: str = "parquet",
+                          options: dict[str, str] | None = None) -> DataFrame:
     """Label archived transactions and publish them as keyed JSON messages.
 
-    Offline the topic is a Parquet folder with ``key`` and ``value``.
-    Returns the published messages read back.
+    Offline the topic is a Parquet folder with ``key`` and ``value``; with
+    ``fmt="kafka"`` the messages go to the transaction topic.  Returns the
+    published messages read back from the folder (offline only).
     """
-    producer_labels(history).select(*keyed_message()).write.mode("errorifexists").parquet(topic_path)
-    return spark.read.parquet(topic_path)
+    publish_messages(producer_labels(history).select(*keyed_message()), topic_path, fmt=fmt, options=options)
+    return spark.read.parquet(topic_path) if fmt != "kafka" else spark.createDataFrame([], "key binary, value binary")
 
 
 def windowed_scores(decoded: DataFrame, row_key=("partition", "offset"),

@@ -6,16 +6,13 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 
 import duckdb
 import pandas as pd
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from payscreen.session import build_session  # noqa: E402
+from payscreen.session import build_session
 
 TABLES = ["txn_messages", "txn_history", "alert_docs", "alert_feed"]
 

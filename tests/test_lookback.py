@@ -5,7 +5,6 @@ import math
 import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from payscreen.operators.lookback import earlier_counts, trailing_totals
 from payscreen.plans import sql_equivalents
