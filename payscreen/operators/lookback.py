@@ -40,7 +40,8 @@ AFTER_TIES = 2    # probe: rows at or before this time
 
 
 def prefix_at_probes(data: DataFrame, probes: DataFrame | None, keys: Sequence[str], values: Sequence[str],
-                     bucket_ms: int = LOOKBACK_BUCKET_MS, distinct: bool = False) -> DataFrame:
+                     bucket_ms: int = LOOKBACK_BUCKET_MS, distinct: bool = False,
+                     data_owner: Column | None = None) -> DataFrame:
     """Running totals of ``values`` over ``data`` at each probe.
 
     ``data`` has ``keys``, ``_t`` (long), ``_g`` (int), ``_id`` (sortable tie
@@ -55,15 +56,18 @@ def prefix_at_probes(data: DataFrame, probes: DataFrame | None, keys: Sequence[s
     to and including the data row, for ``"_incl"``).
     """
     keys = list(keys)
-    owner_type = (probes if probes is not None else data).schema["_owner"].dataType
+    data_schema = data.schema
+    owner_type = probes.schema["_owner"].dataType if probes is not None else None
+    types = {v: data_schema[v].dataType for v in values}
     if distinct:
         data = data.dropDuplicates([*keys, "_t", "_g", "_id"])
-    data_owner = "_owner" in data.columns
+    if data_owner is None and "_owner" in data_schema.fieldNames():
+        data_owner = F.col("_owner")
     bucket = F.expr(f"_t div {int(bucket_ms)}").alias("_b")
     data_ev = data.select(
         *keys, "_t", "_g", "_id", F.lit(1).alias("_kind"),
-        (F.col("_owner") if data_owner else F.lit(None).cast(owner_type)).alias("_owner"),
-        F.lit("_incl" if data_owner else None).cast("string").alias("_probe"),
+        (data_owner if data_owner is not None else F.lit(None).cast(owner_type)).alias("_owner"),
+        F.lit("_incl" if data_owner is not None else None).cast("string").alias("_probe"),
         *values, bucket,
     )
     order = Window.partitionBy(*keys, "_b").orderBy("_t", "_g", "_id", "_kind")
@@ -72,13 +76,13 @@ def prefix_at_probes(data: DataFrame, probes: DataFrame | None, keys: Sequence[s
     if probes is not None:
         events = events.unionByName(probes.select(
             *keys, "_t", "_g", "_id", F.lit(0).alias("_kind"), "_owner", "_probe",
-            *[F.lit(0).cast(data.schema[v].dataType).alias(v) for v in values], bucket,
+            *[F.lit(0).cast(types[v]).alias(v) for v in values], bucket,
         ))
     events = events.withColumns({f"_run{v}": F.sum(v).over(running) for v in values})
 
     # Per-bucket totals come from the data itself (map-side combined), plus
     # an empty entry for every bucket a probe falls in.
-    zeros = [F.lit(0).cast(data.schema[v].dataType).alias(v) for v in values]
+    zeros = [F.lit(0).cast(types[v]).alias(v) for v in values]
     bucket_rows = data.select(*keys, bucket, *values)
     if probes is not None:
         bucket_rows = bucket_rows.unionByName(probes.select(*keys, bucket, *zeros))
@@ -86,8 +90,7 @@ def prefix_at_probes(data: DataFrame, probes: DataFrame | None, keys: Sequence[s
     below = (Window.partitionBy(*keys) if keys else Window).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     bucket_below = bucket_totals.select(
         *keys, "_b",
-        *[F.coalesce(F.sum(v).over(below), F.lit(0).cast(data.schema[v].dataType)).alias(f"_below{v}")
-          for v in values],
+        *[F.coalesce(F.sum(v).over(below), F.lit(0).cast(types[v])).alias(f"_below{v}") for v in values],
     )
     wanted = events.filter(F.col("_probe").isNotNull())
     return wanted.join(bucket_below, on=[*keys, "_b"], how="inner").select(
@@ -113,7 +116,7 @@ def earlier_counts(df: DataFrame, windows: dict[str, int], key: str = "customer_
     )
     owner = F.struct(F.col("_key").alias("k"), F.col("_t").alias("t"), F.col("_id").alias("i"))
     data = base.filter(F.col("_id").isNotNull()).select(
-        "_key", "_t", F.lit(AT_TIES).alias("_g"), "_id", F.lit(1).cast("bigint").alias("_one"), owner.alias("_owner")
+        "_key", "_t", F.lit(AT_TIES).alias("_g"), "_id", F.lit(1).cast("bigint").alias("_one")
     )
     null_id_self = base.filter(F.col("_id").isNull()).select(
         "_key", "_t", F.lit(BEFORE_TIES).alias("_g"), "_id", owner.alias("_owner"), F.lit("_strict").alias("_probe")
@@ -126,7 +129,7 @@ def earlier_counts(df: DataFrame, windows: dict[str, int], key: str = "customer_
     probes = null_id_self
     for p in window_probes:
         probes = probes.unionByName(p)
-    totals = prefix_at_probes(data, probes, ["_key"], ["_one"], bucket_ms, distinct=True)
+    totals = prefix_at_probes(data, probes, ["_key"], ["_one"], bucket_ms, distinct=True, data_owner=owner)
     before_me = F.max(F.when(F.col("_probe") == "_incl", F.col("_one") - 1)
                       .when(F.col("_probe") == "_strict", F.col("_one")))
     per_row = totals.groupBy(
