@@ -98,7 +98,7 @@ def prefix_at_probes(data: DataFrame, probes: DataFrame | None, keys: Sequence[s
     )
 
 
-def earlier_counts(df: DataFrame, windows: dict[str, int], key: str = "customer_id",
+def earlier_counts(df: DataFrame, windows: dict[str, int], key: str | Sequence[str] = "customer_id",
                    time: str = "timestamp", tie_id: str = "transaction_id",
                    bucket_ms: int = LOOKBACK_BUCKET_MS) -> DataFrame:
     """Add, per output column, the count of the key's earlier transactions.
@@ -109,11 +109,17 @@ def earlier_counts(df: DataFrame, windows: dict[str, int], key: str = "customer_
     ``i``.  Copies of a transaction (same key, time and id) count once, and a
     row never counts itself.  Rows with NULL key or time get NULL and count
     for no one; a row with NULL id counts the ids strictly before ``t``.
-    ``windows`` maps output column names to ``W`` in milliseconds.
+    ``windows`` maps output column names to ``W`` in milliseconds.  ``key``
+    may list several columns (for example customer and card); a row with any
+    of them NULL gets NULL.
     """
-    base = df.select(F.col(key).alias("_key"), F.col(time).alias("_t"), F.col(tie_id).alias("_id")).filter(
-        F.col("_key").isNotNull() & F.col("_t").isNotNull()
-    )
+    key_cols = [key] if isinstance(key, str) else list(key)
+    key_value = F.col(key_cols[0]) if len(key_cols) == 1 else F.struct(*key_cols)
+    key_present = F.lit(True)
+    for c in key_cols:
+        key_present = key_present & F.col(c).isNotNull()
+    base = df.filter(key_present).select(key_value.alias("_key"), F.col(time).alias("_t"),
+                                         F.col(tie_id).alias("_id")).filter(F.col("_t").isNotNull())
     owner = F.struct(F.col("_key").alias("k"), F.col("_t").alias("t"), F.col("_id").alias("i"))
     data = base.filter(F.col("_id").isNotNull()).select(
         "_key", "_t", F.lit(AT_TIES).alias("_g"), "_id", F.lit(1).cast("bigint").alias("_one")
@@ -139,7 +145,7 @@ def earlier_counts(df: DataFrame, windows: dict[str, int], key: str = "customer_
     counts = per_row.select(
         "_rk", "_rt", "_ri", *[(F.col("_before") - F.col(f"_le_{name}")).cast("int").alias(name) for name in windows]
     )
-    cond = (F.col(key) == F.col("_rk")) & (F.col(time) == F.col("_rt")) & F.col(tie_id).eqNullSafe(F.col("_ri"))
+    cond = (key_value == F.col("_rk")) & (F.col(time) == F.col("_rt")) & F.col(tie_id).eqNullSafe(F.col("_ri"))
     return df.join(counts, cond, "left").drop("_rk", "_rt", "_ri")
 
 

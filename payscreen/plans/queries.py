@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payscreen import config as C
 from payscreen.config import DAY_WINDOW_MS
 from payscreen.functions.encoding import keyed_message
 from payscreen.functions.timecols import event_time, with_time_columns
 from payscreen.functions.verdict import is_high_amount
 from payscreen.operators import alerts, decode, dedup, evolve, reports, rules
 from payscreen.operators import card_windows as cw
+from payscreen.operators.lookback import earlier_counts
 from payscreen.plans import alert_jobs, jobs
 from payscreen.schema import V2_COLUMNS
 from payscreen.sources import alert_store, lake
@@ -310,8 +312,6 @@ def count_24h(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_24h_with_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live message's 24-hour customer count, history seeded with the archive."""
-    from payscreen.operators.lookback import earlier_counts
-
     decoded = decode.decode_messages(_messages(spark, data_dir)).select(
         "partition", "offset", "transaction_id", "customer_id", "timestamp")
     archive = _history(spark, data_dir).select(
@@ -450,3 +450,16 @@ def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_latency_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the delay from event time to the alert store."""
     return reports.alert_latency_daily(_alert_docs(spark, data_dir))
+
+
+def customer_card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The velocity rule keyed by customer and card together, over the archive."""
+    counted = earlier_counts(_history(spark, data_dir), {"recent_60s": C.VELOCITY_WINDOW_MS},
+                             key=["customer_id", "card_last_4"])
+    return counted.select("transaction_id", "customer_id", "card_last_4", "timestamp", "recent_60s",
+                          rules.velocity_flag(F.col("recent_60s")).alias("velocity_flag"))
+
+
+def merchant_category_fraud_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event day and merchant category: messages, live-verdict alerts and their rate."""
+    return reports.category_fraud_daily(alerts.score(decode.decode_messages(_messages(spark, data_dir), keep=())))

@@ -125,3 +125,11 @@ def test_trailing_matches_brute_force(spark, sf001):
         expected.append((r.partition, r.offset, total, len(w)))
     exp = pd.DataFrame(expected, columns=list(got.columns))
     frames_equal(got, exp, ["partition", "offset"], tol=1e-6)
+
+
+def test_composite_key_counts(spark):
+    rows = [("T0", "C1", "1111", T0), ("T1", "C1", "2222", T0 + 1), ("T2", "C1", "1111", T0 + 2),
+            ("T3", "C2", "1111", T0 + 3), ("T4", "C1", None, T0 + 4)]
+    df = spark.createDataFrame(rows, "transaction_id string, customer_id string, card_last_4 string, timestamp bigint")
+    out = {r["transaction_id"]: r["n"] for r in earlier_counts(df, {"n": 60_000}, key=["customer_id", "card_last_4"]).collect()}
+    assert out == {"T0": 0, "T1": 0, "T2": 1, "T3": 0, "T4": None}
