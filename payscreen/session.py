@@ -84,7 +84,11 @@ def ship_package(spark: SparkSession) -> None:
     built on the driver; when the checkpoint root is shared storage it is
     copied there first, so executors fetch it from that storage.
     """
-    app = spark.sparkContext.applicationId
+    try:
+        app = spark.sparkContext.applicationId
+    except Exception:
+        # Without a local SparkContext (Spark Connect) the package must be installed on the cluster.
+        return
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))

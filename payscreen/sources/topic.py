@@ -23,8 +23,13 @@ def read_landed_topic(spark: SparkSession, path: str, min_partitions: int | None
     splits and are left as they are.
     """
     messages = spark.read.parquet(path)
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() < wanted:
+    try:
+        wanted = min_partitions or spark.sparkContext.defaultParallelism
+        splits = messages.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) leave the split to the server.
+        return messages
+    if splits < wanted:
         messages = messages.repartition(wanted)
     return messages
 
