@@ -124,17 +124,14 @@ def earlier_counts(df: DataFrame, windows: dict[str, int], key: str | Sequence[s
     data = base.filter(F.col("_id").isNotNull()).select(
         "_key", "_t", F.lit(AT_TIES).alias("_g"), "_id", F.lit(1).cast("bigint").alias("_one")
     )
-    null_id_self = base.filter(F.col("_id").isNull()).select(
-        "_key", "_t", F.lit(BEFORE_TIES).alias("_g"), "_id", owner.alias("_owner"), F.lit("_strict").alias("_probe")
-    )
-    window_probes = [
-        base.select("_key", (F.col("_t") - F.lit(w)).alias("_t"), F.lit(AFTER_TIES).alias("_g"),
-                    F.lit(None).cast("string").alias("_id"), owner.alias("_owner"), F.lit(name).alias("_probe"))
-        for name, w in windows.items()
-    ]
-    probes = null_id_self
-    for p in window_probes:
-        probes = probes.unionByName(p)
+    # All probes of a row come from one pass: one per window at t - W (rows at
+    # or before it), and for a row without id one strictly before t.
+    kinds = [F.struct((F.col("_t") - F.lit(w)).alias("_t"), F.lit(AFTER_TIES).alias("_g"), F.lit(name).alias("_probe"))
+             for name, w in windows.items()]
+    kinds.append(F.when(F.col("_id").isNull(), F.struct(F.col("_t").alias("_t"), F.lit(BEFORE_TIES).alias("_g"),
+                                                         F.lit("_strict").alias("_probe"))))
+    probes = base.select("_key", owner.alias("_owner"), F.explode(F.array_compact(F.array(*kinds))).alias("_p")).select(
+        "_key", "_p._t", "_p._g", F.lit(None).cast("string").alias("_id"), "_owner", "_p._probe")
     totals = prefix_at_probes(data, probes, ["_key"], ["_one"], bucket_ms, distinct=True, data_owner=owner)
     before_me = F.max(F.when(F.col("_probe") == "_incl", F.col("_one") - 1)
                       .when(F.col("_probe") == "_strict", F.col("_one")))
@@ -169,11 +166,10 @@ def trailing_totals(df: DataFrame, row_key: Sequence[str], key: str = "card_last
         F.lit(None).cast("string").alias("_id"), F.lit(1).cast("bigint").alias("_c"),
         *[col.alias(name) for name, col in parts.items()],
     )
-    probe_cols = [F.lit(AFTER_TIES).alias("_g"), F.lit(None).cast("string").alias("_id"), owner.alias("_owner")]
-    probes = base.select(F.col(key).alias("_key"), F.col(time).alias("_t"), *probe_cols,
-                         F.lit("at").alias("_probe")).unionByName(
-        base.select(F.col(key).alias("_key"), (F.col(time) - F.lit(window_ms)).alias("_t"), *probe_cols,
-                    F.lit("before").alias("_probe")))
+    kinds = F.array(F.struct(F.col(time).alias("_t"), F.lit("at").alias("_probe")),
+                    F.struct((F.col(time) - F.lit(window_ms)).alias("_t"), F.lit("before").alias("_probe")))
+    probes = base.select(F.col(key).alias("_key"), owner.alias("_owner"), F.explode(kinds).alias("_p")).select(
+        "_key", "_p._t", F.lit(AFTER_TIES).alias("_g"), F.lit(None).cast("string").alias("_id"), "_owner", "_p._probe")
     values = ["_c", *parts.keys()]
     totals = prefix_at_probes(data, probes, ["_key"], values, bucket_ms)
     diff = {v: F.max(F.when(F.col("_probe") == "at", F.col(v))) - F.max(F.when(F.col("_probe") == "before", F.col(v)))
