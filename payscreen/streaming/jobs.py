@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from payscreen import config as C
 from payscreen.functions import money
 from payscreen.functions.timecols import event_time
-from payscreen.operators import alerts, decode, evolve, reports
+from payscreen.operators import alerts, card_windows, decode, evolve, reports
 from payscreen.operators.lookback import running_totals
 from payscreen.schema import V2_COLUMNS
 from payscreen.session import ship_package
@@ -134,9 +134,8 @@ def start_quarantine(messages: DataFrame, path: str, checkpoint: str, trigger: s
     return sinks._trigger(writer, trigger).start(path)
 
 
-def start_card_windows(messages: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
-                       lateness: str = C.ALLOWED_LATENESS) -> StreamingQuery:
-    """Sliding card windows, each emitted once when the watermark closes it."""
+def card_window_stream(messages: DataFrame, lateness: str = C.ALLOWED_LATENESS) -> DataFrame:
+    """Sliding card windows of a message stream under a watermark (append mode emits each once, when final)."""
     decoded = decode.decode_messages(messages, keep=()).select(
         "card_last_4", "amount", event_time(F.col("timestamp")).alias("transaction_time"))
     kept = decoded.filter(F.col("card_last_4").isNotNull() & F.col("transaction_time").isNotNull())
@@ -145,13 +144,29 @@ def start_card_windows(messages: DataFrame, path: str, checkpoint: str, trigger:
         "card_last_4", F.window("transaction_time", C.CARD_WINDOW_DURATION, C.CARD_WINDOW_SLIDE).alias("w")
     ).agg(*[F.sum(v).alias(k) for k, v in parts.items()], F.count(F.lit(1)).alias("_c"))
     args = [F.col(k) for k in ("_n", "_s", "_nan", "_pinf", "_ninf")]
-    out = windows.select(
+    return windows.select(
         "card_last_4", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
         money.total_from_parts(*args).alias("window_total_amount"),
         F.col("_c").alias("window_transaction_count"),
         money.mean_from_parts(*args).alias("window_avg_amount"),
     )
-    writer = out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+
+
+def start_card_windows(messages: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
+                       lateness: str = C.ALLOWED_LATENESS) -> StreamingQuery:
+    """Sliding card windows, each emitted once when the watermark closes it."""
+    writer = card_window_stream(messages, lateness).writeStream.format("parquet").outputMode("append").option(
+        "checkpointLocation", checkpoint)
+    return sinks._trigger(writer, trigger).start(path)
+
+
+def start_breaching_windows(messages: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
+                            lateness: str = C.ALLOWED_LATENESS) -> StreamingQuery:
+    """Card-window alerts on the stream: final windows over the amount limit or at the count limit."""
+    breaches = card_windows.breaching_windows(card_window_stream(messages, lateness)).select(
+        "card_last_4", "window_start", "window_end", "window_total_amount", "window_transaction_count",
+        "breach_reason")
+    writer = breaches.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     return sinks._trigger(writer, trigger).start(path)
 
 
@@ -375,7 +390,7 @@ def read_upserted(spark: SparkSession, path: str) -> DataFrame:
 
 
 __all__ = [
-    "ScreeningQueries", "latest_snapshot", "read_progress_report", "read_upserted",
+    "ScreeningQueries", "card_window_stream", "latest_snapshot", "start_breaching_windows", "read_progress_report", "read_upserted",
     "scored_stream", "start_alert_upsert", "start_card_windows", "start_decode", "start_fraud_summary",
     "start_progress_counts", "start_quarantine", "start_replay_dedup", "start_screening_job",
     "start_snapshot_log", "start_velocity", "start_version_rollout", "start_window_enriched_alerts",

@@ -210,3 +210,16 @@ def test_window_enriched_alerts_stream_matches_batch(spark, small, landed):
     assert streamed.count() > 0
     assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
     assert streamed.select("partition", "offset").distinct().count() == streamed.count()
+
+
+def test_breaching_windows_stream_subset_of_batch(spark, small, landed):
+    from payscreen.functions.timecols import event_time
+    from payscreen.operators import card_windows as cw
+
+    work = new_work_dir(spark, "test-breach")
+    _run(jobs.start_breaching_windows(_source(spark, landed), f"{work}/out", f"{work}/chk"))
+    streamed = spark.read.parquet(f"{work}/out")
+    decoded = decode.decode_messages(small).withColumn("transaction_time", event_time(F.col("timestamp")))
+    batch = cw.breaching_windows(cw.hopping_windows(decoded)).select(*streamed.columns)
+    assert streamed.exceptAll(batch).count() == 0
+    assert streamed.count() == streamed.select("card_last_4", "window_start").distinct().count()
