@@ -13,15 +13,16 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from payscreen import config as C
 from payscreen.functions import money
 from payscreen.functions.timecols import event_time
-from payscreen.operators import alerts, card_windows, decode, evolve, reports
+from payscreen.operators import alerts, card_windows, decode, evolve, reports, rules
 from payscreen.operators.lookback import running_totals
-from payscreen.schema import V2_COLUMNS
+from payscreen.schema import LAKE_COLUMNS, LAKE_PARTITION_COLUMNS, V2_COLUMNS
 from payscreen.session import ship_package
 from payscreen.sources.lake import LAKE_SCHEMA
 from payscreen.streaming import sinks, state
@@ -222,6 +223,72 @@ def start_window_enriched_alerts(messages: DataFrame, path: str, checkpoint: str
     return sinks._trigger(writer, trigger).start(path)
 
 
+def start_windowed_screening(messages: DataFrame, lake_root: str, alert_store_path: str, checkpoint_root: str,
+                             trigger: str | None = C.ALERT_TRIGGER, lateness: str = C.ALLOWED_LATENESS,
+                             threshold: float = C.AMOUNT_THRESHOLD, card_buckets: int = 256) -> ScreeningQueries:
+    """The documented screening job on the stream: live verdict OR card-window rules.
+
+    Each message gets its card's trailing 5-minute figures over the card's
+    messages that arrived up to and including it (keyed state per card hash
+    bucket), the window reason (amount rule first) and the combined verdict.
+    One query writes every screened row to a date-partitioned lake that also
+    carries the window figures (exactly once); a second streams that lake's
+    committed files into alert documents with window figures.
+    """
+    spark = messages.sparkSession
+    ship_package(spark)
+    rows = alerts.score(_arrivals(messages), threshold).withColumn(
+        "_amount_null", F.col("amount").isNull()).withWatermark("transaction_time", lateness)
+    keyed = F.col("card_last_4").isNotNull() & F.col("timestamp").isNotNull()
+    carried = ["message_ms", "partition", "offset", *LAKE_COLUMNS]
+    input_cols = [*carried, "_amount_null"]
+    out_schema = T.StructType(
+        [rows.schema[c] for c in carried]
+        + [T.StructField("window_total_amount", T.DoubleType()),
+           T.StructField("window_transaction_count", T.LongType()),
+           T.StructField("window_avg_amount", T.DoubleType()),
+           T.StructField("_total_is_nan", T.BooleanType())])
+    figured = rows.filter(keyed).select(*input_cols).withColumn(
+        "_bucket", F.pmod(F.xxhash64("card_last_4"), F.lit(card_buckets))).groupBy("_bucket").applyInPandasWithState(
+        state.card_trailing(out_schema), out_schema, state.TRAILING_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    nan = F.lit(float("nan"))
+    figured = figured.withColumns({
+        "window_total_amount": F.when(F.col("_total_is_nan"), nan).otherwise(F.col("window_total_amount")),
+        "window_avg_amount": F.when(F.col("_total_is_nan"), nan).otherwise(F.col("window_avg_amount")),
+    }).drop("_total_is_nan")
+    unkeyed = rows.filter(~keyed).select(
+        *carried, F.lit(None).cast("double").alias("window_total_amount"),
+        F.lit(None).cast("bigint").alias("window_transaction_count"),
+        F.lit(None).cast("double").alias("window_avg_amount"))
+    reason = rules.window_reason(F.col("window_total_amount"), F.col("window_transaction_count"))
+    screened = figured.unionByName(unkeyed).withColumn("_window_reason", reason).withColumns({
+        "is_fraud_detected": F.col("is_fraud_detected") | (F.col("_window_reason") != "none"),
+        "fraud_detection_reason": F.when(F.col("_window_reason") != "none", F.col("_window_reason")).otherwise(
+            F.col("fraud_detection_reason")),
+    }).drop("_window_reason")
+    jobs = ScreeningQueries()
+    writer = (screened.writeStream.format("parquet").outputMode("append").partitionBy(*LAKE_PARTITION_COLUMNS)
+              .option("checkpointLocation", f"{checkpoint_root}/lake"))
+    jobs.queries["lake"] = sinks._trigger(writer, trigger).start(lake_root)
+    if trigger is None:
+        jobs.queries["lake"].awaitTermination()
+    else:
+        _ensure_dir(spark, lake_root)
+    lake_rows = spark.readStream.schema(_screened_schema(out_schema)).format("parquet").load(lake_root)
+    documents = alerts.alert_documents(lake_rows, keep=("partition", "offset"),
+                                       extra=("window_total_amount", "window_transaction_count"))
+    store = documents.writeStream.format("parquet").outputMode("append").option(
+        "checkpointLocation", f"{checkpoint_root}/alert_documents")
+    jobs.queries["alert_documents"] = sinks._trigger(store, trigger).start(alert_store_path)
+    return jobs
+
+
+def _screened_schema(out_schema: T.StructType) -> T.StructType:
+    """The windowed lake's schema as a file source reads it (partition columns last)."""
+    fields = [f for f in out_schema.fields if f.name not in (*LAKE_PARTITION_COLUMNS, "_total_is_nan")]
+    return T.StructType(fields + [T.StructField(c, T.IntegerType()) for c in LAKE_PARTITION_COLUMNS])
+
+
 def _arrivals(messages: DataFrame) -> DataFrame:
     return decode.decode_messages(messages, keep=("timestamp", "partition", "offset"),
                                   renames={"timestamp": "message_time"}).withColumn(
@@ -393,5 +460,5 @@ __all__ = [
     "ScreeningQueries", "card_window_stream", "latest_snapshot", "start_breaching_windows", "read_progress_report", "read_upserted",
     "scored_stream", "start_alert_upsert", "start_card_windows", "start_decode", "start_fraud_summary",
     "start_progress_counts", "start_quarantine", "start_replay_dedup", "start_screening_job",
-    "start_snapshot_log", "start_velocity", "start_version_rollout", "start_window_enriched_alerts",
+    "start_snapshot_log", "start_velocity", "start_version_rollout", "start_window_enriched_alerts", "start_windowed_screening",
 ]

@@ -11,6 +11,7 @@ for them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -171,3 +172,86 @@ def replay_memory(memory_ms: int = C.REPLAY_MEMORY_MS):
         )
 
     return update
+
+
+TRAILING_STATE = T.StructType(
+    [
+        T.StructField("cards", T.ArrayType(T.StringType())),
+        T.StructField("times", T.ArrayType(T.LongType())),
+        T.StructField("amounts", T.ArrayType(T.DoubleType())),
+    ]
+)
+
+
+def card_trailing(output_schema: T.StructType, window_ms: int = C.CARD_WINDOW_MS,
+                  lateness_ms: int = C.ALLOWED_LATENESS_MS):
+    """State function giving each message its card's trailing figures.
+
+    For a message with event time ``t``, the trailing set holds the card's
+    messages that arrived up to and including it with event time in
+    ``(t - W, t]``.  Adds ``window_total_amount`` (sum of non-NULL amounts,
+    NaN if any is NaN, NULL if none), ``window_transaction_count`` and
+    ``window_avg_amount`` to the input columns, and ``_total_is_nan``.  The
+    input carries ``_amount_null``, because NULL and NaN amounts look alike
+    in pandas; for the same reason a NaN total travels as the flag.
+    Entries older than the watermark less the window and the allowed
+    lateness are evicted.
+    """
+    retention = window_ms + lateness_ms
+    columns = output_schema.fieldNames()
+
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(ARRIVAL, kind="stable")
+        if state.exists:
+            saved = state.get
+            cards = np.asarray(saved[0], dtype=object)
+            times = np.asarray(saved[1], dtype=np.int64)
+            amounts = np.asarray([np.nan if a is None else a for a in saved[2]], dtype=float)
+            nulls = np.asarray([a is None for a in saved[2]], dtype=bool)
+        else:
+            cards = np.empty(0, dtype=object)
+            times = np.empty(0, dtype=np.int64)
+            amounts = np.empty(0, dtype=float)
+            nulls = np.empty(0, dtype=bool)
+        totals, counts, means = [], [], []
+        for card, t, amount, missing in zip(rows["card_last_4"].tolist(), rows["timestamp"].tolist(),
+                                            rows["amount"].tolist(), rows["_amount_null"].tolist()):
+            cards = np.append(cards, card)
+            times = np.append(times, int(t))
+            amounts = np.append(amounts, np.nan if missing else float(amount))
+            nulls = np.append(nulls, bool(missing))
+            inside = (cards == card) & (times > t - window_ms) & (times <= t)
+            values = amounts[inside & ~nulls]
+            counts.append(int(inside.sum()))
+            if values.size == 0:
+                totals.append(None)
+                means.append(None)
+            elif np.isnan(values).any():
+                totals.append(float("nan"))
+                means.append(float("nan"))
+            else:
+                total = math.fsum(values.tolist())
+                totals.append(total)
+                means.append(total / values.size)
+        watermark = state.getCurrentWatermarkMs()
+        if watermark > 0:
+            keep = times > watermark - retention
+            cards, times, amounts, nulls = cards[keep], times[keep], amounts[keep], nulls[keep]
+        if times.size:
+            stored = [None if n else float(a) for a, n in zip(amounts.tolist(), nulls.tolist())]
+            state.update((cards.tolist(), times.tolist(), stored))
+            state.setTimeoutTimestamp(max(int(times.max()) + retention, watermark + 1))
+        else:
+            state.remove()
+        out = rows.copy()
+        # NaN would turn into NULL on the way back to Spark, so it travels as a flag.
+        out["_total_is_nan"] = [t is not None and t != t for t in totals]
+        out["window_total_amount"] = pd.array([None if t is None or t != t else t for t in totals], dtype="Float64")
+        out["window_transaction_count"] = np.asarray(counts, dtype=np.int64)
+        out["window_avg_amount"] = pd.array([None if m is None or m != m else m for m in means], dtype="Float64")
+        yield out[columns]
+
+    return update

@@ -223,3 +223,33 @@ def test_breaching_windows_stream_subset_of_batch(spark, small, landed):
     batch = cw.breaching_windows(cw.hopping_windows(decoded)).select(*streamed.columns)
     assert streamed.exceptAll(batch).count() == 0
     assert streamed.count() == streamed.select("card_last_4", "window_start").distinct().count()
+
+
+def test_windowed_screening_stream_in_arrival_order(spark, small):
+    from payscreen.plans.jobs import windowed_scores
+
+    work = new_work_dir(spark, "test-windowed")
+    landing = f"{work}/landing"
+    # The topic replayed in event-time order, so arrival order and event order agree.
+    ordered = decode.decode_messages(small, keep=("key", "value", "topic", "partition", "offset", "timestamp",
+                                                  "timestampType"), renames={"timestamp": "message_time"})
+    land = small.join(ordered.select("partition", "offset", F.col("timestamp").alias("_event")), ["partition", "offset"])
+    land_in_chunks(spark, land.withColumn("timestamp", F.coalesce(F.timestamp_millis("_event"), F.col("timestamp")))
+                   .drop("_event"), landing, 3)
+    running = jobs.start_windowed_screening(read_landed_topic_stream(spark, landing, 1), f"{work}/lake",
+                                            f"{work}/store", f"{work}/chk", trigger=None)
+    running.await_all()
+    lake_rows = spark.read.parquet(f"{work}/lake")
+    assert lake_rows.count() == small.count()
+    batch = windowed_scores(decode.decode_messages(small))
+    cols = ["partition", "offset", "is_fraud_detected", "fraud_detection_reason", "window_transaction_count"]
+    timed = F.col("timestamp").isNotNull() & F.col("card_last_4").isNotNull()
+    # Rows sharing card and millisecond see each other in batch but only earlier arrivals on a stream.
+    ties = batch.filter(timed).groupBy("card_last_4", "timestamp").count().filter("count > 1").drop("count")
+    untied = batch.filter(timed).join(ties, ["card_last_4", "timestamp"], "left_anti").select("partition", "offset")
+    got = lake_rows.join(untied, ["partition", "offset"]).select(*cols)
+    want = batch.join(untied, ["partition", "offset"]).select(*cols)
+    assert got.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    store = spark.read.parquet(f"{work}/store")
+    assert store.count() == lake_rows.filter("is_fraud_detected").count()
