@@ -216,26 +216,47 @@ def card_trailing(output_schema: T.StructType, window_ms: int = C.CARD_WINDOW_MS
             times = np.empty(0, dtype=np.int64)
             amounts = np.empty(0, dtype=float)
             nulls = np.empty(0, dtype=bool)
-        totals, counts, means = [], [], []
-        for card, t, amount, missing in zip(rows["card_last_4"].tolist(), rows["timestamp"].tolist(),
-                                            rows["amount"].tolist(), rows["_amount_null"].tolist()):
-            cards = np.append(cards, card)
-            times = np.append(times, int(t))
-            amounts = np.append(amounts, np.nan if missing else float(amount))
-            nulls = np.append(nulls, bool(missing))
-            inside = (cards == card) & (times > t - window_ms) & (times <= t)
-            values = amounts[inside & ~nulls]
-            counts.append(int(inside.sum()))
-            if values.size == 0:
-                totals.append(None)
-                means.append(None)
-            elif np.isnan(values).any():
-                totals.append(float("nan"))
-                means.append(float("nan"))
-            else:
-                total = math.fsum(values.tolist())
-                totals.append(total)
-                means.append(total / values.size)
+        parts = []
+        added = {"cards": [], "times": [], "amounts": [], "nulls": []}
+        for card, group in rows.groupby("card_last_4", sort=False):
+            mine = cards == card
+            c_times, c_amounts, c_nulls = list(times[mine]), list(amounts[mine]), list(nulls[mine])
+            totals, counts, means = [], [], []
+            for t, amount, missing in zip(group["timestamp"].tolist(), group["amount"].tolist(),
+                                          group["_amount_null"].tolist()):
+                c_times.append(int(t))
+                c_amounts.append(np.nan if missing else float(amount))
+                c_nulls.append(bool(missing))
+                ct, ca, cn = np.asarray(c_times), np.asarray(c_amounts, dtype=float), np.asarray(c_nulls)
+                inside = (ct > t - window_ms) & (ct <= t)
+                values = ca[inside & ~cn]
+                counts.append(int(inside.sum()))
+                if values.size == 0:
+                    totals.append(None)
+                    means.append(None)
+                elif np.isnan(values).any():
+                    totals.append(float("nan"))
+                    means.append(float("nan"))
+                else:
+                    total = math.fsum(values.tolist())
+                    totals.append(total)
+                    means.append(total / values.size)
+                added["cards"].append(card)
+                added["times"].append(int(t))
+                added["amounts"].append(np.nan if missing else float(amount))
+                added["nulls"].append(bool(missing))
+            out = group.copy()
+            # NaN would turn into NULL on the way back to Spark, so it travels as a flag.
+            out["_total_is_nan"] = [t is not None and t != t for t in totals]
+            out["window_total_amount"] = pd.array([None if t is None or t != t else t for t in totals],
+                                                  dtype="Float64")
+            out["window_transaction_count"] = np.asarray(counts, dtype=np.int64)
+            out["window_avg_amount"] = pd.array([None if m is None or m != m else m for m in means], dtype="Float64")
+            parts.append(out[columns])
+        cards = np.concatenate([cards, np.asarray(added["cards"], dtype=object)])
+        times = np.concatenate([times, np.asarray(added["times"], dtype=np.int64)])
+        amounts = np.concatenate([amounts, np.asarray(added["amounts"], dtype=float)])
+        nulls = np.concatenate([nulls, np.asarray(added["nulls"], dtype=bool)])
         watermark = state.getCurrentWatermarkMs()
         if watermark > 0:
             keep = times > watermark - retention
@@ -246,12 +267,6 @@ def card_trailing(output_schema: T.StructType, window_ms: int = C.CARD_WINDOW_MS
             state.setTimeoutTimestamp(max(int(times.max()) + retention, watermark + 1))
         else:
             state.remove()
-        out = rows.copy()
-        # NaN would turn into NULL on the way back to Spark, so it travels as a flag.
-        out["_total_is_nan"] = [t is not None and t != t for t in totals]
-        out["window_total_amount"] = pd.array([None if t is None or t != t else t for t in totals], dtype="Float64")
-        out["window_transaction_count"] = np.asarray(counts, dtype=np.int64)
-        out["window_avg_amount"] = pd.array([None if m is None or m != m else m for m in means], dtype="Float64")
-        yield out[columns]
+        yield pd.concat(parts, ignore_index=True)
 
     return update
