@@ -253,3 +253,18 @@ def test_windowed_screening_stream_in_arrival_order(spark, small):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     store = spark.read.parquet(f"{work}/store")
     assert store.count() == lake_rows.filter("is_fraud_detected").count()
+
+
+def test_velocity_history_survives_restart(spark, small):
+    whole = new_work_dir(spark, "test-velocity-whole")
+    land_in_chunks(spark, small, f"{whole}/landing", 3)
+    _run(jobs.start_velocity(read_landed_topic_stream(spark, f"{whole}/landing", 1), f"{whole}/out", f"{whole}/chk"))
+    parts = new_work_dir(spark, "test-velocity-restart")
+    land_in_chunks(spark, small, f"{parts}/landing", 3, which=[0])
+    _run(jobs.start_velocity(read_landed_topic_stream(spark, f"{parts}/landing", 1), f"{parts}/out", f"{parts}/chk"))
+    land_in_chunks(spark, small, f"{parts}/landing", 3, which=[1, 2])
+    _run(jobs.start_velocity(read_landed_topic_stream(spark, f"{parts}/landing", 1), f"{parts}/out", f"{parts}/chk"))
+    a = spark.read.parquet(f"{whole}/out")
+    b = spark.read.parquet(f"{parts}/out")
+    assert a.count() == small.count() == b.count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
