@@ -133,3 +133,28 @@ def test_composite_key_counts(spark):
     df = spark.createDataFrame(rows, "transaction_id string, customer_id string, card_last_4 string, timestamp bigint")
     out = {r["transaction_id"]: r["n"] for r in earlier_counts(df, {"n": 60_000}, key=["customer_id", "card_last_4"]).collect()}
     assert out == {"T0": 0, "T1": 0, "T2": 1, "T3": 0, "T4": None}
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["A", "B", None]), st.integers(0, 900_000),
+                          st.sampled_from([1.5, 2500.0, 3000.25, None, float("nan")])), min_size=1, max_size=30))
+def test_trailing_matches_brute_force_on_random_rows(spark, raw):
+    rows = [(i, card, T0 + t, amount) for i, (card, t, amount) in enumerate(raw)]
+    for bucket in (1_000, 10_000_000):
+        df = spark.createDataFrame(rows, "id int, card string, timestamp bigint, amount double")
+        got = {r["id"]: (r["trailing_total_amount"], r["trailing_transaction_count"])
+               for r in trailing_totals(df, ["id"], key="card", bucket_ms=bucket).collect()}
+        for i, card, t, _ in rows:
+            if card is None:
+                assert got[i] == (None, None)
+                continue
+            inside = [a for _, c, s, a in rows if c == card and t - 300_000 < s <= t]
+            values = [a for a in inside if a is not None]
+            total, count = got[i]
+            assert count == len(inside)
+            if not values:
+                assert total is None
+            elif any(math.isnan(a) for a in values):
+                assert math.isnan(total)
+            else:
+                assert abs(total - sum(values)) < 1e-9
