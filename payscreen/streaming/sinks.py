@@ -9,9 +9,11 @@ are chosen with ``fmt``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payscreen import config as C
+from payscreen.functions.encoding import alert_json
 from payscreen.operators import alerts
 from payscreen.schema import LAKE_COLUMNS, LAKE_PARTITION_COLUMNS
 
@@ -45,9 +47,19 @@ def start_alert_store(scored: DataFrame, path: str, checkpoint: str, interval: s
 
 def start_alert_topic(scored: DataFrame, path: str, checkpoint: str, interval: str | None = C.ALERT_TRIGGER,
                       fmt: str = "text", topic: str = "fraud_alerts",
-                      options: dict[str, str] | None = None) -> StreamingQuery:
-    """Publish alert messages (JSON ``value``, no key) to the alert topic."""
-    messages = alerts.alert_messages(alerts.alert_documents(scored))
+                      options: dict[str, str] | None = None, key_by_transaction: bool = False) -> StreamingQuery:
+    """Publish alert messages (JSON ``value``) to the alert topic.
+
+    Messages carry no key by default; ``key_by_transaction`` keys them by
+    transaction id, so replays of one alert land in one topic partition and a
+    compacted topic keeps one message per transaction; offline, keyed messages
+    land as Parquet (key, value) because a text folder holds one column.
+    """
+    documents = alerts.alert_documents(scored)
+    messages = alerts.alert_messages(documents)
+    if key_by_transaction:
+        messages = documents.select(F.col("transaction_id").alias("key"), alert_json().alias("value"))
+        fmt = fmt if fmt == "kafka" else "parquet"
     writer = messages.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.options(**(options or {}))
     if fmt == "kafka":

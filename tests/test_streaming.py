@@ -268,3 +268,15 @@ def test_velocity_history_survives_restart(spark, small):
     b = spark.read.parquet(f"{parts}/out")
     assert a.count() == small.count() == b.count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_alert_topic_keyed_by_transaction(spark, small, landed):
+    from payscreen.streaming import sinks
+
+    work = new_work_dir(spark, "test-keyed-topic")
+    scored = jobs.scored_stream(_source(spark, landed))
+    _run(sinks.start_alert_topic(scored, f"{work}/topic", f"{work}/chk", None, key_by_transaction=True))
+    out = spark.read.parquet(f"{work}/topic")
+    assert out.columns == ["key", "value"]
+    assert out.filter(F.col("key") != F.get_json_object("value", "$.transaction_id")).count() == 0
+    assert out.count() == alerts.score(decode.decode_messages(small, keep=())).filter("is_fraud_detected").count()
