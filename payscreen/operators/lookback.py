@@ -59,8 +59,8 @@ def prefix_at_probes(data: DataFrame, probes: DataFrame | None, keys: Sequence[s
     data_schema = data.schema
     owner_type = probes.schema["_owner"].dataType if probes is not None else None
     types = {v: data_schema[v].dataType for v in values}
-    if distinct:
-        data = data.dropDuplicates([*keys, "_t", "_g", "_id"])
+    if distinct and len(values) != 1:
+        raise ValueError("distinct counting takes exactly one count column")
     if data_owner is None and "_owner" in data_schema.fieldNames():
         data_owner = F.col("_owner")
     bucket = F.expr(f"_t div {int(bucket_ms)}").alias("_b")
@@ -78,21 +78,32 @@ def prefix_at_probes(data: DataFrame, probes: DataFrame | None, keys: Sequence[s
             *keys, "_t", "_g", "_id", F.lit(0).alias("_kind"), "_owner", "_probe",
             *[F.lit(0).cast(types[v]).alias(v) for v in values], bucket,
         ))
-    events = events.withColumns({f"_run{v}": F.sum(v).over(running) for v in values})
-
-    # Per-bucket totals come from the data itself (map-side combined), plus
-    # an empty entry for every bucket a probe falls in.
-    zeros = [F.lit(0).cast(types[v]).alias(v) for v in values]
-    bucket_rows = data.select(*keys, bucket, *values)
-    if probes is not None:
-        bucket_rows = bucket_rows.unionByName(probes.select(*keys, bucket, *zeros))
-    bucket_totals = bucket_rows.groupBy(*keys, "_b").agg(*[F.sum(v).alias(v) for v in values])
+    if distinct:
+        # Copies of a data row sort next to each other; only the first counts.
+        this = F.struct("_t", "_g", "_id", "_kind")
+        first = (F.col("_kind") == 1) & ~F.coalesce(F.lag(this).over(order).eqNullSafe(this), F.lit(False))
+        counted = {v: F.when(first, F.col(v)).otherwise(F.lit(0).cast(types[v])) for v in values}
+        ranked = events.withColumns({f"_run{v}": F.sum(expr).over(running) for v, expr in counted.items()})
+        # Per-bucket distinct counts, de-duplicated map-side before one shuffle by (key, bucket);
+        # probe rows add nothing but make their bucket present.
+        row_id = F.when(F.col("_kind") == 1, F.struct("_t", "_g", "_id"))
+        bucket_totals = events.groupBy(*keys, "_b").agg(
+            F.count_distinct(row_id).cast(types[values[0]]).alias(values[0]))
+    else:
+        ranked = events.withColumns({f"_run{v}": F.sum(v).over(running) for v in values})
+        # Per-bucket totals come from the data itself (map-side combined), plus
+        # an empty entry for every bucket a probe falls in.
+        zeros = [F.lit(0).cast(types[v]).alias(v) for v in values]
+        bucket_rows = data.select(*keys, bucket, *values)
+        if probes is not None:
+            bucket_rows = bucket_rows.unionByName(probes.select(*keys, bucket, *zeros))
+        bucket_totals = bucket_rows.groupBy(*keys, "_b").agg(*[F.sum(v).alias(v) for v in values])
     below = (Window.partitionBy(*keys) if keys else Window).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     bucket_below = bucket_totals.select(
         *keys, "_b",
         *[F.coalesce(F.sum(v).over(below), F.lit(0).cast(types[v])).alias(f"_below{v}") for v in values],
     )
-    wanted = events.filter(F.col("_probe").isNotNull())
+    wanted = ranked.filter(F.col("_probe").isNotNull())
     return wanted.join(bucket_below, on=[*keys, "_b"], how="inner").select(
         "_owner", "_probe", *[(F.col(f"_below{v}") + F.col(f"_run{v}")).alias(v) for v in values]
     )
