@@ -51,3 +51,13 @@ def test_lake_day_read_prunes_partitions(spark, sf001):
     formatted = _formatted(day)
     assert "PartitionFilters: [isnotnull(year" in formatted
     assert day.select(F.input_file_name().alias("f")).filter(~F.col("f").contains("day=5")).count() == 0
+
+
+def test_run_rows_are_selected_in_the_scan(spark, sf001):
+    from payscreen.sources import lake
+
+    root = q.build_lake(spark, sf001, "test-pushdown")
+    stamp = spark.read.parquet(root).select("processed_at").first()[0]
+    run_alerts = lake.read_lake(spark, root).filter(F.col("processed_at") == F.lit(stamp)).filter("is_fraud_detected")
+    pushed = [line for line in _formatted(run_alerts).splitlines() if "PushedFilters" in line]
+    assert pushed and "EqualTo(processed_at" in pushed[0] and "EqualTo(is_fraud_detected,true)" in pushed[0]
