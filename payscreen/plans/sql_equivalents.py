@@ -61,8 +61,8 @@ LIMIT 5
 # alert_sink_reconciliation: rows per transaction id in the store and on the topic.
 ALERT_SINK_PRESENCE = """
 WITH feed AS (
-  SELECT CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN json_extract_string(t, '$.transaction_id') END
-         AS transaction_id
+  SELECT CASE WHEN json_valid(t) AND try(json_type(t)) = 'OBJECT' THEN try(json_extract_string(t, '$.transaction_id'))
+         END AS transaction_id
   FROM (SELECT try(decode("value")) AS t FROM alert_feed)),
 d AS (SELECT transaction_id, count(*) AS n FROM alert_docs WHERE transaction_id IS NOT NULL GROUP BY 1),
 f AS (SELECT transaction_id, count(*) AS n FROM feed WHERE transaction_id IS NOT NULL GROUP BY 1)
@@ -72,3 +72,19 @@ SELECT coalesce(d.transaction_id, f.transaction_id) AS transaction_id,
             WHEN d.n IS NOT NULL THEN 'docs_only' ELSE 'feed_only' END AS status
 FROM d FULL OUTER JOIN f ON d.transaction_id = f.transaction_id
 """
+
+# fraud_rate_summary: messages, V2 messages (objects with an is_fraud key), V2 messages flagged true, and
+# 100 * frauds / max(V2, 1) to one decimal, halves away from zero.
+FRAUD_RATE_OVER_V2 = """
+WITH m AS (SELECT try(decode("value")) AS t FROM txn_messages),
+o AS (SELECT CASE WHEN json_valid(t) THEN try(json_type(t)) = 'OBJECT' ELSE false END AS is_object, t FROM m),
+v AS (SELECT CASE WHEN is_object THEN list_contains(try(json_keys(t)), 'is_fraud') END AS v2,
+             CASE WHEN is_object THEN try(json_extract(t, '$.is_fraud'))::VARCHAR = 'true' END AS flagged
+      FROM o)
+SELECT count(*) AS messages,
+       count(*) FILTER (WHERE v2) AS v2_messages,
+       count(*) FILTER (WHERE v2 AND flagged) AS frauds,
+       CAST(round(CAST(100 * count(*) FILTER (WHERE v2 AND flagged) AS DECIMAL(38, 6))
+                  / greatest(count(*) FILTER (WHERE v2), 1), 1) AS DOUBLE) AS fraud_rate_pct
+FROM v
+"""
