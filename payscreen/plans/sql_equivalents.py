@@ -88,3 +88,27 @@ SELECT count(*) AS messages,
                   / greatest(count(*) FILTER (WHERE v2), 1), 1) AS DOUBLE) AS fraud_rate_pct
 FROM v
 """
+
+# Decoded payload text per message: NULL unless the value is valid UTF-8 holding a JSON object.
+_OBJECTS = """
+WITH m AS (SELECT "partition", "offset", "timestamp", try(decode("value")) AS t FROM txn_messages),
+o AS (SELECT *, CASE WHEN json_valid(t) THEN try(json_type(t)) = 'OBJECT' ELSE false END AS is_object FROM m)
+"""
+
+# schema_versions: 'V2' for objects with an is_fraud key, 'V1' for other objects, NULL otherwise.
+SCHEMA_VERSION_TAGS = _OBJECTS + """
+SELECT "partition", "offset",
+       CASE WHEN is_object THEN try(json_extract_string(t, '$.transaction_id')) END AS transaction_id,
+       CASE WHEN is_object THEN CASE WHEN list_contains(try(json_keys(t)), 'is_fraud') THEN 'V2' ELSE 'V1' END END
+       AS schema_version
+FROM o
+"""
+
+# replay_dedup: each decoded transaction id at its first arrival (time, partition, offset); NULL ids all kept.
+FIRST_ARRIVALS = _OBJECTS + """
+, d AS (SELECT "partition", "offset", "timestamp",
+               CASE WHEN is_object THEN try(json_extract_string(t, '$.transaction_id')) END AS transaction_id FROM o)
+SELECT "partition", "offset", transaction_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY "timestamp", "partition", "offset") AS rn FROM d)
+WHERE transaction_id IS NULL OR rn = 1
+"""
