@@ -112,3 +112,27 @@ SELECT "partition", "offset", transaction_id FROM (
   SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY "timestamp", "partition", "offset") AS rn FROM d)
 WHERE transaction_id IS NULL OR rn = 1
 """
+
+# alert_feed_decode: typed alert fields from the alert topic's JSON; NULL fields for anything but an object.
+ALERT_FEED_FIELDS = """
+WITH m AS (SELECT "partition", "offset", try(decode("value")) AS t FROM alert_feed),
+o AS (SELECT *, CASE WHEN json_valid(t) THEN try(json_type(t)) = 'OBJECT' ELSE false END AS is_object FROM m),
+f AS (SELECT "partition", "offset",
+             CASE WHEN is_object THEN try(json_extract_string(t, '$.transaction_id')) END AS transaction_id,
+             CASE WHEN is_object THEN try(json_extract_string(t, '$.transaction_time')) END AS time_text,
+             CASE WHEN is_object THEN try(json_extract_string(t, '$.customer_id')) END AS customer_id,
+             CASE WHEN is_object AND try(json_type(t, '$.amount')) IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                  THEN try(CAST(json_extract(t, '$.amount') AS DOUBLE)) END AS amount,
+             CASE WHEN is_object THEN try(json_extract_string(t, '$.merchant_category')) END AS merchant_category,
+             CASE WHEN is_object THEN try(json_extract_string(t, '$.country')) END AS country,
+             CASE WHEN is_object AND try(json_type(t, '$.is_fraud')) = 'BOOLEAN'
+                  THEN try(CAST(json_extract(t, '$.is_fraud') AS BOOLEAN)) END AS is_fraud,
+             CASE WHEN is_object THEN try(json_extract_string(t, '$.fraud_reason')) END AS fraud_reason,
+             CASE WHEN is_object AND try(json_type(t, '$.risk_score')) IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                  THEN try(CAST(json_extract(t, '$.risk_score') AS DOUBLE)) END AS risk_score
+      FROM o)
+SELECT "partition", "offset", transaction_id,
+       try(strptime(time_text, '%Y-%m-%dT%H:%M:%S.%gZ')::TIMESTAMP AT TIME ZONE 'UTC') AS transaction_time,
+       customer_id, amount, merchant_category, country, is_fraud, fraud_reason, risk_score
+FROM f
+"""
