@@ -136,3 +136,41 @@ SELECT "partition", "offset", transaction_id,
        customer_id, amount, merchant_category, country, is_fraud, fraud_reason, risk_score
 FROM f
 """
+
+# Decoded amount and upstream flag per message, as the permissive decoder reads them: a JSON number, or the
+# text NaN / Infinity; anything else is NULL.
+_AMOUNT_AND_FLAG = _OBJECTS + """
+, d AS (SELECT
+    CASE WHEN NOT is_object THEN NULL
+         WHEN try(json_type(t, '$.amount')) IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN try(CAST(json_extract(t, '$.amount') AS DOUBLE))
+         WHEN try(json_extract_string(t, '$.amount')) = 'NaN' THEN CAST('NaN' AS DOUBLE)
+         WHEN try(json_extract_string(t, '$.amount')) IN ('Infinity', '+Infinity', '+INF') THEN CAST('Infinity' AS DOUBLE)
+         WHEN try(json_extract_string(t, '$.amount')) IN ('-Infinity', '-INF') THEN CAST('-Infinity' AS DOUBLE)
+    END AS amount,
+    CASE WHEN is_object AND try(json_type(t, '$.is_fraud')) = 'BOOLEAN' THEN try(CAST(json_extract(t, '$.is_fraud') AS BOOLEAN)) END
+    AS is_fraud
+  FROM o)
+"""
+
+# threshold_backtest: per threshold, messages with amount above it, true verdicts and NULL verdicts.
+THRESHOLD_OUTCOMES = _AMOUNT_AND_FLAG + """
+SELECT 1000.0 AS threshold, count(*) FILTER (WHERE amount > 1000.0) AS amount_flags,
+       count(*) FILTER (WHERE is_fraud OR coalesce(amount > 1000.0, false)) AS verdict_true,
+       count(*) FILTER (WHERE (is_fraud OR coalesce(amount > 1000.0, false)) IS NULL) AS verdict_null FROM d
+UNION ALL
+SELECT 2000.0 AS threshold, count(*) FILTER (WHERE amount > 2000.0) AS amount_flags,
+       count(*) FILTER (WHERE is_fraud OR coalesce(amount > 2000.0, false)) AS verdict_true,
+       count(*) FILTER (WHERE (is_fraud OR coalesce(amount > 2000.0, false)) IS NULL) AS verdict_null FROM d
+UNION ALL
+SELECT 3000.0 AS threshold, count(*) FILTER (WHERE amount > 3000.0) AS amount_flags,
+       count(*) FILTER (WHERE is_fraud OR coalesce(amount > 3000.0, false)) AS verdict_true,
+       count(*) FILTER (WHERE (is_fraud OR coalesce(amount > 3000.0, false)) IS NULL) AS verdict_null FROM d
+UNION ALL
+SELECT 5000.0 AS threshold, count(*) FILTER (WHERE amount > 5000.0) AS amount_flags,
+       count(*) FILTER (WHERE is_fraud OR coalesce(amount > 5000.0, false)) AS verdict_true,
+       count(*) FILTER (WHERE (is_fraud OR coalesce(amount > 5000.0, false)) IS NULL) AS verdict_null FROM d
+UNION ALL
+SELECT 10000.0 AS threshold, count(*) FILTER (WHERE amount > 10000.0) AS amount_flags,
+       count(*) FILTER (WHERE is_fraud OR coalesce(amount > 10000.0, false)) AS verdict_true,
+       count(*) FILTER (WHERE (is_fraud OR coalesce(amount > 10000.0, false)) IS NULL) AS verdict_null FROM d
+"""
