@@ -174,3 +174,27 @@ SELECT 10000.0 AS threshold, count(*) FILTER (WHERE amount > 10000.0) AS amount_
        count(*) FILTER (WHERE is_fraud OR coalesce(amount > 10000.0, false)) AS verdict_true,
        count(*) FILTER (WHERE (is_fraud OR coalesce(amount > 10000.0, false)) IS NULL) AS verdict_null FROM d
 """
+
+# fraud_verdict: upstream flag OR amount above 5000 (three-valued; a NULL amount is not high), with the reason text.
+LIVE_VERDICTS = _OBJECTS + """
+, d AS (SELECT "partition", "offset",
+    CASE WHEN is_object THEN try(json_extract_string(t, '$.transaction_id')) END AS transaction_id,
+    CASE WHEN is_object AND try(json_type(t, '$.is_fraud')) = 'BOOLEAN' THEN try(CAST(json_extract(t, '$.is_fraud') AS BOOLEAN)) END
+    AS is_fraud,
+    CASE WHEN is_object THEN try(json_extract_string(t, '$.fraud_reason')) END AS fraud_reason,
+    CASE WHEN NOT is_object THEN NULL
+         WHEN try(json_type(t, '$.amount')) IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN try(CAST(json_extract(t, '$.amount') AS DOUBLE))
+         WHEN try(json_extract_string(t, '$.amount')) = 'NaN' THEN CAST('NaN' AS DOUBLE)
+         WHEN try(json_extract_string(t, '$.amount')) IN ('Infinity', '+Infinity', '+INF') THEN CAST('Infinity' AS DOUBLE)
+         WHEN try(json_extract_string(t, '$.amount')) IN ('-Infinity', '-INF') THEN CAST('-Infinity' AS DOUBLE)
+    END AS amount
+  FROM o),
+s AS (SELECT *, coalesce(amount > 5000.0, false) AS high FROM d)
+SELECT "partition", "offset", transaction_id, is_fraud, fraud_reason, amount,
+       is_fraud OR high AS is_fraud_detected,
+       CASE WHEN is_fraud OR high
+            THEN (CASE WHEN is_fraud THEN 'Producer: ' || fraud_reason || ' | ' ELSE '' END)
+                 || (CASE WHEN high THEN 'Spark: High Amount' ELSE '' END)
+            ELSE 'none' END AS fraud_detection_reason
+FROM s
+"""
