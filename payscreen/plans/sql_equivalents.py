@@ -198,3 +198,18 @@ SELECT "partition", "offset", transaction_id, is_fraud, fraud_reason, amount,
             ELSE 'none' END AS fraud_detection_reason
 FROM s
 """
+
+# version_rollout_daily: V1, V2 and unknown messages per UTC event day (from an integer epoch-ms timestamp).
+VERSIONS_PER_EVENT_DAY = _OBJECTS + """
+, d AS (SELECT
+    CASE WHEN is_object THEN CASE WHEN list_contains(try(json_keys(t)), 'is_fraud') THEN 'V2' ELSE 'V1' END END AS version,
+    CASE WHEN is_object AND try(json_type(t, '$.timestamp')) IN ('BIGINT', 'UBIGINT')
+         THEN try(CAST(json_extract(t, '$.timestamp') AS BIGINT)) END AS ms
+  FROM o)
+SELECT CASE WHEN ms BETWEEN -62135596800000 AND 253402300799999
+            THEN DATE '1970-01-01' + CAST(floor(ms / 86400000.0) AS INTEGER) END AS event_date,
+       count(*) FILTER (WHERE version = 'V1') AS v1_messages,
+       count(*) FILTER (WHERE version = 'V2') AS v2_messages,
+       count(*) FILTER (WHERE version IS NULL) AS unknown_messages
+FROM d GROUP BY 1
+"""
