@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscreen.llm import bpe, exact_dedup, mixing
+from payscreen.llm import bpe, exact_dedup, language, mixing, near_dedup, passages, personal_data, toxicity
 from payscreen.session import table_path
 
 
@@ -35,3 +35,67 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(decode("ids"), 256).alias("decoded_sha256"),
     )
+
+
+def held_out(column: str, folds: int, fold: int) -> Column:
+    """Whether the CRC-32 of an id, written as text, leaves remainder ``fold``; false for a NULL id."""
+    return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document and where its offending sentences are.
+
+    A third of the documents, marked held_out, takes no part in training.
+    """
+    docs, test = documents(spark, data_dir), held_out("doc_id", 3, 1)
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    model = toxicity.learn_toxicity(spark, docs.where(~test), labels.where(~test))
+    scored = docs.select("doc_id", test.alias("held_out"), toxicity.toxicity(spark, model)("text").alias("found"))
+    score = F.col("found.score")
+    return scored.select(
+        "doc_id", "held_out", score.alias("score"), (score >= 0.7).cast("int").alias("predicted"), "found.sentences"
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main language of every document and the shares of all languages in it.
+
+    A quarter of the documents, marked held_out, takes no part in training.
+    """
+    docs, test = documents(spark, data_dir), held_out("doc_id", 4, 2)
+    model = language.learn_languages(spark, docs.where(~test))
+    found = docs.select("doc_id", test.alias("held_out"), language.language_shares(spark, model)("text").alias("languages"))
+    return found.select(
+        "doc_id",
+        "held_out",
+        language.main_language(F.col("languages")).alias("lang_pred"),
+        language.main_share(F.col("languages")).alias("score"),
+        "languages",
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of plain personal data in every document and the places of all of it, disguised or not."""
+    found = documents(spark, data_dir).select("doc_id", personal_data.personal_data(spark)("text").alias("found"))
+    plain = F.filter("found", lambda s: ~s["disguised"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = map(number, personal_data.KINDS)
+    return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document and the smallest id among its near copies."""
+    found = near_dedup.near_copies(spark, documents(spark, data_dir))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_word_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 13 words or more that an earlier document has."""
+    found = passages.drop_repeated_passages(spark, documents(spark, data_dir))
+    return found.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
