@@ -26,6 +26,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +51,11 @@ def word_units(text: str) -> tuple[list[bytes], np.ndarray]:
 def byte_units(text: str) -> tuple[bytes, np.ndarray]:
     """The UTF-8 bytes of a text and a random number for each."""
     units = text.encode("utf-8", "replace")
-    return units, _BYTE_NUMBERS[np.frombuffer(units, np.uint8)]
+    return units, byte_numbers(units)
+
+
+def byte_numbers(units: bytes) -> np.ndarray:
+    return _BYTE_NUMBERS[np.frombuffer(units, np.uint8)]
 
 
 _BYTE_NUMBERS = np.random.default_rng(42).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -59,7 +64,7 @@ _BYTE_NUMBERS = np.random.default_rng(42).integers(1, 1 << 63, 256, dtype=np.uin
 def rolled(values: np.ndarray, length: int) -> np.ndarray:
     """A hash of each run of ``length`` consecutive values."""
     count = len(values) - length + 1
-    total, done, run, factor = np.zeros(count, np.uint64), 0, values, _FACTOR
+    total, done, run, factor = np.zeros(count, np.uint64), 0, values, np.full(1, _FACTOR)
     for bit in range(length.bit_length()):
         if length >> bit & 1:
             total = total * factor + run[done : done + count]
@@ -107,7 +112,6 @@ def blocks_of(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(
         at["file"].alias("file"),
         F.floor(at["row"] / BLOCK).alias("block"),
-        at["row"].alias("row"),
         column(id_column).cast("long").alias("id"),
         F.coalesce(column(text_column).cast("string"), F.lit("")).alias("text"),
     )
@@ -160,6 +164,15 @@ def is_common(bitmap: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     return bitmap[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1 == 1
 
 
+def candidates(search: Search, bitmap: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, hash and anchor of the windows of a document whose anchors are common."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64))]
+    for start, windows, anchors in search.windows(numbers):
+        at = np.flatnonzero(is_common(bitmap, anchors))
+        found.append((at + start, windows[at], anchors[at]))
+    return tuple(map(np.concatenate, zip(*found))) if len(found) != 2 else found[1]
+
+
 def least_ids(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each distinct hash and the smallest id it comes with."""
     order = np.lexsort((ids, hashes))
@@ -168,10 +181,8 @@ def least_ids(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return hashes[first], ids[first]
 
 
-def repeated_windows(spark: SparkSession, search: Search, blocks: DataFrame) -> DataFrame:
+def repeated_windows(search: Search, blocks: DataFrame, held: Broadcast, anchors: int) -> DataFrame:
     """For each block the hashes of windows that a smaller id outside the block also has; rows of file, block, hashes."""
-    bitmap, anchors = common_anchors(search, blocks)
-    held = spark.sparkContext.broadcast(bitmap)
     buckets = 1 + anchors * search.window // (4 * BUCKET)
 
     def extend(frames):
@@ -179,9 +190,8 @@ def repeated_windows(spark: SparkSession, search: Search, blocks: DataFrame) ->
             for (file, block), rows in frame[frame["id"].notna()].groupby(["file", "block"], sort=False):
                 found, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
                 for doc, text in zip(rows["id"], rows["text"]):
-                    for _, windows, anchors in search.windows(search.units(text)[1]):
-                        found.append(np.unique(windows[is_common(held.value, anchors)]))
-                        ids.append(np.full(len(found[-1]), int(doc)))
+                    found.append(np.unique(candidates(search, held.value, search.units(text)[1])[1]))
+                    ids.append(np.full(len(found[-1]), int(doc)))
                 hashes, least = least_ids(np.concatenate(found), np.concatenate(ids))
                 bucket = (hashes % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
@@ -217,7 +227,7 @@ def covered(starts: np.ndarray, window: int, count: int) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
-def remove_repeats(search: Search, blocks: DataFrame, repeated: DataFrame) -> DataFrame:
+def remove_repeats(search: Search, blocks: DataFrame, held: Broadcast, repeated: DataFrame) -> DataFrame:
     """Every row's text without its repeats.
 
     Columns: doc_id, n_units, n_removed, n_spans (maximal removed runs) and kept
@@ -226,24 +236,19 @@ def remove_repeats(search: Search, blocks: DataFrame, repeated: DataFrame) -> Da
 
     def remove(own: pd.DataFrame, late: pd.DataFrame) -> pd.DataFrame:
         late = np.unique(np.concatenate([np.zeros(0, np.uint64), *[np.frombuffer(h, np.uint64) for h in late["hashes"]]]))
-        # In order of ids, a window is repeated if it is in ``late`` or came up before; equal ids don't count.
-        out, earlier = [], np.zeros(0, np.uint64)
-        own = own.sort_values(["id", "row"], na_position="last")
+        # A window is repeated if it is in ``late`` or a smaller id of this block has it.  Equal ids don't count.
         texts = [search.units(text) for text in own["text"]]
-        firsts = [np.concatenate([np.zeros(0, np.uint64), *[w for _, w, _ in search.windows(n)]]) for _, n in texts]
-        ids = own["id"].to_numpy()
-        sizes = [len(w) for w in firsts]
-        every = np.concatenate([np.zeros(0, np.uint64), *firsts])
-        owner = np.repeat(np.where(own["id"].notna(), own["id"].rank(method="dense").fillna(0), 0).astype(np.int64), sizes)
-        known = owner > 0
-        distinct, inverse = np.unique(every, return_inverse=True)
-        least = np.full(len(distinct), np.iinfo(np.int64).max)
-        np.minimum.at(least, inverse[known], owner[known])
+        windows = [candidates(search, held.value, numbers)[:2] for _, numbers in texts]
+        sizes = [len(starts) for starts, _ in windows]
+        rank = own["id"].rank(method="dense").fillna(0).to_numpy(np.int64)  # 0: no id
+        owner, (distinct, which) = np.repeat(rank, sizes), np.unique(np.concatenate([w for _, w in windows]), return_inverse=True)
+        least = np.full(len(distinct), len(own) + 1)
+        np.minimum.at(least, which[owner > 0], owner[owner > 0])
         least[np.isin(distinct, late, assume_unique=True)] = 0
-        gone, at = known & (least[inverse] < owner), 0
-        for doc, (units, numbers), size in zip(ids, texts, sizes):
-            cut = covered(np.flatnonzero(gone[at : at + size]), search.window, len(numbers))
-            at += size
+        gone, at, out = (owner > 0) & (least[which] < owner), 0, []
+        for doc, (units, numbers), (starts, _) in zip(own["id"], texts, windows):
+            cut = covered(starts[gone[at : at + len(starts)]], search.window, len(numbers))
+            at += len(starts)
             spans = int(cut[:1].sum() + (cut[1:] & ~cut[:-1]).sum())
             if isinstance(units, bytes):
                 kept = np.frombuffer(units, np.uint8)[~cut].tobytes() if spans else units
@@ -275,5 +280,7 @@ def drop_repeated_passages(
     ship_package(spark)
     search = Search(word_units, window, anchor)
     blocks = blocks_of(docs, id_column, text_column)
-    repeated = written(spark, repeated_windows(spark, search, blocks), "repeated-windows")
-    return remove_repeats(search, blocks, repeated)
+    bitmap, anchors = common_anchors(search, blocks)
+    held = spark.sparkContext.broadcast(bitmap)
+    repeated = written(spark, repeated_windows(search, blocks, held, anchors), "repeated-windows")
+    return remove_repeats(search, blocks, held, repeated)

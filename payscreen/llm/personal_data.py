@@ -96,7 +96,7 @@ def _transducers() -> tuple[re.Pattern, dict[str, str]]:
         elif (same := unicodedata.normalize("NFKC", char)) != char and len(same) == 1 and "!" <= same <= "~" and code > 0x2000:
             letters[char] = same  # full-width, mathematical and circled forms
     word = "|".join(sorted(_SPELLED, key=len, reverse=True))
-    digit, gap = rf"(?:{word}|[0-9])", r"[ ,-]{1,2}"
+    digit, gap = rf"(?:{word}|[0-9])", r"[ -]{1,2}"
     dot, opened, closed = r"(?:dot|punkt|point|punto)", r"\s*[(\[{<]\s*", r"\s*[)\]}>]\s*"
     label = r"[A-Za-z0-9-]{1,63}"
     rules = {

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscreen.llm import bpe, exact_dedup, language, mixing, near_dedup, passages, personal_data, toxicity
+from payscreen.llm import (
+    bpe,
+    code_search,
+    exact_dedup,
+    language,
+    mixing,
+    near_dedup,
+    passages,
+    personal_data,
+    suffixes,
+    toxicity,
+)
 from payscreen.session import table_path
 
 
@@ -99,3 +110,16 @@ def repeated_word_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 13 words or more that an earlier document has."""
     found = passages.drop_repeated_passages(spark, documents(spark, data_dir))
     return found.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_byte_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the bytes of 50-byte strings that an earlier document has."""
+    found = suffixes.drop_repeated_bytes(spark, documents(spark, data_dir))
+    return found.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors by sign code for every fiftieth vector, itself included."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    codes = vectors.select("vec_id", code_search.sign_code("embedding").alias("code"))
+    return code_search.nearest(spark, codes.where("vec_id % 50 = 0"), codes, "vec_id", 10)

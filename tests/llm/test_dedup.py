@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from collections import defaultdict
 
@@ -10,7 +11,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
-from payscreen.llm import exact_dedup, near_dedup, passages
+from payscreen.llm import code_search, exact_dedup, near_dedup, passages, suffixes
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -135,3 +136,45 @@ def test_repeated_word_passages(spark, make_docs, odd_rows, monkeypatch):
     expected = remove_by_force(odd_rows, 13, WORD.findall, lambda kept: " ".join(kept).encode())
     assert sorted((tuple(r[:4]) + (bytes(r["kept"]),) for r in found), key=str) == expected
     assert sum(r["n_removed"] for r in found) > 500
+
+
+def test_collection_transform_equals_sorting_all_suffixes():
+    draw = np.random.default_rng(1)
+    strings = [bytes(draw.integers(97, 100, draw.integers(6, 30)).tolist()) for _ in range(80)] + [b"ababababab"] * 3
+    sizes = np.array([len(s) for s in strings])
+    text, ends = np.frombuffer(b"".join(strings), np.uint8), np.cumsum(sizes)
+    transform, shared = suffixes.collection_transform(text, ends, sizes)
+    rows = [([*s[i:], -len(strings) + n], s[i - 1] + 1 if i else 0, n, i) for n, s in enumerate(strings) for i in range(len(s) + 1)]
+    rows.sort()
+    assert transform.tolist() == [r[1] for r in rows]
+    for a, b, common in zip(rows, rows[1:], shared[1:]):
+        assert common == len(os.path.commonprefix([a[0], b[0]]))
+    groups, windows = suffixes.window_groups(transform, shared, sizes, 5), {}
+    every = [s[i : i + 5] for s in strings for i in range(len(s) - 4)]
+    assert len(every) == len(groups)
+    assert all(windows.setdefault(g, w) == w for g, w in zip(groups.tolist(), every))
+    assert len(set(every)) == len(windows)
+
+
+def test_repeated_byte_passages(spark, make_docs, odd_rows, monkeypatch):
+    monkeypatch.setattr(suffixes, "COLLECTION", 200)
+    found = suffixes.drop_repeated_bytes(spark, make_docs(odd_rows)).collect()
+    expected = remove_by_force(odd_rows, 50, lambda text: text.encode(), bytes)
+    assert sorted((tuple(r[:4]) + (bytes(r["kept"]),) for r in found), key=str) == expected
+
+
+def test_nearest_codes_equal_a_full_scan(spark):
+    draw = np.random.default_rng(2)
+    codes = draw.integers(-(2**63), 2**63, 700).tolist()
+    rows = [(i, c) for i, c in enumerate(codes)] + [(1000 + i, codes[0]) for i in range(30)] + [(2000, None)]
+    table = spark.createDataFrame(rows, "vec_id long, code long")
+    found = code_search.nearest(spark, table.where("vec_id % 50 = 0"), table, "vec_id", 5).collect()
+    got = {(r["query_id"], r["rank"]): (r["distance"], r["id"]) for r in found}
+    expected = {}
+    for q, code in rows:
+        if q % 50 == 0 and code is not None:
+            order = sorted((((code ^ c) % 2**64).bit_count(), i) for i, c in rows if c is not None)
+            expected |= {(q, n + 1): best for n, best in enumerate(order[:5])}
+    assert got == expected
+    few = table.where("vec_id < 3")
+    assert code_search.nearest(spark, few, few, "vec_id", 5).count() == 9
