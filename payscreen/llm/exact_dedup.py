@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscreen.llm.tables import address, addressable, column, written
+from payscreen.llm.tables import address, addressable, column, keep_rows, written
 
 
 def ascii_lower(text: Column) -> Column:
@@ -71,7 +71,12 @@ def text_identities(
         )
     )
     names = written(spark, contents, "block-names")
-    shared = names.where(F.col("block").isNotNull()).select("digest").distinct().withColumn("shared", F.lit(True))
+    # As a table of its own it has a known size, and while that is small the blocks need not be shuffled to meet it.
+    shared = written(
+        spark,
+        names.where(F.col("block").isNotNull()).select("digest").distinct().withColumn("shared", F.lit(True)),
+        "shared-digests",
+    )
 
     numbered = texts.withColumn("id", F.monotonically_increasing_id()).withColumn(
         "text_sha256", F.sha2("content", 256)
@@ -145,7 +150,5 @@ def _name_pairs(spark: SparkSession, rows: DataFrame) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` without exact copies: of equal texts the row with the largest id stays."""
-    from payscreen.llm.tables import keep_rows
-
     docs = addressable(spark, docs)
     return keep_rows(docs, text_identities(spark, docs, id_column, text_column).where("kept"))
