@@ -25,7 +25,7 @@ WINDOW_FIGURES = ["window_total_amount", "window_transaction_count", "window_avg
 def _window_aggregates(amount: str = "amount"):
     parts = money.amount_parts(F.col(amount))
     sums = {k: F.sum(v) for k, v in parts.items()}
-    args = [sums[k] for k in ("_n", "_s", "_nan", "_pinf", "_ninf")]
+    args = [sums[k] for k in money.PARTS]
     return [
         money.total_from_parts(*args).alias("window_total_amount"),
         F.count(F.lit(1)).alias("window_transaction_count"),

@@ -187,7 +187,7 @@ def trailing_totals(df: DataFrame, row_key: Sequence[str], key: str = "card_last
             for v in values}
     per_row = totals.groupBy(*[F.col(f"_owner.{c}").alias(f"_rk_{c}") for c in row_key]).agg(
         *[expr.alias(v) for v, expr in diff.items()])
-    parts_cols = [F.col(v) for v in ("_n", "_s", "_nan", "_pinf", "_ninf")]
+    parts_cols = [F.col(v) for v in money.PARTS]
     figures = per_row.select(
         *[f"_rk_{c}" for c in row_key],
         money.total_from_parts(*parts_cols).alias(f"{prefix}total_amount"),

@@ -19,6 +19,7 @@ from payscreen.operators import alerts, card_windows, decode, evolve, rules
 from payscreen.schema import CUSTOMER_PROFILE, LAKE_COLUMNS, V2_COLUMNS
 from payscreen.sources import alert_store, lake
 from payscreen.sources.topic import publish_messages, read_landed_topic
+from payscreen.streaming.sinks import print_rows
 
 
 def run_stamp(spark: SparkSession):
@@ -27,8 +28,7 @@ def run_stamp(spark: SparkSession):
 
 
 def screening_batch_job(spark: SparkSession, topic_path: str, lake_root: str, alert_store_path: str,
-                        alert_topic_path: str, threshold: float = C.AMOUNT_THRESHOLD,
-                        debug_rows: int = 20) -> DataFrame:
+                        alert_topic_path: str, threshold: float = C.AMOUNT_THRESHOLD) -> DataFrame:
     """The live screening job run once over a landed topic.
 
     Decodes every message (bad payloads kept as all-NULL rows), stamps time
@@ -44,7 +44,7 @@ def screening_batch_job(spark: SparkSession, topic_path: str, lake_root: str, al
     documents = alerts.alert_documents(this_run)
     alert_store.append_documents(documents, alert_store_path)
     alert_store.publish_messages(alerts.alert_messages(documents), alert_topic_path)
-    alerts.debug_view(this_run).show(debug_rows, truncate=False)
+    print_rows(alerts.debug_view(this_run))
     return this_run
 
 

@@ -144,7 +144,7 @@ def card_window_stream(messages: DataFrame, lateness: str = C.ALLOWED_LATENESS)
     windows = kept.withWatermark("transaction_time", lateness).groupBy(
         "card_last_4", F.window("transaction_time", C.CARD_WINDOW_DURATION, C.CARD_WINDOW_SLIDE).alias("w")
     ).agg(*[F.sum(v).alias(k) for k, v in parts.items()], F.count(F.lit(1)).alias("_c"))
-    args = [F.col(k) for k in ("_n", "_s", "_nan", "_pinf", "_ninf")]
+    args = [F.col(k) for k in money.PARTS]
     return windows.select(
         "card_last_4", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
         money.total_from_parts(*args).alias("window_total_amount"),
@@ -190,7 +190,7 @@ def start_window_enriched_alerts(messages: DataFrame, path: str, checkpoint: str
         F.col("card_last_4").alias("_w_card"), F.window("transaction_time", C.CARD_WINDOW_DURATION,
                                                          C.CARD_WINDOW_SLIDE).alias("_w")
     ).agg(*[F.sum(v).alias(k) for k, v in parts.items()], F.count(F.lit(1)).alias("_w_count"))
-    args = [F.col(k) for k in ("_n", "_s", "_nan", "_pinf", "_ninf")]
+    args = [F.col(k) for k in money.PARTS]
     windows = windows.select("_w_card", "_w", money.total_from_parts(*args).alias("_w_total"), "_w_count")
     documents = alerts.alert_documents(scored, keep=("partition", "offset"))
     doc_columns = documents.columns
@@ -224,7 +224,7 @@ def start_window_enriched_alerts(messages: DataFrame, path: str, checkpoint: str
 
 
 def start_windowed_screening(messages: DataFrame, lake_root: str, alert_store_path: str, checkpoint_root: str,
-                             trigger: str | None = C.ALERT_TRIGGER, lateness: str = C.ALLOWED_LATENESS,
+                             trigger: str | None = C.ALERT_TRIGGER,
                              threshold: float = C.AMOUNT_THRESHOLD, card_buckets: int = 256) -> ScreeningQueries:
     """The documented screening job on the stream: live verdict OR card-window rules.
 
@@ -238,7 +238,7 @@ def start_windowed_screening(messages: DataFrame, lake_root: str, alert_store_pa
     spark = messages.sparkSession
     ship_package(spark)
     rows = alerts.score(_arrivals(messages), threshold).withColumn(
-        "_amount_null", F.col("amount").isNull()).withWatermark("transaction_time", lateness)
+        "_amount_null", F.col("amount").isNull())
     keyed = F.col("card_last_4").isNotNull() & F.col("timestamp").isNotNull()
     carried = ["message_ms", "partition", "offset", *LAKE_COLUMNS]
     input_cols = [*carried, "_amount_null"]
@@ -250,7 +250,7 @@ def start_windowed_screening(messages: DataFrame, lake_root: str, alert_store_pa
            T.StructField("_total_is_nan", T.BooleanType())])
     figured = rows.filter(keyed).select(*input_cols).withColumn(
         "_bucket", F.pmod(F.xxhash64("card_last_4"), F.lit(card_buckets))).groupBy("_bucket").applyInPandasWithState(
-        state.card_trailing(out_schema), out_schema, state.TRAILING_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        state.card_trailing(out_schema), out_schema, state.TRAILING_STATE, "append", GroupStateTimeout.NoTimeout)
     nan = F.lit(float("nan"))
     figured = figured.withColumns({
         "window_total_amount": F.when(F.col("_total_is_nan"), nan).otherwise(F.col("window_total_amount")),
@@ -296,21 +296,20 @@ def _arrivals(messages: DataFrame) -> DataFrame:
 
 
 def start_velocity(messages: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
-                   lateness: str = C.ALLOWED_LATENESS, customer_buckets: int = 256) -> StreamingQuery:
+                   customer_buckets: int = 256) -> StreamingQuery:
     """Per-customer 60-second and 24-hour earlier-arrival counts from checkpointed state.
 
     Customers are spread over ``customer_buckets`` hash buckets of keyed
     state; size it so one bucket's last day of arrivals stays small.
     """
     ship_package(messages.sparkSession)
-    rows = _arrivals(messages).withColumn("transaction_time", event_time(F.col("timestamp"))).withWatermark(
-        "transaction_time", lateness)
+    rows = _arrivals(messages)
     keyed = rows.filter(F.col("customer_id").isNotNull() & F.col("timestamp").isNotNull()).select(
-        "message_ms", "partition", "offset", "transaction_id", "customer_id", "timestamp", "transaction_time")
+        "message_ms", "partition", "offset", "transaction_id", "customer_id", "timestamp")
     counted = keyed.withColumn("_bucket", F.pmod(F.xxhash64("customer_id"), F.lit(customer_buckets))).groupBy(
         "_bucket").applyInPandasWithState(
         state.customer_history(), state.VELOCITY_OUTPUT, state.VELOCITY_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
+        GroupStateTimeout.NoTimeout)
     unkeyed = rows.filter(F.col("customer_id").isNull() | F.col("timestamp").isNull()).select(
         "partition", "offset", "transaction_id", "customer_id", F.lit(None).cast("int").alias("recent_60s"),
         F.lit(None).cast("int").alias("count_24h"), F.lit(None).cast("boolean").alias("velocity_flag"))
@@ -329,12 +328,11 @@ def start_replay_dedup(messages: DataFrame, path: str, checkpoint: str, trigger:
     """
     ship_package(messages.sparkSession)
     rows = _arrivals(messages).select("message_time", "message_ms", "partition", "offset", "transaction_id")
-    rows = rows.withWatermark("message_time", "0 seconds")
     named = rows.filter(F.col("transaction_id").isNotNull()).withColumn(
         "_bucket", F.pmod(F.xxhash64("transaction_id"), F.lit(id_buckets)))
     kept = named.groupBy("_bucket").applyInPandasWithState(
         state.replay_memory(memory_ms), state.REPLAY_OUTPUT, state.REPLAY_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
+        GroupStateTimeout.NoTimeout)
     passed = kept.unionByName(rows.filter(F.col("transaction_id").isNull()).select(
         "partition", "offset", "transaction_id"))
     writer = passed.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)

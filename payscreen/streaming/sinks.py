@@ -67,16 +67,25 @@ def start_alert_topic(scored: DataFrame, path: str, checkpoint: str, interval: s
     return _trigger(writer.format(fmt), interval).start(path)
 
 
+def print_rows(frame: DataFrame) -> None:
+    """Print every row, tab-separated; one partition at a time is held on the driver."""
+    print(*frame.columns, sep="\t")
+    for row in frame.toLocalIterator():
+        print(*row, sep="\t")
+
+
 def start_debug_view(scored: DataFrame, checkpoint: str, interval: str | None = C.ALERT_TRIGGER,
-                     path: str | None = None, num_rows: int = 1_000) -> StreamingQuery:
+                     path: str | None = None) -> StreamingQuery:
     """Print id, customer, amount, verdict and reason of every row, untruncated.
 
-    With ``path`` the rows also land in a Parquet folder, so the printed
-    view can be checked afterwards.
+    With ``path`` the rows also land in a Parquet folder per micro-batch, so the
+    printed view can be checked afterwards; a repeated micro-batch replaces its own.
     """
-    view = alerts.debug_view(scored)
-    writer = view.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    if path is None:
-        writer = writer.format("console").option("truncate", "false").option("numRows", str(num_rows))
-        return _trigger(writer, interval).start()
-    return _trigger(writer.format("parquet"), interval).start(path)
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        if path is not None:
+            batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        print_rows(batch)
+
+    writer = alerts.debug_view(scored).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    return _trigger(writer.foreachBatch(show), interval).start()

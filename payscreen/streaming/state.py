@@ -36,12 +36,22 @@ VELOCITY_STATE = T.StructType(
         T.StructField("customers", T.ArrayType(T.StringType())),
         T.StructField("times", T.ArrayType(T.LongType())),
         T.StructField("ids", T.ArrayType(T.StringType())),
+        T.StructField("clock_ms", T.LongType()),
     ]
 )
 # Arrival order: message time (epoch ms), then partition, then offset.
 ARRIVAL = ["message_ms", "partition", "offset"]
 
 
+def _clock(rows: pd.DataFrame, before: int) -> int:
+    """The latest event time seen so far, where no event is later than its message.
+
+    State expires by this clock and not by a watermark, because Spark withholds
+    rows behind a watermark from the state function, and each row must come out.
+    """
+    return max(before, int(rows[["timestamp", "message_ms"]].min(axis=1).max()))
+
+
 def _distinct_in_window(times: np.ndarray, ids: np.ndarray, t: int, own: object, width: int) -> int:
     mask = (times > t - width) & (times <= t)
     if own is not None:
@@ -57,15 +67,12 @@ def customer_history(recent_ms: int = C.VELOCITY_WINDOW_MS, day_ms: int = C.DAY_
     other than its own, of the customer's messages that arrived before it
     with event time in ``(t - W, t]``.  The state key is a hash bucket of the
     customer; the bucket's state holds (customer, event time, id) of recent
-    arrivals as parallel arrays.  Entries older than the watermark less
-    24 hours and the allowed lateness are evicted; an idle bucket is dropped.
+    arrivals as parallel arrays.  Entries older than the latest event time
+    less 24 hours and the allowed lateness are evicted.
     """
     retention = day_ms + lateness_ms
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
         rows = pd.concat(list(batches), ignore_index=True).sort_values(ARRIVAL, kind="stable")
         if state.exists:
             saved = state.get
@@ -105,15 +112,9 @@ def customer_history(recent_ms: int = C.VELOCITY_WINDOW_MS, day_ms: int = C.DAY_
         customers = np.concatenate([customers, np.asarray(added_c, dtype=object)])
         times = np.concatenate([times, np.asarray(added_t, dtype=np.int64)])
         ids = np.concatenate([ids, np.asarray(added_i, dtype=object)])
-        watermark = state.getCurrentWatermarkMs()
-        if watermark > 0:
-            keep = times > watermark - retention
-            customers, times, ids = customers[keep], times[keep], ids[keep]
-        if times.size:
-            state.update((customers.tolist(), times.tolist(), ids.tolist()))
-            state.setTimeoutTimestamp(max(int(times.max()) + retention, watermark + 1))
-        else:
-            state.remove()
+        clock = _clock(rows, state.get[3] if state.exists else 0)
+        keep = times > clock - retention
+        state.update((customers[keep].tolist(), times[keep].tolist(), ids[keep].tolist(), clock))
         yield pd.concat(results, ignore_index=True)
 
     return update
@@ -142,29 +143,20 @@ def replay_memory(memory_ms: int = C.REPLAY_MEMORY_MS):
     last arrival time of every id it has seen within the memory window, so a
     micro-batch costs one call per touched bucket rather than one per id.
     Every arrival, kept or dropped, refreshes its id's memory; entries older
-    than the watermark less ``memory_ms`` can no longer drop anything and are
-    evicted.
+    than the latest arrival less ``memory_ms`` are evicted.
     """
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
         rows = pd.concat(list(batches), ignore_index=True).sort_values(ARRIVAL, kind="stable")
         memory = dict(zip(state.get[0], state.get[1])) if state.exists else {}
         keep = []
         for tid, ms in zip(rows["transaction_id"].tolist(), rows["message_ms"].tolist()):
             last = memory.get(tid)
             keep.append(last is None or ms - last > memory_ms)
-            memory[tid] = ms
-        watermark = state.getCurrentWatermarkMs()
-        if watermark > 0:
-            memory = {k: v for k, v in memory.items() if v >= watermark - memory_ms}
-        if memory:
-            state.update((list(memory), list(memory.values())))
-            state.setTimeoutTimestamp(max(max(memory.values()) + memory_ms, watermark + 1))
-        else:
-            state.remove()
+            memory[tid] = ms if last is None else max(ms, last)
+        latest = max(memory.values())
+        memory = {k: v for k, v in memory.items() if v >= latest - memory_ms}
+        state.update((list(memory), list(memory.values())))
         kept = rows[np.asarray(keep, dtype=bool)]
         yield pd.DataFrame(
             {"partition": kept["partition"].to_numpy(), "offset": kept["offset"].to_numpy(),
@@ -179,6 +171,7 @@ TRAILING_STATE = T.StructType(
         T.StructField("cards", T.ArrayType(T.StringType())),
         T.StructField("times", T.ArrayType(T.LongType())),
         T.StructField("amounts", T.ArrayType(T.DoubleType())),
+        T.StructField("clock_ms", T.LongType()),
     ]
 )
 
@@ -194,16 +187,13 @@ def card_trailing(output_schema: T.StructType, window_ms: int = C.CARD_WINDOW_MS
     ``window_avg_amount`` to the input columns, and ``_total_is_nan``.  The
     input carries ``_amount_null``, because NULL and NaN amounts look alike
     in pandas; for the same reason a NaN total travels as the flag.
-    Entries older than the watermark less the window and the allowed
-    lateness are evicted.
+    Entries older than the latest event time less the window and the
+    allowed lateness are evicted.
     """
     retention = window_ms + lateness_ms
     columns = output_schema.fieldNames()
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
         rows = pd.concat(list(batches), ignore_index=True).sort_values(ARRIVAL, kind="stable")
         if state.exists:
             saved = state.get
@@ -238,7 +228,8 @@ def card_trailing(output_schema: T.StructType, window_ms: int = C.CARD_WINDOW_MS
                     totals.append(float("nan"))
                     means.append(float("nan"))
                 else:
-                    total = math.fsum(values.tolist())
+                    # fsum refuses infinities of both signs; their plain sum is NaN, as it should be.
+                    total = float(values.sum()) if np.isinf(values).any() else math.fsum(values.tolist())
                     totals.append(total)
                     means.append(total / values.size)
                 added["cards"].append(card)
@@ -257,16 +248,10 @@ def card_trailing(output_schema: T.StructType, window_ms: int = C.CARD_WINDOW_MS
         times = np.concatenate([times, np.asarray(added["times"], dtype=np.int64)])
         amounts = np.concatenate([amounts, np.asarray(added["amounts"], dtype=float)])
         nulls = np.concatenate([nulls, np.asarray(added["nulls"], dtype=bool)])
-        watermark = state.getCurrentWatermarkMs()
-        if watermark > 0:
-            keep = times > watermark - retention
-            cards, times, amounts, nulls = cards[keep], times[keep], amounts[keep], nulls[keep]
-        if times.size:
-            stored = [None if n else float(a) for a, n in zip(amounts.tolist(), nulls.tolist())]
-            state.update((cards.tolist(), times.tolist(), stored))
-            state.setTimeoutTimestamp(max(int(times.max()) + retention, watermark + 1))
-        else:
-            state.remove()
+        clock = _clock(rows, state.get[3] if state.exists else 0)
+        keep = times > clock - retention
+        stored = [None if n else float(a) for a, n in zip(amounts[keep].tolist(), nulls[keep].tolist())]
+        state.update((cards[keep].tolist(), times[keep].tolist(), stored, clock))
         yield pd.concat(parts, ignore_index=True)
 
     return update

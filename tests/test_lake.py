@@ -56,7 +56,7 @@ def test_compaction_laws(spark, sf001):
 def test_screening_batch_job_outputs(spark, sf001):
     work = new_work_dir(spark, "test-screening")
     rows = screening_batch_job(spark, f"{sf001}/txn_messages.parquet", f"{work}/lake", f"{work}/store",
-                               f"{work}/topic", debug_rows=1)
+                               f"{work}/topic")
     total = rows.count()
     assert total == spark.read.parquet(f"{sf001}/txn_messages.parquet").count()
     frauds = rows.filter("is_fraud_detected").count()

@@ -280,3 +280,33 @@ def test_alert_topic_keyed_by_transaction(spark, small, landed):
     assert out.columns == ["key", "value"]
     assert out.filter(F.col("key") != F.get_json_object("value", "$.transaction_id")).count() == 0
     assert out.count() == alerts.score(decode.decode_messages(small, keep=())).filter("is_fraud_detected").count()
+
+
+def test_late_messages_come_out_of_every_stateful_stream(spark):
+    # Five micro-batches an hour apart; in the last three, one message each is two hours behind.
+    rows = [(3600 * b + i, "C", f"{b}-{i}", 3600 * b + i) for b in range(5) for i in range(3)]
+    rows += [(3600 * b - 7000, "C", f"late-{b}", 3600 * b - 7200) for b in (2, 3, 4)]
+    work = new_work_dir(spark, "test-late-state")
+    everything = _messages(spark, rows).withColumn("value", F.expr(
+        "encode(replace(decode(value, 'UTF-8'), '\"amount\": 1.0', '\"amount\": 9000.0, \"card_last_4\": \"1234\"'), 'UTF-8')"))
+    for b in range(5):
+        part = everything.where((F.col("offset") >= 3 * b) & (F.col("offset") < 3 * b + 3) | (F.col("offset") == 13 + b) & (b >= 2))
+        part.coalesce(1).write.mode("append").parquet(f"{work}/landing")
+    source = lambda: read_landed_topic_stream(spark, f"{work}/landing", max_files_per_trigger=1)
+    _run(jobs.start_velocity(source(), f"{work}/velocity", f"{work}/c1"))
+    _run(jobs.start_replay_dedup(source(), f"{work}/replays", f"{work}/c2"))
+    jobs.start_windowed_screening(source(), f"{work}/lake", f"{work}/store", f"{work}/c3", trigger=None).await_all()
+    for name in ("velocity", "replays", "lake", "store"):
+        found = [r["offset"] for r in spark.read.parquet(f"{work}/{name}").select("offset").collect()]
+        assert sorted(found) == list(range(len(rows))), name
+
+
+def test_debug_view_prints_every_row(spark, capsys):
+    work = new_work_dir(spark, "test-debug")
+    _messages(spark, [(i, "C", f"id-{i}", i) for i in range(1500)]).coalesce(1).write.parquet(f"{work}/landing")
+    scored = jobs.scored_stream(read_landed_topic_stream(spark, f"{work}/landing"))
+    from payscreen.streaming import sinks
+
+    _run(sinks.start_debug_view(scored, f"{work}/chk", None))
+    printed = capsys.readouterr().out
+    assert all(f"id-{i}\t" in printed for i in range(1500))
