@@ -150,7 +150,8 @@ def coder_functions(spark: SparkSession, path: str | None = None):
         own = _coder(lines.value)
         return ids.map(lambda packed: own.decode(packed or b""))
 
-    return encode, decode
+    # Marked so that Spark does not repeat the work for each column that uses the ids.
+    return encode.asNondeterministic(), decode
 
 
 def token_count(ids: Column) -> Column:

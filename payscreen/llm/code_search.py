@@ -17,7 +17,8 @@ from payscreen.llm.tables import column, written
 
 def sign_code(vector: str) -> Column:
     """64-bit code of a vector of up to 64 numbers: bit i is set if number i is positive; NULL for other vectors."""
-    bits = F.transform(vector, lambda x, i: F.when(x > 0, F.expr("shiftleft(1L, i)")).otherwise(F.lit(0).cast("long")))
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    bits = F.transform(vector, lambda x, i: F.when(x > 0, F.call_function("shiftleft", one, i)).otherwise(none))
     code = F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
     return F.when(F.size(vector) <= 64, code)
 

@@ -178,3 +178,8 @@ def test_nearest_codes_equal_a_full_scan(spark):
     assert got == expected
     few = table.where("vec_id < 3")
     assert code_search.nearest(spark, few, few, "vec_id", 5).count() == 9
+
+
+def test_sign_codes(spark):
+    table = spark.createDataFrame([([1.0, -1.0, 0.0, 2.0],), ([-1.0] * 63 + [1.0],), ([1.0] * 65,), (None,)], "v array<float>")
+    assert [r[0] for r in table.select(code_search.sign_code("v")).collect()] == [9, -(2**63), None, None]
