@@ -180,6 +180,26 @@ def test_nearest_codes_equal_a_full_scan(spark):
     assert code_search.nearest(spark, few, few, "vec_id", 5).count() == 9
 
 
+def test_nearest_codes_with_null_ids_repeated_rows_and_empty_tables(spark):
+    rows = [(None, 1), (7, 1), (7, 1), (3, 2), (4, 0)]
+    table = spark.createDataFrame(rows, "`a.id` long, code long")
+    found = code_search.nearest(spark, table.where("code = 1").distinct(), table, "a.id", 4).collect()
+    expected = [(1, None, 0), (2, 7, 0), (3, 7, 0), (4, 4, 1)]
+    assert sorted((r["query_id"] or 0, *r[1:]) for r in found) == [(q, *best) for q in (0, 7) for best in expected]
+    assert code_search.nearest(spark, table, table.limit(0), "a.id", 4).count() == 0
+    assert code_search.nearest(spark, table.limit(0), table, "a.id", 4).count() == 0
+
+
+def test_nearest_in_slice_with_clustered_codes():
+    draw = np.random.default_rng(5)
+    centres = draw.integers(0, 2**64, 5, dtype=np.uint64)
+    flips = np.uint64(1) << draw.integers(0, 64, (3000, 3), dtype=np.uint64)
+    codes = np.r_[draw.choice(centres, 3000) ^ np.bitwise_xor.reduce(flips, axis=1), draw.integers(0, 2**64, 50, dtype=np.uint64)]
+    distance, at = code_search.nearest_in_slice(codes[::10], codes, 10)
+    every = np.bitwise_count(codes[::10, None] ^ codes).astype(np.int64) * len(codes) + np.arange(len(codes))
+    assert (distance * len(codes) + at == np.sort(every, axis=1)[:, :10]).all()
+
+
 def test_sign_codes(spark):
     table = spark.createDataFrame([([1.0, -1.0, 0.0, 2.0],), ([-1.0] * 63 + [1.0],), ([1.0] * 65,), (None,)], "v array<float>")
     assert [r[0] for r in table.select(code_search.sign_code("v")).collect()] == [9, -(2**63), None, None]
