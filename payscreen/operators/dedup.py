@@ -29,11 +29,16 @@ def first_arrival(df: DataFrame, id_col: str = "transaction_id",
     return first.unionByName(df.filter(F.col(id_col).isNull()))
 
 
-def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The row with the largest ``order`` tuple per key (NULL key as one group)."""
+def latest_per_key(df: DataFrame, key: str, order: Sequence[str], without_key: Sequence[str] = ()) -> DataFrame:
+    """The row with the largest ``order`` tuple per key.
+
+    Rows with a NULL key are told apart by the ``without_key`` columns; with
+    none given they form one group.
+    """
     order = list(order)
     rest = [c for c in df.columns if c not in order]
-    return df.groupBy(F.col(key).alias("_key")).agg(F.max(F.struct(*order, *rest)).alias("_row")).select(
+    apart = [F.when(F.col(key).isNull(), F.col(c)).alias(f"_key_{c}") for c in without_key]
+    return df.groupBy(F.col(key).alias("_key"), *apart).agg(F.max(F.struct(*order, *rest)).alias("_row")).select(
         *[F.col(f"_row.{c}").alias(c) for c in df.columns]
     )
 

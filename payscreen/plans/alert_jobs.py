@@ -16,7 +16,7 @@ from payscreen.functions.encoding import alert_json
 from payscreen.operators import alerts, dedup
 from payscreen.schema import ALERT_DOCUMENT_COLUMNS
 
-STORE_COLUMNS = ALERT_DOCUMENT_COLUMNS + ["window_total_amount", "window_transaction_count"]
+STORE_COLUMNS = ["_id"] + ALERT_DOCUMENT_COLUMNS + ["window_total_amount", "window_transaction_count"]
 
 
 def missing_alerts_from_lake(lake_rows: DataFrame, store: DataFrame) -> DataFrame:
@@ -44,20 +44,22 @@ def missing_feed_messages(store: DataFrame, feed_ids: DataFrame) -> DataFrame:
 
 
 def upsert_alerts(store: DataFrame, new_alerts: DataFrame) -> DataFrame:
-    """Merge new alert documents into the store, one row per transaction id.
+    """Merge new alert documents into the store, one row per non-NULL transaction id.
 
     ``new_alerts`` carries ``message_time``, ``partition`` and ``offset``:
     among new alerts of one id the latest-arriving wins.  A new alert
     replaces the stored document (its window columns are NULL); otherwise
     the stored document with the latest processed_at (then largest _id) is
-    kept with its window columns.  Merging the same alerts again changes
-    nothing.  One grouped reduction, combined map-side.
+    kept with its window columns.  Alerts without a transaction id are all
+    kept; their ``_id`` is the place of the message in the topic.  Merging the
+    same alerts again changes nothing.  One grouped reduction, combined map-side.
     """
     rank = F.struct(
         F.lit(1).alias("src"), F.col("message_time").alias("t"), F.col("partition").cast("int").alias("p"),
         F.col("offset").cast("bigint").alias("o"), F.lit(None).cast("string").alias("d"))
     fresh = new_alerts.select(
         rank.alias("_rank"),
+        F.coalesce("transaction_id", F.concat_ws("-", "partition", "offset")).alias("_id"),
         *[F.col(c) for c in ALERT_DOCUMENT_COLUMNS],
         F.lit(None).cast("double").alias("window_total_amount"),
         F.lit(None).cast("int").alias("window_transaction_count"),
@@ -66,7 +68,5 @@ def upsert_alerts(store: DataFrame, new_alerts: DataFrame) -> DataFrame:
         F.lit(0).alias("src"), F.col("processed_at").alias("t"), F.lit(None).cast("int").alias("p"),
         F.lit(None).cast("bigint").alias("o"), F.col("_id").alias("d"))
     existing = store.select(old_rank.alias("_rank"), *[F.col(c) for c in STORE_COLUMNS])
-    both = fresh.unionByName(existing)
-    return both.groupBy(F.col("transaction_id").alias("_key")).agg(
-        F.max(F.struct("_rank", *STORE_COLUMNS)).alias("_row")
-    ).select(*[F.col(f"_row.{c}").alias(c) for c in STORE_COLUMNS])
+    return dedup.latest_per_key(
+        fresh.unionByName(existing), "transaction_id", ["_rank"], without_key=["_id"]).select(*STORE_COLUMNS)

@@ -28,13 +28,16 @@ def run_stamp(spark: SparkSession):
 
 
 def screening_batch_job(spark: SparkSession, topic_path: str, lake_root: str, alert_store_path: str,
-                        alert_topic_path: str, threshold: float = C.AMOUNT_THRESHOLD) -> DataFrame:
+                        alert_topic_path: str, threshold: float = C.AMOUNT_THRESHOLD,
+                        store_format: str = "parquet", store_options: dict[str, str] | None = None,
+                        topic_format: str = "text", topic_options: dict[str, str] | None = None) -> DataFrame:
     """The live screening job run once over a landed topic.
 
     Decodes every message (bad payloads kept as all-NULL rows), stamps time
     columns, scores with the live verdict, appends every row to the lake,
     writes alert documents and alert messages, and prints the debug view.
-    Returns this run's lake rows.
+    The formats and options of the alert store and the alert topic name their
+    connectors.  Returns this run's lake rows.
     """
     stamp_value = run_stamp(spark)
     scored = alerts.score(decode.decode_messages(read_landed_topic(spark, topic_path), keep=()),
@@ -42,8 +45,9 @@ def screening_batch_job(spark: SparkSession, topic_path: str, lake_root: str, al
     lake.write_lake(scored, lake_root)
     this_run = lake.read_lake(spark, lake_root).filter(F.col("processed_at") == F.lit(stamp_value))
     documents = alerts.alert_documents(this_run)
-    alert_store.append_documents(documents, alert_store_path)
-    alert_store.publish_messages(alerts.alert_messages(documents), alert_topic_path)
+    alert_store.append_documents(documents, alert_store_path, fmt=store_format, options=store_options)
+    alert_store.publish_messages(
+        alerts.alert_messages(documents), alert_topic_path, fmt=topic_format, options=topic_options)
     print_rows(alerts.debug_view(this_run))
     return this_run
 

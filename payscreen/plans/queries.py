@@ -110,8 +110,10 @@ def alert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert documents encoded as JSON alert-topic messages."""
-    return alerts.alert_messages(alert_documents(spark, data_dir))
+    """Alert documents published as JSON messages to a landed alert topic, and read back."""
+    topic = f"{new_work_dir(spark, 'alert-messages')}/{alert_store.ALERT_TOPIC}"
+    alert_store.publish_messages(alerts.alert_messages(alert_documents(spark, data_dir)), topic)
+    return spark.read.text(topic)
 
 
 def debug_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,7 +287,7 @@ def alert_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     new_alerts = alerts.alert_documents(alerts.score(decoded), keep=("message_time", "partition", "offset"))
     merged = alert_jobs.upsert_alerts(_alert_docs(spark, data_dir), new_alerts)
     merged.write.mode("errorifexists").parquet(store)
-    return spark.read.parquet(store)
+    return spark.read.parquet(store).drop("_id")
 
 
 # --- Producer rules ----------------------------------------------------------------

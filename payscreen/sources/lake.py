@@ -35,10 +35,11 @@ COMPACT_TARGET_BYTES = 128 * 1024 * 1024
 def write_lake(scored: DataFrame, root: str, mode: str = "append") -> None:
     """Append scored rows to the lake, partitioned by event year, month and day.
 
-    No shuffle is added: each task writes the day partitions its rows fall
-    in, after a local sort by the partition columns.
+    Rows are first gathered by day, so a day gets a few files and not one per
+    task.  Adaptive execution splits large days and joins small ones.
     """
-    scored.select(*LAKE_COLUMNS).write.mode(mode).partitionBy(*LAKE_PARTITION_COLUMNS).parquet(root)
+    by_day = scored.select(*LAKE_COLUMNS).hint("rebalance", *LAKE_PARTITION_COLUMNS)
+    by_day.write.mode(mode).partitionBy(*LAKE_PARTITION_COLUMNS).parquet(root)
 
 
 def read_lake(spark: SparkSession, root: str) -> DataFrame:
@@ -78,8 +79,8 @@ def compact_lake(spark: SparkSession, source_root: str, target_root: str,
     modified, so readers of it are never disturbed, and switching readers to
     the new root is a single pointer change.  Each output partition gets
     ``ceil(bytes / target_bytes)`` files (never more than it had): the rows are spread over that many
-    tasks by a hash of partition and slot, so one large day never lands in a
-    single task.  Returns per partition the rows and file counts before and
+    tasks by a hash of each row's place in its file, so one large day never
+    lands in a single task.  Returns per partition the rows and file counts before and
     after.
     """
     before = lake_partitions(spark, source_root)
@@ -88,12 +89,12 @@ def compact_lake(spark: SparkSession, source_root: str, target_root: str,
         F.least(F.col("n_files"), F.greatest(F.lit(1), F.ceil(F.col("n_bytes") / F.lit(target_bytes))))
         .cast("int").alias("_slots"),
     )
-    lake = read_lake(spark, source_root)
-    # One row per partition directory: bounded by the number of event days.
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    lake = spark.read.schema(LAKE_SCHEMA).parquet(source_root).select(*LAKE_COLUMNS, *place)
     same_day = (F.col("year").eqNullSafe(F.col("_y")) & F.col("month").eqNullSafe(F.col("_m"))
                 & F.col("day").eqNullSafe(F.col("_d")))
-    keyed = lake.join(F.broadcast(slots), on=same_day, how="inner").withColumn(
-        "_slot", F.pmod(F.xxhash64("transaction_id", "timestamp", "processed_at"), F.col("_slots")))
+    keyed = lake.join(slots, on=same_day, how="inner").withColumn(
+        "_slot", F.pmod(F.xxhash64("_file", "_row"), F.col("_slots")))
     keyed.repartition("year", "month", "day", "_slot").select(*LAKE_COLUMNS).write.mode(
         "errorifexists").partitionBy(*LAKE_PARTITION_COLUMNS).parquet(target_root)
     after = lake_partitions(spark, target_root)

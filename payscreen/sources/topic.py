@@ -14,24 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from payscreen.schema import TOPIC_MESSAGE
 
 
-def read_landed_topic(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+def read_landed_topic(spark: SparkSession, path: str) -> DataFrame:
     """A landed topic table (Parquet) with the Kafka record columns.
 
-    Decoding payloads is CPU-bound, so when the files give fewer input
-    splits than the cluster has cores (a few large, unsplittable files) the
-    rows are spread round-robin first; large inputs already have enough
-    splits and are left as they are.
+    ``spark.sql.files.maxPartitionBytes`` sets how many messages a task decodes.
     """
-    messages = spark.read.parquet(path)
-    try:
-        wanted = min_partitions or spark.sparkContext.defaultParallelism
-        splits = messages.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) leave the split to the server.
-        return messages
-    if splits < wanted:
-        messages = messages.repartition(wanted)
-    return messages
+    return spark.read.parquet(path)
 
 
 def read_landed_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -74,7 +74,9 @@ class ScreeningQueries:
 def start_screening_job(spark: SparkSession, messages: DataFrame, lake_root: str, alert_store_path: str,
                         alert_topic_path: str, checkpoint_root: str, debug_path: str | None = None,
                         threshold: float = C.AMOUNT_THRESHOLD, lake_trigger: str | None = C.LAKE_TRIGGER,
-                        alert_trigger: str | None = C.ALERT_TRIGGER, fan_out: str = "source") -> ScreeningQueries:
+                        alert_trigger: str | None = C.ALERT_TRIGGER, fan_out: str = "source",
+                        store_format: str = "parquet", store_options: dict[str, str] | None = None,
+                        topic_format: str = "text", topic_options: dict[str, str] | None = None) -> ScreeningQueries:
     """Start the four outputs of the live job, each with its own checkpoint.
 
     ``fan_out="source"``: every output reads and scores the topic itself
@@ -82,6 +84,9 @@ def start_screening_job(spark: SparkSession, messages: DataFrame, lake_root: str
     scored once into the lake, and the alert and debug outputs stream the
     lake's committed files; each output still resumes on its own.  With
     stopping triggers the lake is finished before the others start.
+
+    The formats and options of the alert store and the alert topic name their
+    connectors, such as ``topic_format="kafka"`` with the broker in its options.
     """
     jobs = ScreeningQueries()
     scored = scored_stream(messages, threshold)
@@ -95,9 +100,11 @@ def start_screening_job(spark: SparkSession, messages: DataFrame, lake_root: str
     else:
         downstream = scored
     jobs.queries["alert_documents"] = sinks.start_alert_store(
-        downstream, alert_store_path, f"{checkpoint_root}/alert_documents", alert_trigger)
+        downstream, alert_store_path, f"{checkpoint_root}/alert_documents", alert_trigger,
+        fmt=store_format, options=store_options)
     jobs.queries["alert_messages"] = sinks.start_alert_topic(
-        downstream, alert_topic_path, f"{checkpoint_root}/alert_messages", alert_trigger)
+        downstream, alert_topic_path, f"{checkpoint_root}/alert_messages", alert_trigger,
+        fmt=topic_format, options=topic_options)
     jobs.queries["console"] = sinks.start_debug_view(
         downstream, f"{checkpoint_root}/console", alert_trigger, path=debug_path)
     return jobs
@@ -445,13 +452,14 @@ def start_alert_upsert(messages: DataFrame, path: str, checkpoint: str, trigger:
 
 
 def read_upserted(spark: SparkSession, path: str) -> DataFrame:
-    """One document per transaction id: the latest-arriving one."""
+    """One document per transaction id, the latest-arriving one, and every alert without an id."""
     from payscreen.operators.dedup import latest_per_key
     from payscreen.schema import ALERT_DOCUMENT_COLUMNS
 
     log = spark.read.parquet(path)
-    return latest_per_key(log, "transaction_id", ["message_ms", "partition", "offset"]).select(
-        *ALERT_DOCUMENT_COLUMNS)
+    latest = latest_per_key(
+        log, "transaction_id", ["message_ms", "partition", "offset"], without_key=["partition", "offset"])
+    return latest.select(*ALERT_DOCUMENT_COLUMNS)
 
 
 __all__ = [

@@ -54,13 +54,24 @@ def test_upsert_is_idempotent(spark, sf001):
     once = alert_jobs.upsert_alerts(docs, new_alerts).cache()
     ids = docs.select("transaction_id").union(new_alerts.select("transaction_id")).distinct().count()
     assert once.count() == ids
-    as_store = once.withColumn("_id", F.col("transaction_id"))
-    twice = alert_jobs.upsert_alerts(as_store, new_alerts)
+    twice = alert_jobs.upsert_alerts(once, new_alerts)
     cols = [c for c in once.columns if c != "processed_at"]
     assert twice.select(*cols).exceptAll(once.select(*cols)).count() == 0
     once.unpersist()
 
 
+def test_upsert_keeps_every_alert_without_an_id(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/alert_docs.parquet")
+    alert = docs.limit(1).withColumns({
+        "transaction_id": F.lit(None).cast("string"), "message_time": F.col("processed_at"), "partition": F.lit(0)})
+    new_alerts = alert.withColumn("offset", F.explode(F.array(F.lit(1), F.lit(2), F.lit(3))))
+    once = alert_jobs.upsert_alerts(docs, new_alerts)
+    twice = alert_jobs.upsert_alerts(once, new_alerts)
+    for store in (once, twice):
+        assert store.filter("transaction_id IS NULL").count() == 3
+        assert store.filter("transaction_id IS NOT NULL").count() == docs.select("transaction_id").distinct().count()
+
+
 def test_backfills_are_anti_joins(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/alert_docs.parquet")
     feed_ids = alert_store.decode_alert_feed(spark.read.parquet(f"{sf001}/alert_feed.parquet")).select("transaction_id")

@@ -38,6 +38,12 @@ def test_round_trip_and_partitions(spark, sf001):
     assert day.filter("year != 2026 OR month != 3 OR day != 5").count() == 0
 
 
+def test_many_tasks_write_few_files_per_day(spark, sf001):
+    root = f"{new_work_dir(spark, 'test-lake')}/lake"
+    lake.write_lake(_scored(spark, sf001, run_stamp(spark)).repartition(40), root)
+    assert lake.lake_partitions(spark, root).agg(F.max("n_files")).first()[0] <= 2
+
+
 def test_compaction_laws(spark, sf001):
     root = f"{new_work_dir(spark, 'test-compact')}/lake"
     stamp = run_stamp(spark)
