@@ -96,9 +96,11 @@ class Search:
         """Start of each segment of a document, hashes of the windows that begin there, and their anchors."""
         for start in range(0, len(numbers) - self.window + 1, SEGMENT):
             part = numbers[start : start + SEGMENT + self.window - 1]
-            # The factor spreads the hashes, so that the smallest one is a random choice.
-            grams = rolled(part, self.anchor) * _FACTOR
-            yield start, rolled(part, self.window), sliding_least(grams, self.window - self.anchor + 1)
+            yield start, rolled(part, self.window), sliding_least(self.grams(part), self.window - self.anchor + 1)
+
+    def grams(self, numbers: np.ndarray) -> np.ndarray:
+        """Hashes of the sequences that may be anchors, spread so that the smallest one is a random choice."""
+        return rolled(numbers, self.anchor) * _FACTOR
 
 
 def slots(anchors: np.ndarray) -> np.ndarray:

@@ -1,22 +1,29 @@
 """Repeated byte strings by the Burrows-Wheeler transform of a collection.
 
-The transform is built column by column: every round puts one more byte of each
-string, from its end to its start, in front of the suffix sorted last time.  Where
-the new suffix goes follows from the transform so far, and the length of the prefix
-it shares with its neighbour from a minimum over the old ones.  Both sequences are
-then rewritten in one pass from front to back.  At the end, neighbours that share
-50 bytes or more are the repeats.
-
-One transform of a whole corpus would take as many rounds as its longest text has
-bytes.  So texts are cut where their anchors change (see ``passages``): all places
-where a 50-byte string occurs have the same anchor, and their surroundings meet in
-the same collection of short strings.
+Texts are cut where their anchors change (see ``passages``).  All places where a
+50-byte string occurs have the same anchor at the same distance, so the pieces around
+equal anchors meet in one collection of short strings, laid out with their anchors
+below each other.
+
+The transform of the collection is built column by column, from the last to the
+first.  Every round puts one more byte in front of each string's suffix.  Its bytes,
+in the order of the suffixes so far, are the round's column of the transform: sorted
+by byte alone, they give the order of the longer suffixes.  The prefix that two new
+neighbours share is one byte longer than the least one between their old places.
+Suffixes that share 50 bytes or more are the repeats.
+
+Only suffixes that begin in the same column are compared (a positional transform).
+Equal windows always do, and a round costs one pass over the strings, however many
+columns came before.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,8 +32,8 @@ from payscreen.llm.passages import (
     blocks_of,
     byte_numbers,
     byte_units,
-    candidates,
     common_anchors,
+    is_common,
     remove_repeats,
     rolled,
 )
@@ -34,53 +41,33 @@ from payscreen.llm.tables import written
 from payscreen.session import ship_package
 
 #: Strings in one collection, on average.
-COLLECTION = 30_000
+COLLECTION = 100_000
 
 
-def collection_transform(text: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Burrows-Wheeler transform and common prefix lengths of many strings.
+def sorted_columns(
+    text: np.ndarray, ends: np.ndarray, sizes: np.ndarray, fronts: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each column, from the last to the first, with the order of the suffixes that begin there.
 
-    String i is ``text[ends[i] - sizes[i] : ends[i]]``; no byte is 255 and no
-    string longer than 254.  Each string ends in a sign of its own that sorts
-    before all bytes, in the order of the strings.  In the transform bytes are
-    one higher, and 0 stands where a string begins.
+    String i is ``text[ends[i] - sizes[i] : ends[i]]``, its byte ``fronts[i]`` is in
+    column 0, and no string is longer than 254.  With each column come the strings in
+    the order of their suffixes and the length of the prefix each suffix shares with
+    the one before.  Strings that have no byte in the column come first and share nothing.
     """
-    count = len(ends)
-
-    def before(strings: np.ndarray, done: int) -> np.ndarray:
-        """The byte in front of the last ``done`` bytes of each string."""
-        inside = sizes[strings] > done
-        return np.where(inside, text[np.maximum(ends[strings] - done - 1, 0)] + np.uint8(1), 0).astype(np.uint8)
-
-    last = np.arange(count)  # strings whose newest suffix was put in last, in the order of these suffixes
-    rows = last.copy()  # and where they are
-    transform, shared = before(last, 0), np.zeros(count, np.uint8)
-    for done in range(1, int(sizes.max(initial=0)) + 1):
-        order = np.argsort(transform, kind="stable")
-        order = order[np.count_nonzero(transform == 0) :]
-        string_at = np.full(len(transform), -1, np.int32)
-        string_at[rows] = last
-        arriving = string_at[order]
-        new = np.flatnonzero(arriving >= 0)
-        last, rows = arriving[new], new + count
-
-        fresh = np.zeros(count + len(order), bool)
-        fresh[rows] = True
-        longer = np.empty(len(fresh), np.uint8)
-        longer[~fresh], longer[fresh] = transform, before(last, done)
-
-        # Only new suffixes and those right behind them have a new neighbour.
-        changed = np.unique(np.r_[new, new + 1])
-        changed = changed[changed < len(order)]
-        right, left = order[changed], order[np.maximum(changed - 1, 0)]
-        same = (changed > 0) & (transform[left] == transform[right])
-        prefix = np.zeros(len(changed), np.uint8)
-        prefix[same] = least_between(shared, left[same] + 1, right[same]) + 1
-        wider = np.empty(len(fresh), np.uint8)
-        wider[~fresh] = shared
-        wider[changed + count] = prefix
-        transform, shared = longer, wider
-    return transform, shared
+    order, shared = np.arange(len(ends)), np.zeros(len(ends), np.uint8)
+    begins = ends - sizes + fronts
+    for at in range(int((sizes - fronts).max(initial=0)) - 1, -int(fronts.max(initial=0)) - 1, -1):
+        inside = (fronts + at >= 0) & (fronts + at < sizes)
+        # Bytes are one higher here, so that 0 stands for no byte.
+        front = np.where(inside, text[np.where(inside, begins + at, 0)].astype(np.uint16) + 1, 0).astype(np.uint16)
+        column = front[order]
+        moved = np.argsort(column, kind="stable")
+        column = column[moved]
+        same = np.flatnonzero((column[1:] == column[:-1]) & (column[1:] > 0)) + 1
+        longer = np.zeros(len(ends), np.uint8)
+        longer[same] = least_between(shared, moved[same - 1] + 1, moved[same]) + 1
+        order, shared = order[moved], longer
+        yield at, order, shared
 
 
 def least_between(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -94,71 +81,85 @@ def least_between(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np
     return out
 
 
-def window_groups(transform: np.ndarray, shared: np.ndarray, sizes: np.ndarray, window: int) -> np.ndarray:
-    """A number for each window of each string, equal for equal windows; strings and windows in order."""
-    count, group = len(sizes), np.cumsum(shared < window)
-    order = np.argsort(transform, kind="stable")[np.count_nonzero(transform == 0) :]
-    extended = np.zeros(len(transform), np.int64)
-    extended[order] = np.arange(len(order)) + count
+def window_groups(text: np.ndarray, ends: np.ndarray, sizes: np.ndarray, fronts: np.ndarray, window: int) -> np.ndarray:
+    """A number for each window of each string, equal for equal windows in one column; strings and windows in order."""
     per = sizes - window + 1
-    offset = np.cumsum(per) - per
-    out, rows, strings = np.zeros(per.sum(), np.int64), np.arange(count), np.arange(count)
-    for size in range(1, int(sizes.max(initial=0)) + 1):
-        going = sizes[strings] >= size
-        strings, rows = strings[going], extended[rows[going]]
-        if size >= window:
-            out[offset[strings] + sizes[strings] - size] = group[rows]
+    first = np.cumsum(per) - per + fronts
+    out, used = np.zeros(per.sum(), np.int64), 0
+    for at, order, shared in sorted_columns(text, ends, sizes, fronts):
+        group = np.cumsum(shared < window) + used
+        begins = fronts[order] + at
+        whole = (begins >= 0) & (begins < per[order])
+        out[first[order[whole]] + at] = group[whole]
+        used = group[-1]
     return out
 
 
+def first_least(values: np.ndarray, length: int) -> np.ndarray:
+    """Where the smallest of each run of ``length`` consecutive values is; the first one of equals."""
+    place, width = np.arange(len(values)), 1
+    while width < length:
+        step = min(width, length - width)
+        place = np.where(values[step:] < values[:-step], place[step:], place[:-step])
+        values = np.minimum(values[step:], values[:-step])
+        width += step
+    return place
+
+
+def pieces(search: Search, bitmap: np.ndarray, numbers: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Anchor, begin, end and bytes in front of the anchor of each piece of a text whose anchor is common."""
+    for start, _, anchors in search.windows(numbers):
+        common = np.flatnonzero(is_common(bitmap, anchors))
+        if not len(common):
+            continue
+        grams = search.grams(numbers[start : start + len(anchors) + search.window - 1])
+        place = first_least(grams, search.window - search.anchor + 1)[common]
+        edges = np.flatnonzero(np.r_[True, place[1:] != place[:-1], True])
+        first, last = common[edges[:-1]], common[edges[1:] - 1]
+        yield anchors[first], first + start, last + start + search.window, place[edges[:-1]] - first
+
+
 def repeated_strings(search: Search, blocks: DataFrame, held: Broadcast, anchors: int) -> DataFrame:
     """For each block the hashes of windows that a smaller id outside the block also has; rows of file, block, hashes."""
-    buckets, most = 1 + anchors // (4 * COLLECTION), search.window - search.anchor + 1
+    buckets = 1 + anchors // (4 * COLLECTION)
 
     def cut(frames):
+        pack = zstandard.ZstdCompressor(level=1).compress
         for frame in frames:
             for (file, block), rows in frame[frame["id"].notna()].groupby(["file", "block"], sort=False):
-                found: dict[int, dict[bytes, int]] = {}
+                found: dict[int, dict[tuple[bytes, int], int]] = {}
                 for doc, text in sorted(zip(rows["id"].astype(int), rows["text"]), reverse=True, key=lambda r: r[0]):
                     units, numbers = search.units(text)
-                    starts, _, own = candidates(search, held.value, numbers)
-                    if not len(starts):
-                        continue
-                    first = np.flatnonzero(np.r_[True, (starts[1:] != starts[:-1] + 1) | (own[1:] != own[:-1])])
-                    # A text that repeats itself can keep its anchor for long.
-                    size = np.diff(np.r_[first, len(starts)])
-                    place = np.arange(len(starts)) - np.repeat(first, size)
-                    first = np.flatnonzero(place % most == 0)
-                    last = np.r_[first[1:], len(starts)] - 1
-                    bucket = (own[first] >> np.uint64(7)) % np.uint64(buckets)
-                    for b, i, j in zip(bucket.tolist(), starts[first].tolist(), (starts[last] + search.window).tolist()):
-                        found.setdefault(b, {})[units[i:j]] = doc  # the smallest id comes last
+                    for own, begins, ends, fronts in pieces(search, held.value, numbers):
+                        bucket = (own >> np.uint64(7)) % np.uint64(buckets)
+                        for b, i, j, front in zip(bucket.tolist(), begins.tolist(), ends.tolist(), fronts.tolist()):
+                            found.setdefault(b, {})[units[i:j], front] = doc  # the smallest id comes last
                 yield pd.DataFrame(
                     {
                         "bucket": list(found),
                         "file": file,
                         "block": block,
-                        "strings": [b"".join(own) for own in found.values()],
-                        "sizes": [bytes(map(len, own)) for own in found.values()],
+                        "strings": [pack(b"".join(string for string, _ in own)) for own in found.values()],
+                        "sizes": [bytes(len(string) for string, _ in own) for own in found.values()],
+                        "fronts": [bytes(front for _, front in own) for own in found.values()],
                         "ids": [np.fromiter(own.values(), np.int64, len(own)).tobytes() for own in found.values()],
                     }
                 )
 
     def join(frame: pd.DataFrame) -> pd.DataFrame:
-        known: dict[bytes, int] = {}
-        which, ids = [], []
-        for packed, sizes, own in zip(frame["strings"], frame["sizes"], frame["ids"]):
-            at, numbers = 0, []
-            for size in sizes:
-                numbers.append(known.setdefault(packed[at : at + size], len(known)))
+        known: dict[tuple[bytes, int], int] = {}
+        which, ids, unpack = [], [], zstandard.ZstdDecompressor().decompress
+        for packed, sizes, fronts, own in zip(frame["strings"], frame["sizes"], frame["fronts"], frame["ids"]):
+            strings, at, numbers = unpack(packed), 0, []
+            for size, front in zip(sizes, fronts):
+                numbers.append(known.setdefault((strings[at : at + size], front), len(known)))
                 at += size
             which.append(np.array(numbers, np.int64))
             ids.append(np.frombuffer(own, np.int64))
-        sizes = np.fromiter(map(len, known), np.int64, len(known))
-        joined = b"".join(known)
+        sizes, fronts = np.array([(len(string), front) for string, front in known], np.int64).T
+        joined = b"".join(string for string, _ in known)
         ends = np.cumsum(sizes)
-        transform, shared = collection_transform(np.frombuffer(joined, np.uint8), ends, sizes)
-        group = window_groups(transform, shared, sizes, search.window)
+        group = window_groups(np.frombuffer(joined, np.uint8), ends, sizes, fronts, search.window)
         per = sizes - search.window + 1
         offset = np.cumsum(per) - per
         own = np.full(len(known), np.iinfo(np.int64).max)
@@ -176,7 +177,7 @@ def repeated_strings(search: Search, blocks: DataFrame, held: Broadcast, anchors
             late.append(np.setdiff1d(hashes[at[later]], hashes[at[~later]]).tobytes())
         return pd.DataFrame({"file": frame["file"], "block": frame["block"], "hashes": late})
 
-    schema = "bucket long, file string, block long, strings binary, sizes binary, ids binary"
+    schema = "bucket long, file string, block long, strings binary, sizes binary, fronts binary, ids binary"
     return blocks.mapInPandas(cut, schema).groupBy("bucket").applyInPandas(join, "file string, block long, hashes binary")
 
 

@@ -138,24 +138,31 @@ def test_repeated_word_passages(spark, make_docs, odd_rows, monkeypatch):
     assert sum(r["n_removed"] for r in found) > 500
 
 
-def test_collection_transform_equals_sorting_all_suffixes():
+def test_columns_equal_sorting_all_suffixes():
     draw = np.random.default_rng(1)
-    strings = [bytes(draw.integers(97, 100, draw.integers(6, 30)).tolist()) for _ in range(80)] + [b"ababababab"] * 3
-    sizes = np.array([len(s) for s in strings])
+    strings = [bytes(draw.integers(97, 100, draw.integers(6, 30)).tolist()) for _ in range(300)] + [b"ababababab", b"\xff" * 9] * 3
+    sizes, fronts = np.array([len(s) for s in strings]), draw.integers(0, 6, len(strings))
     text, ends = np.frombuffer(b"".join(strings), np.uint8), np.cumsum(sizes)
-    transform, shared = suffixes.collection_transform(text, ends, sizes)
-    rows = [([*s[i:], -len(strings) + n], s[i - 1] + 1 if i else 0, n, i) for n, s in enumerate(strings) for i in range(len(s) + 1)]
-    rows.sort()
-    assert transform.tolist() == [r[1] for r in rows]
-    for a, b, common in zip(rows, rows[1:], shared[1:]):
-        assert common == len(os.path.commonprefix([a[0], b[0]]))
-    groups, windows = suffixes.window_groups(transform, shared, sizes, 5), {}
-    every = [s[i : i + 5] for s in strings for i in range(len(s) - 4)]
+    columns = 0
+    for at, order, shared in suffixes.sorted_columns(text, ends, sizes, fronts):
+        begun = [s[front + at :] if front + at >= 0 else b"" for s, front in zip(strings, fronts.tolist())]
+        assert [begun[i] for i in order] == sorted(begun)
+        pairs = zip(order.tolist(), order[1:].tolist())
+        assert shared.tolist() == [0] + [len(os.path.commonprefix([begun[a], begun[b]])) for a, b in pairs]
+        columns += 1
+    assert columns == (sizes - fronts).max() + fronts.max()
+    groups, windows = suffixes.window_groups(text, ends, sizes, fronts, 5), {}
+    every = [(s[i : i + 5], i - front) for s, front in zip(strings, fronts.tolist()) for i in range(len(s) - 4)]
     assert len(every) == len(groups)
     assert all(windows.setdefault(g, w) == w for g, w in zip(groups.tolist(), every))
     assert len(set(every)) == len(windows)
 
 
+def test_first_least_prefers_the_first_of_equals():
+    values = np.random.default_rng(4).integers(0, 5, 200)
+    assert suffixes.first_least(values, 27).tolist() == [i + int(values[i : i + 27].argmin()) for i in range(174)]
+
+
 def test_repeated_byte_passages(spark, make_docs, odd_rows, monkeypatch):
     monkeypatch.setattr(suffixes, "COLLECTION", 200)
     found = suffixes.drop_repeated_bytes(spark, make_docs(odd_rows)).collect()
