@@ -98,6 +98,13 @@ class Search:
             part = numbers[start : start + SEGMENT + self.window - 1]
             yield start, rolled(part, self.window), sliding_least(self.grams(part), self.window - self.anchor + 1)
 
+    def anchors(self, numbers: np.ndarray) -> Iterator[np.ndarray]:
+        """The anchors of each segment of a document, in order, without repeats of neighbours."""
+        for start in range(0, len(numbers) - self.window + 1, SEGMENT):
+            grams = self.grams(numbers[start : start + SEGMENT + self.window - 1])
+            least = sliding_least(grams, self.window - self.anchor + 1)
+            yield least[np.r_[True, least[1:] != least[:-1]]]
+
     def grams(self, numbers: np.ndarray) -> np.ndarray:
         """Hashes of the sequences that may be anchors, spread so that the smallest one is a random choice."""
         return rolled(numbers, self.anchor) * _FACTOR
@@ -126,7 +133,7 @@ def common_anchors(search: Search, blocks: DataFrame) -> tuple[np.ndarray, int]:
         for frame in frames:
             found = [np.zeros(0, np.uint32)]
             for text in frame["text"][frame["id"].notna()]:
-                parts = [np.unique(slots(anchors)) for _, _, anchors in search.windows(search.units(text)[1])]
+                parts = [np.unique(slots(anchors)) for anchors in search.anchors(search.units(text)[1])]
                 found += parts if len(parts) < 2 else [np.unique(np.concatenate(parts))]
             slot, times = np.unique(np.concatenate(found), return_counts=True)
             part = slot >> PART_BITS
@@ -210,12 +217,18 @@ def repeated_windows(search: Search, blocks: DataFrame, held: Broadcast, anchors
                     }
                 )
 
-    def join(frame: pd.DataFrame) -> pd.DataFrame:
+    def unpacked(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
         hashes = [np.frombuffer(packed, np.uint64) for packed in frame["hashes"]]
-        ids = [np.frombuffer(packed, np.int64) for packed in frame["ids"]]
-        every, least = least_ids(np.concatenate(hashes), np.concatenate(ids))
-        late = [h[least[np.searchsorted(every, h)] < own].tobytes() for h, own in zip(hashes, ids)]
-        return pd.DataFrame({"file": frame["file"], "block": frame["block"], "hashes": late})
+        return least_ids(np.concatenate(hashes), np.concatenate([np.frombuffer(packed, np.int64) for packed in frame["ids"]]))
+
+    def join(frame: pd.DataFrame) -> pd.DataFrame:
+        every, least = unpacked(frame)
+        late = []
+        # A block may come in parts, of which none may count as outside.
+        for (file, block), parts in frame.groupby(["file", "block"], sort=False):
+            hashes, own = unpacked(parts)
+            late.append((file, block, hashes[least[np.searchsorted(every, hashes)] < own].tobytes()))
+        return pd.DataFrame(late, columns=["file", "block", "hashes"])
 
     extended = blocks.mapInPandas(extend, "bucket long, file string, block long, hashes binary, ids binary")
     return extended.groupBy("bucket").applyInPandas(join, "file string, block long, hashes binary")
@@ -229,12 +242,18 @@ def covered(starts: np.ndarray, window: int, count: int) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
-def remove_repeats(search: Search, blocks: DataFrame, held: Broadcast, repeated: DataFrame) -> DataFrame:
-    """Every row's text without its repeats.
+def runs(flags: np.ndarray) -> int:
+    """Number of maximal runs of set flags."""
+    return int(flags[:1].sum() + (flags[1:] & ~flags[:-1]).sum())
 
-    Columns: doc_id, n_units, n_removed, n_spans (maximal removed runs) and kept
-    (the units left, words joined by one space, as UTF-8).
-    """
+
+#: What is left of a document: n_spans counts maximal removed runs, kept holds the units left as UTF-8.
+REST = "doc_id long, n_units long, n_removed long, n_spans long, kept binary"
+REST_COLUMNS = ["doc_id", "n_units", "n_removed", "n_spans", "kept"]
+
+
+def remove_repeats(search: Search, blocks: DataFrame, held: Broadcast, repeated: DataFrame) -> DataFrame:
+    """Every row's words without its repeats, joined by one space; columns as in ``REST``."""
 
     def remove(own: pd.DataFrame, late: pd.DataFrame) -> pd.DataFrame:
         late = np.unique(np.concatenate([np.zeros(0, np.uint64), *[np.frombuffer(h, np.uint64) for h in late["hashes"]]]))
@@ -251,17 +270,12 @@ def remove_repeats(search: Search, blocks: DataFrame, held: Broadcast, repeated:
         for doc, (units, numbers), (starts, _) in zip(own["id"], texts, windows):
             cut = covered(starts[gone[at : at + len(starts)]], search.window, len(numbers))
             at += len(starts)
-            spans = int(cut[:1].sum() + (cut[1:] & ~cut[:-1]).sum())
-            if isinstance(units, bytes):
-                kept = np.frombuffer(units, np.uint8)[~cut].tobytes() if spans else units
-            else:
-                kept = b" ".join([unit for unit, drop in zip(units, cut.tolist()) if not drop] if spans else units)
-            out.append((doc, len(numbers), int(cut.sum()), spans, kept))
-        return pd.DataFrame(out, columns=["doc_id", "n_units", "n_removed", "n_spans", "kept"])
+            kept = b" ".join([unit for unit, drop in zip(units, cut.tolist()) if not drop])
+            out.append((doc, len(numbers), int(cut.sum()), runs(cut), kept))
+        return pd.DataFrame(out, columns=REST_COLUMNS)
 
     key = ["file", "block"]
-    schema = "doc_id long, n_units long, n_removed long, n_spans long, kept binary"
-    return blocks.groupBy(key).cogroup(repeated.groupBy(key)).applyInPandas(remove, schema)
+    return blocks.groupBy(key).cogroup(repeated.groupBy(key)).applyInPandas(remove, REST)
 
 
 def drop_repeated_passages(
@@ -277,7 +291,7 @@ def drop_repeated_passages(
     Every window of ``window`` words that also starts in a document with a
     smaller id is removed.  Documents with equal ids leave each other alone, and
     those without an id neither lose anything nor count as earlier.  Columns as
-    in ``remove_repeats``; ``docs`` must be ``addressable`` and have integer ids.
+    in ``REST``; ``docs`` must be ``addressable`` and have integer ids.
     """
     ship_package(spark)
     search = Search(word_units, window, anchor)

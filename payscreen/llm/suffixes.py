@@ -23,19 +23,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from payscreen.llm.passages import (
+    REST,
+    REST_COLUMNS,
+    SEGMENT,
     Search,
     blocks_of,
-    byte_numbers,
     byte_units,
     common_anchors,
+    covered,
     is_common,
-    remove_repeats,
-    rolled,
+    least_ids,
+    runs,
 )
 from payscreen.llm.tables import written
 from payscreen.session import ship_package
@@ -95,32 +99,33 @@ def window_groups(text: np.ndarray, ends: np.ndarray, sizes: np.ndarray, fronts:
     return out
 
 
-def first_least(values: np.ndarray, length: int) -> np.ndarray:
-    """Where the smallest of each run of ``length`` consecutive values is; the first one of equals."""
-    place, width = np.arange(len(values)), 1
+def first_least(values: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest of each run of ``length`` consecutive values and where it is; the first one of equals."""
+    place, width = np.arange(len(values), dtype=np.int32), 1
     while width < length:
         step = min(width, length - width)
         place = np.where(values[step:] < values[:-step], place[step:], place[:-step])
         values = np.minimum(values[step:], values[:-step])
         width += step
-    return place
+    return values, place
 
 
 def pieces(search: Search, bitmap: np.ndarray, numbers: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Anchor, begin, end and bytes in front of the anchor of each piece of a text whose anchor is common."""
-    for start, _, anchors in search.windows(numbers):
-        common = np.flatnonzero(is_common(bitmap, anchors))
-        if not len(common):
-            continue
-        grams = search.grams(numbers[start : start + len(anchors) + search.window - 1])
-        place = first_least(grams, search.window - search.anchor + 1)[common]
+    """Anchor, begin, end and number of bytes in front of the anchor of each piece of a text with a common anchor."""
+    for start in range(0, len(numbers) - search.window + 1, SEGMENT):
+        grams = search.grams(numbers[start : start + SEGMENT + search.window - 1])
+        anchors, place = first_least(grams, search.window - search.anchor + 1)
         edges = np.flatnonzero(np.r_[True, place[1:] != place[:-1], True])
-        first, last = common[edges[:-1]], common[edges[1:] - 1]
-        yield anchors[first], first + start, last + start + search.window, place[edges[:-1]] - first
+        common = is_common(bitmap, anchors[edges[:-1]])
+        first, last = edges[:-1][common], edges[1:][common] - 1
+        yield anchors[first], first + start, last + start + search.window, place[first] - first
 
 
 def repeated_strings(search: Search, blocks: DataFrame, held: Broadcast, anchors: int) -> DataFrame:
-    """For each block the hashes of windows that a smaller id outside the block also has; rows of file, block, hashes."""
+    """For each block the pieces with windows that a smaller id than the piece's smallest one in the block also has.
+
+    Columns: file, block, the digests of the pieces and, for each, its repeated windows as bits.
+    """
     buckets = 1 + anchors // (4 * COLLECTION)
 
     def cut(frames):
@@ -148,37 +153,79 @@ def repeated_strings(search: Search, blocks: DataFrame, held: Broadcast, anchors
 
     def join(frame: pd.DataFrame) -> pd.DataFrame:
         known: dict[tuple[bytes, int], int] = {}
-        which, ids, unpack = [], [], zstandard.ZstdDecompressor().decompress
-        for packed, sizes, fronts, own in zip(frame["strings"], frame["sizes"], frame["fronts"], frame["ids"]):
+        which, unpack = [], zstandard.ZstdDecompressor().decompress
+        for packed, sizes, fronts in zip(frame["strings"], frame["sizes"], frame["fronts"]):
             strings, at, numbers = unpack(packed), 0, []
             for size, front in zip(sizes, fronts):
                 numbers.append(known.setdefault((strings[at : at + size], front), len(known)))
                 at += size
             which.append(np.array(numbers, np.int64))
-            ids.append(np.frombuffer(own, np.int64))
+        frame = frame[["file", "block"]].assign(which=which, ids=[np.frombuffer(own, np.int64) for own in frame["ids"]])
         sizes, fronts = np.array([(len(string), front) for string, front in known], np.int64).T
-        joined = b"".join(string for string, _ in known)
-        ends = np.cumsum(sizes)
-        group = window_groups(np.frombuffer(joined, np.uint8), ends, sizes, fronts, search.window)
+        text = np.frombuffer(b"".join(string for string, _ in known), np.uint8)
+        group = window_groups(text, np.cumsum(sizes), sizes, fronts, search.window)
         per = sizes - search.window + 1
         offset = np.cumsum(per) - per
-        own = np.full(len(known), np.iinfo(np.int64).max)
-        np.minimum.at(own, np.concatenate(which), np.concatenate(ids))
+        _, own = least_ids(np.concatenate(which), np.concatenate(frame["ids"].tolist()))
         least = np.full(group.max(initial=0) + 1, np.iinfo(np.int64).max)
         np.minimum.at(least, group, np.repeat(own, per))
-        window = np.arange(per.sum()) - np.repeat(offset, per) + np.repeat(ends - sizes, per)
-        hashes, least = rolled(byte_numbers(joined), search.window)[window], least[group]
+        least, digests = least[group], np.fromiter((xxhash.xxh64_intdigest(s) for s, _ in known), np.uint64, len(known))
         late = []
-        for strings, doc in zip(which, ids):
+        # A block may come in parts, of which none may count as outside.
+        for (file, block), parts in frame.groupby(["file", "block"], sort=False):
+            strings, ids = least_ids(np.concatenate(parts["which"].tolist()), np.concatenate(parts["ids"].tolist()))
             many = per[strings]
-            at = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(offset[strings], many)
-            later = least[at] < np.repeat(doc, many)
-            # If the smallest id is in this block, the block itself sees which of its documents come later.
-            late.append(np.setdiff1d(hashes[at[later]], hashes[at[~later]]).tobytes())
-        return pd.DataFrame({"file": frame["file"], "block": frame["block"], "hashes": late})
+            begin = np.cumsum(many) - many
+            place = np.arange(many.sum()) - np.repeat(begin, many)
+            later = least[place + np.repeat(offset[strings], many)] < np.repeat(ids, many)
+            bits = np.bitwise_or.reduceat(later.astype(np.uint64) << place.astype(np.uint64), begin)
+            late.append((file, block, digests[strings[bits > 0]].tobytes(), bits[bits > 0].tobytes()))
+        return pd.DataFrame(late, columns=["file", "block", "digests", "bits"])
 
     schema = "bucket long, file string, block long, strings binary, sizes binary, fronts binary, ids binary"
-    return blocks.mapInPandas(cut, schema).groupBy("bucket").applyInPandas(join, "file string, block long, hashes binary")
+    cut_up = blocks.mapInPandas(cut, schema)
+    return cut_up.groupBy("bucket").applyInPandas(join, "file string, block long, digests binary, bits binary")
+
+
+def remove_strings(search: Search, blocks: DataFrame, held: Broadcast, repeated: DataFrame) -> DataFrame:
+    """Every row's bytes without its repeats; columns as in ``passages.REST``."""
+
+    def remove(own: pd.DataFrame, late: pd.DataFrame) -> pd.DataFrame:
+        known = dict(
+            zip(
+                np.frombuffer(b"".join(late["digests"]), np.uint64).tolist(),
+                np.frombuffer(b"".join(late["bits"]), np.uint64).tolist(),
+            )
+        )
+        texts, least = [], {}
+        for doc, text in zip(own["id"], own["text"]):
+            units, numbers = search.units(text)
+            begins, digests, sizes = [], [], []
+            for _, first, last, _ in pieces(search, held.value, numbers) if pd.notna(doc) else ():
+                begins += first.tolist()
+                sizes += (last - first).tolist()
+                digests += [xxhash.xxh64_intdigest(units[i:j]) for i, j in zip(first.tolist(), last.tolist())]
+            for digest in digests:
+                if least.setdefault(digest, doc) > doc:
+                    least[digest] = doc
+            texts.append((doc, units, begins, sizes, digests))
+        out, places = [], np.arange(search.window - search.anchor + 1, dtype=np.uint64)
+        for doc, units, begins, sizes, digests in texts:
+            # The whole piece goes if a smaller id of this block has it.
+            bits = [
+                (1 << size - search.window + 1) - 1 if least[digest] < doc else known.get(digest, 0)
+                for digest, size in zip(digests, sizes)
+            ]
+            if not any(bits):
+                out.append((doc, len(units), 0, 0, units))
+                continue
+            piece, place = np.nonzero(np.array(bits, np.uint64)[:, None] >> places & np.uint64(1))
+            gone = covered(np.array(begins)[piece] + place, search.window, len(units))
+            out.append((doc, len(units), int(gone.sum()), runs(gone), np.frombuffer(units, np.uint8)[~gone].tobytes()))
+        return pd.DataFrame(out, columns=REST_COLUMNS)
+
+    key = ["file", "block"]
+    return blocks.groupBy(key).cogroup(repeated.groupBy(key)).applyInPandas(remove, REST)
 
 
 def drop_repeated_bytes(
@@ -194,7 +241,7 @@ def drop_repeated_bytes(
     Every byte in a string of ``window`` bytes that also starts in a document with
     a smaller id is removed.  Documents with equal ids leave each other alone, and
     those without an id neither lose anything nor count as earlier.  Columns as in
-    ``passages.remove_repeats``; ``docs`` must be ``addressable`` and have integer ids.
+    ``passages.REST``; ``docs`` must be ``addressable`` and have integer ids.
     """
     ship_package(spark)
     search = Search(byte_units, window, anchor)
@@ -202,4 +249,4 @@ def drop_repeated_bytes(
     bitmap, anchors = common_anchors(search, blocks)
     held = spark.sparkContext.broadcast(bitmap)
     repeated = written(spark, repeated_strings(search, blocks, held, anchors), "repeated-strings")
-    return remove_repeats(search, blocks, held, repeated)
+    return remove_strings(search, blocks, held, repeated)

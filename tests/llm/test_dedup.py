@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -130,7 +131,15 @@ def remove_by_force(rows, window, split, join):
     return sorted(out, key=str)
 
 
-def test_repeated_word_passages(spark, make_docs, odd_rows, monkeypatch):
+@pytest.fixture
+def small_batches(spark):
+    """Rows reach Python in batches that part the blocks."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_repeated_word_passages(spark, make_docs, odd_rows, monkeypatch, small_batches):
     monkeypatch.setattr(passages, "BUCKET", 500)
     found = passages.drop_repeated_passages(spark, make_docs(odd_rows)).collect()
     expected = remove_by_force(odd_rows, 13, WORD.findall, lambda kept: " ".join(kept).encode())
@@ -160,10 +169,12 @@ def test_columns_equal_sorting_all_suffixes():
 
 def test_first_least_prefers_the_first_of_equals():
     values = np.random.default_rng(4).integers(0, 5, 200)
-    assert suffixes.first_least(values, 27).tolist() == [i + int(values[i : i + 27].argmin()) for i in range(174)]
+    least, place = suffixes.first_least(values, 27)
+    assert place.tolist() == [i + int(values[i : i + 27].argmin()) for i in range(174)]
+    assert (least == values[place]).all()
 
 
-def test_repeated_byte_passages(spark, make_docs, odd_rows, monkeypatch):
+def test_repeated_byte_passages(spark, make_docs, odd_rows, monkeypatch, small_batches):
     monkeypatch.setattr(suffixes, "COLLECTION", 200)
     found = suffixes.drop_repeated_bytes(spark, make_docs(odd_rows)).collect()
     expected = remove_by_force(odd_rows, 50, lambda text: text.encode(), bytes)
