@@ -9,7 +9,7 @@ reductions on the transaction id, so their work is spread by id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payscreen.functions.encoding import alert_json
@@ -70,3 +70,44 @@ def upsert_alerts(store: DataFrame, new_alerts: DataFrame) -> DataFrame:
     existing = store.select(old_rank.alias("_rank"), *[F.col(c) for c in STORE_COLUMNS])
     return dedup.latest_per_key(
         fresh.unionByName(existing), "transaction_id", ["_rank"], without_key=["_id"]).select(*STORE_COLUMNS)
+
+
+def alerts_of_both_outputs(store: DataFrame, feed: DataFrame) -> DataFrame:
+    """One alert per transaction id: the first stored document, else the first message on the topic.
+
+    ``feed`` is decoded and carries ``timestamp``, ``partition`` and ``offset``.  Alerts on
+    the topic without an id are all kept.
+    """
+    columns = ["transaction_id", "transaction_time", "customer_id", "amount", "fraud_reason"]
+    stored = dedup.earliest_per_key(store, "transaction_id", ["processed_at", "_id"])
+    only_sent = feed.join(store.select("transaction_id").distinct(), on="transaction_id", how="left_anti")
+    sent = dedup.first_arrival(only_sent, order=("timestamp", "partition", "offset"))
+    return stored.select(*columns).unionByName(sent.select(*columns))
+
+
+def alert_cases(found: DataFrame, gap_seconds: int = 300) -> DataFrame:
+    """Bursts of alerts per customer: an alert less than ``gap_seconds`` after the last one joins its case.
+
+    Alerts in one time slot as long as the gap always share a case, so they are first
+    combined per slot, map-side; only one row per customer and slot is then put in order.
+    """
+    gap, time = gap_seconds * 1_000_000, F.unix_micros("transaction_time")
+    slots = found.groupBy("customer_id", (time - F.pmod(time, F.lit(gap))).alias("slot")).agg(
+        F.min("transaction_time").alias("first"), F.max("transaction_time").alias("last"),
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"), F.collect_set("fraud_reason").alias("texts"))
+    in_order = Window.partitionBy("customer_id").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    begun = slots.withColumn("begins", F.coalesce(pause >= gap, F.lit(True)).cast("int"))
+    numbered = begun.withColumn("case", F.sum("begins").over(in_order))
+    return numbered.groupBy("customer_id", "case").agg(
+        F.min("first").alias("case_start"), F.max("last").alias("case_end"), F.sum("n").alias("n_alerts"),
+        F.sum("amount").alias("total_amount"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("texts")))).alias("reasons")).drop("case")
+
+
+def open_alert_cases(store: DataFrame, feed: DataFrame, without_case: str) -> DataFrame:
+    """Cases over both alert outputs; alerts without id, customer or time are written to ``without_case``."""
+    found = alerts_of_both_outputs(store, feed)
+    placed = F.col("transaction_id").isNotNull() & F.col("customer_id").isNotNull() & F.col("transaction_time").isNotNull()
+    found.filter(~placed).write.mode("errorifexists").parquet(without_case)
+    return alert_cases(found.filter(placed))

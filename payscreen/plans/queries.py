@@ -279,6 +279,13 @@ def feed_backfill_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(topic)
 
 
+def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's alerts of store and topic grouped into cases, one per burst."""
+    feed = alert_store.decode_alert_feed(_alert_feed(spark, data_dir), keep=("timestamp", "partition", "offset"))
+    without_case = f"{new_work_dir(spark, 'alert-cases')}/without_case"
+    return alert_jobs.open_alert_cases(_alert_docs(spark, data_dir), feed, without_case)
+
+
 def alert_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert store merged with a new screening run's alerts, keyed by transaction id."""
     store = f"{new_work_dir(spark, 'alert-upsert')}/alert_store"
