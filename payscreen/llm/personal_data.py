@@ -82,6 +82,12 @@ DIGIT_WORDS = [
 ]
 _SPELLED = {word: str(digit) for digit, words in enumerate(DIGIT_WORDS) for word in words.split()}
 
+_WORD = "|".join(sorted(_SPELLED, key=len, reverse=True))
+_AT, _DOT = r"(?:at|arroba|arobase)", r"(?:dot|punkt|point|punto)"
+_OPENED, _CLOSED = r"\s*[(\[{<]\s*", r"\s*[)\]}>]\s*"
+#: What follows an "at" that is only a word: a domain with a disguised dot.
+_HOST = rf"[A-Za-z0-9-]{{1,63}}(?:{_OPENED}{_DOT}{_CLOSED}|\s+{_DOT}\s+)[A-Za-z]"
+
 
 @lru_cache(maxsize=1)
 def _transducers() -> tuple[re.Pattern, dict[str, str]]:
@@ -95,46 +101,48 @@ def _transducers() -> tuple[re.Pattern, dict[str, str]]:
             letters[char] = str(unicodedata.digit(char))
         elif (same := unicodedata.normalize("NFKC", char)) != char and len(same) == 1 and "!" <= same <= "~" and code > 0x2000:
             letters[char] = same  # full-width, mathematical and circled forms
-    word = "|".join(sorted(_SPELLED, key=len, reverse=True))
-    digit, gap = rf"(?:{word}|[0-9])", r"[ -]{1,2}"
-    dot, opened, closed = r"(?:dot|punkt|point|punto)", r"\s*[(\[{<]\s*", r"\s*[)\]}>]\s*"
-    label = r"[A-Za-z0-9-]{1,63}"
+    digit, gap = rf"(?:{_WORD}|[0-9])", r"[ -]{1,2}"
     rules = {
         "letter": "[" + "".join(map(re.escape, letters)) + "]",
-        "at": rf"{opened}(?:at|ät|arroba|arobase){closed}|(?<=[A-Za-z0-9])\s+(?:at|arroba|arobase)\s+"
-        rf"(?={label}(?:{opened}{dot}{closed}|\s+{dot}\s+)[A-Za-z])|(?<=[A-Za-z0-9])(?:\s+@\s*|@\s+)(?=[A-Za-z0-9])",
-        "dot": rf"{opened}(?:{dot}|\.){closed}|(?<=[A-Za-z0-9])\s+{dot}\s+(?=[A-Za-z0-9])",
+        "at": rf"{_OPENED}(?:{_AT}|ät){_CLOSED}|(?<=[A-Za-z0-9])\s+{_AT}\s+(?={_HOST})"
+        r"|(?<=[A-Za-z0-9])(?:\s+@\s*|@\s+)(?=[A-Za-z0-9])",
+        "dot": rf"{_OPENED}(?:{_DOT}|\.){_CLOSED}|(?<=[A-Za-z0-9])\s+{_DOT}\s+(?=[A-Za-z0-9])",
         "plus": rf"\bplus\s+(?={digit}\b)",
-        "digits": rf"\b(?:{word})\b(?:{gap}{digit}\b)*|(?<=[0-9]){gap}(?:{word})\b(?:{gap}{digit}\b)*",
+        "digits": rf"\b(?:{_WORD})\b(?:{gap}{digit}\b)*|(?<=[0-9]){gap}(?:{_WORD})\b(?:{gap}{digit}\b)*",
     }
     return re.compile("|".join(f"(?P<{name}>{rule})" for name, rule in rules.items()), re.IGNORECASE), letters
 
 
 _WORDS = re.compile(r"[^\W_]+")
-_DOTS = frozenset({"dot", "punkt", "point", "punto"})
-_BRACKETED = re.compile(r"[(\[{<]\s*(?:at|ät|arroba|arobase|dot|punkt|point|punto|\.)\s*[)\]}>]")
+_DIGITS = frozenset("0123456789")
+#: Words that stand for a digit or a sign in a number.
+_NUMBER_WORDS = frozenset({*_SPELLED, "dot", "punkt", "point", "punto", "plus"})
+_BRACKETED = re.compile(rf"[(\[{{<]\s*(?:{_AT}|ät|{_DOT}|\.)\s*[)\]}}>]")
+_SAID_AT = re.compile(rf"\s{_AT}\s+{_HOST}", re.IGNORECASE)
+#: A sign with white space beside it, or a word to rewrite in the domain after it.
+_BROKEN_AT = re.compile(rf"\s@|@\s|@[\w.-]*[\s-]*\b(?:{_WORD}|{_DOT})\b", re.IGNORECASE)
 
 
 @lru_cache(maxsize=1)
 def _letters() -> frozenset[str]:
-    return frozenset(_transducers()[1])
+    # The last three are no look-alikes, but equal i and s when case is ignored.
+    return frozenset(_transducers()[1]) | {"İ", "ı", "ſ"}
 
 
 def may_hide(text: str) -> bool:
-    """Whether the transducers could turn anything in ``text`` into personal data: a quick test before the full pass."""
+    """Whether the transducers could turn anything in ``text`` into personal data: a quick test before the full pass.
+
+    It may be true in vain, but is never false for a text in which the full pass finds something.
+    """
     if not text.isascii() and not _letters().isdisjoint(text):
         return True
-    if "@ " in text or " @" in text:
-        return True
     low = text.lower()
-    if _BRACKETED.search(low):
+    if _BRACKETED.search(low) or _SAID_AT.search(low) or "@" in low and _BROKEN_AT.search(low):
         return True
+    # A rewritten number has a word for a digit or sign next to another such word or to written digits.
     words = _WORDS.findall(low)
-    if not _DOTS.isdisjoint(words) and not {"at", "arroba", "arobase"}.isdisjoint(words):
-        return True
-    # A number needs several parts in a row, at least one of them a word.
-    parts = bytes([2 if word in _SPELLED or word in _DOTS else word[0] in "0123456789" for word in words])
-    return any(2 in run for run in re.findall(rb"[\x01\x02]{3,}", parts))
+    parts = bytes([2 if word in _NUMBER_WORDS else word[0] in _DIGITS or word[-1] in _DIGITS for word in words])
+    return any(2 in run for run in re.findall(rb"[\x01\x02]{2,}", parts))
 
 
 class Rewritten:

@@ -136,6 +136,9 @@ def test_plain_personal_data_equals_the_patterns():
         ("plus four nine one seven two three four five six seven eight", "phone"),
         ("one nine two dot one six eight dot one dot one", "ip"),
         ("four one one one one one one one one one one one one one one one", "card"),
+        ("max@firma punkt de", "email"),
+        ("john@\texample.com", "email"),
+        ("plus 4 9 1 7 2 3 4 5 6 7 8", "phone"),
     ],
 )
 def test_disguised_personal_data_is_mapped_back(hidden, kind):
@@ -144,6 +147,19 @@ def test_disguised_personal_data_is_mapped_back(hidden, kind):
     assert personal_data.all_spans(text) == [(5, 13, "ip", False), (start, start + len(hidden), kind, True)]
 
 
+def test_quick_test_loses_no_disguise(monkeypatch):
+    draw = random.Random(6)
+    # Pieces of addresses and numbers, made up for the test.
+    parts = "john x7 firma com de example 1 4 10 192 4111 11111111111 one four fünf sİx at arroba dot punkt poınt plus".split()
+    parts += ["@", "@", ".", ".", "+", "+49", "(at)", "[ät]", "[dot]", "(.)", "<", ")", "а", "１", "a.b", "10.0.0"]
+    gaps = ["", "", " ", " ", " ", "-", "  ", "\n", "\t", "_", ", "]
+    texts = ["".join(draw.choice(parts) + draw.choice(gaps) for _ in range(draw.randint(2, 14))) for _ in range(40_000)]
+    plain = [text for text in texts if not personal_data.may_hide(text)]
+    quick = [personal_data.all_spans(text) for text in plain]
+    monkeypatch.setattr(personal_data, "may_hide", lambda text: True)
+    assert len(plain) > 1000 and [personal_data.all_spans(text) for text in plain] == quick
+
+
 def test_ordinary_text_hides_nothing():
     for text in [None, "", "He arrived at example.com at one or two", "At one point, dot your i", "a" * 100_000, "1" * 100_000]:
         assert personal_data.all_spans(text) == []
