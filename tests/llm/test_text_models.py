@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from payscreen.llm import bpe, language, mixing, personal_data, toxicity
 from payscreen.llm.tables import addressable
 
@@ -69,6 +70,22 @@ def test_without_labelled_rows_every_language_is_undetermined(spark, make_docs):
     assert docs.select(language.main_language(shares("text"))).first()[0] == "und"
 
 
+def test_language_stage_keeps_all_texts_with_letters(spark, make_docs):
+    draw = random.Random(8)
+    labelled = [(i, sentence(draw, lang, 30), lang) for i, lang in enumerate([*SYLLABLES] * 20)]
+    fresh = [(100, sentence(draw, "xa", 30), None), (101, sentence(draw, "yb", 30), None)]
+    empty = [(102, None, None), (103, "", "xa"), (104, "12 ?!", None)]
+
+    def languages(rows):
+        docs = make_docs(rows)
+        kept = corpus_pipeline.identify_languages(spark, docs, "")
+        assert kept.columns == docs.columns
+        return {row["doc_id"]: row["lang"] for row in kept.collect()}
+
+    assert languages(fresh + empty) == {100: None, 101: None}
+    assert languages(labelled + fresh + empty) == {i: lang for i, _, lang in labelled} | {100: "xa", 101: "yb"}
+
+
 def test_toxic_sentences_are_learned_from_document_labels():
     draw = random.Random(2)
     words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(300)]
