@@ -42,16 +42,16 @@ class LanguageModel:
     languages: list[str]
     scores: np.ndarray
 
-    def shares(self, texts: list[str | None], most: int = 3) -> np.ndarray:
+    def shares(self, texts: list[str | None]) -> np.ndarray:
         """Share of each language in each text; a row of zeros for a text without letters."""
         out = np.zeros((len(texts), len(self.languages)))
         for part in chunks(texts) if self.languages else ():
             words = words_of(texts[part])
             if len(words.start):
-                out[part] = self._mixtures(words, part.stop - part.start, most)
+                out[part] = self._mixtures(words, part.stop - part.start)
         return out
 
-    def _mixtures(self, words: Words, count: int, most: int) -> np.ndarray:
+    def _mixtures(self, words: Words, count: int) -> np.ndarray:
         slot, word = trigrams(words)
         likelihood = sums(self.scores[slot], runs(word), word, len(words.start))
         text, begins = words.text, runs(words.text)
@@ -63,11 +63,11 @@ class LanguageModel:
 
         # No set can explain a text better than all languages together, so most texts need no further look.
         every, reached = _expectation_maximisation(likelihood, text, np.ones_like(chosen, bool))
-        open_ = (reached - best > cost) & (sizes > 0)
         order = np.argsort(-every, axis=1, kind="stable")
         criterion = best.copy()
-        for size in range(2, min(most, len(self.languages)) + 1):
-            ids = np.flatnonzero(open_)
+        for size in range(2, len(self.languages) + 1):
+            # A larger set costs more still, so a text that is out here stays out.
+            ids = np.flatnonzero((reached - (size - 1) * cost > criterion) & (sizes > 0))
             if not len(ids):
                 break
             place = np.full(count, -1)

@@ -64,6 +64,17 @@ def test_languages_and_mixtures(spark, make_docs):
     assert named == {0: "xa", 1: "yb", 2: "und", 3: "und", 4: "und", 5: "xa"}
 
 
+def test_a_text_may_be_in_any_number_of_languages(spark, make_docs):
+    draw = random.Random(9)
+    # Made up for the test: six languages with letters of their own.
+    own = {f"l{i}": ["".join(draw.choices("abcdefghijklmnopqrstuvwx"[4 * i : 4 * i + 4], k=5)) for _ in range(40)] for i in range(6)}
+    docs = make_docs([(i, " ".join(draw.choices(words, k=30)), lang) for i in range(20) for lang, words in own.items()])
+    model = language.learn_languages(spark, docs)
+    texts = [" ".join(" ".join(draw.choices(own[lang], k=30)) for lang in list(own)[:n]) for n in range(1, 7)]
+    for n, shares in enumerate(model.shares(texts), 1):
+        assert np.allclose(shares, [1 / n] * n + [0] * (6 - n), atol=0.02)
+
+
 def test_without_labelled_rows_every_language_is_undetermined(spark, make_docs):
     docs = make_docs([(1, "some text", None)])
     shares = language.language_shares(spark, language.learn_languages(spark, docs))
