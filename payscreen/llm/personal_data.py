@@ -86,7 +86,28 @@ _WORD = "|".join(sorted(_SPELLED, key=len, reverse=True))
 _AT, _DOT = r"(?:at|arroba|arobase)", r"(?:dot|punkt|point|punto)"
 _OPENED, _CLOSED = r"\s*[(\[{<]\s*", r"\s*[)\]}>]\s*"
 #: What follows an "at" that is only a word: a domain with a disguised dot.
-_HOST = rf"[A-Za-z0-9-]{{1,63}}(?:{_OPENED}{_DOT}{_CLOSED}|\s+{_DOT}\s+)[A-Za-z]"
+_HOST = rf"[A-Za-z0-9-]{{1,63}}(?:{_OPENED}(?:{_DOT}|\.){_CLOSED}|\s+{_DOT}\s+)[A-Za-z]"
+#: A domain as usual, or with a dot disguised further on.  "At" may then be a word of a sentence.
+_PLAIN_HOST = r"[A-Za-z0-9-]{1,63}\.[A-Za-z0-9-]*[A-Za-z]{2}"
+#: What announces an address, and words after it that are no name: "contact us at example.com".
+_CUE = re.compile(
+    r"\b(?:e-?mail|mail|contact|contacto|kontakt|correo|courriel)(?:[\s:=-]+(?:address|adresse|to|an|is|ist|est|es))?[\s:=-]+$",
+    re.IGNORECASE,
+)
+_NO_NAMES = frozenset("us me him her them you it address adresse page form details team to is".split())
+
+
+def _ends_in_name(text: str) -> bool:
+    """Whether the last word is the name in an address rather than a word of a sentence.
+
+    A name has a letter and also a digit, dot or underscore, or it follows a cue.
+    Figures alone are mostly years, times and prices.
+    """
+    rest = text.rstrip("".join(_LOCAL))
+    name = text[len(rest) :].lstrip(".")
+    if re.search("[A-Za-z]", name) and re.search("[0-9._]", name):
+        return True
+    return name.lower() not in _NO_NAMES and bool(_CUE.search(rest))
 
 
 @lru_cache(maxsize=1)
@@ -106,6 +127,7 @@ def _transducers() -> tuple[re.Pattern, dict[str, str]]:
         "letter": "[" + "".join(map(re.escape, letters)) + "]",
         "at": rf"{_OPENED}(?:{_AT}|ät){_CLOSED}|(?<=[A-Za-z0-9])\s+{_AT}\s+(?={_HOST})"
         r"|(?<=[A-Za-z0-9])(?:\s+@\s*|@\s+)(?=[A-Za-z0-9])",
+        "said": rf"(?<=[A-Za-z0-9_])\s+{_AT}\s+(?={_PLAIN_HOST})",
         "dot": rf"{_OPENED}(?:{_DOT}|\.){_CLOSED}|(?<=[A-Za-z0-9])\s+{_DOT}\s+(?=[A-Za-z0-9])",
         "plus": rf"\bplus\s+(?={digit}\b)",
         "digits": rf"\b(?:{_WORD})\b(?:{gap}{digit}\b)*|(?<=[0-9]){gap}(?:{_WORD})\b(?:{gap}{digit}\b)*",
@@ -118,7 +140,7 @@ _DIGITS = frozenset("0123456789")
 #: Words that stand for a digit or a sign in a number.
 _NUMBER_WORDS = frozenset({*_SPELLED, "dot", "punkt", "point", "punto", "plus"})
 _BRACKETED = re.compile(rf"[(\[{{<]\s*(?:{_AT}|ät|{_DOT}|\.)\s*[)\]}}>]")
-_SAID_AT = re.compile(rf"\s{_AT}\s+{_HOST}", re.IGNORECASE)
+_SAID_AT = re.compile(rf"\s{_AT}\s+(?:{_HOST}|{_PLAIN_HOST})", re.IGNORECASE)
 #: A sign with white space beside it, or a word to rewrite in the domain after it.
 _BROKEN_AT = re.compile(rf"\s@|@\s|@[\w.-]*[\s-]*\b(?:{_WORD}|{_DOT})\b", re.IGNORECASE)
 
@@ -165,10 +187,15 @@ class Rewritten:
 
         for match in pattern.finditer(text):
             rule, found = match.lastgroup, match[0]
+            if rule == "said" and found.strip().lower() == "at":
+                # The end of what is rewritten so far, long enough for a cue and a name.
+                before = "".join(piece[-120:] for piece in pieces[-120:]) + text[max(copied_to, match.start() - 120) : match.start()]
+                if not _ends_in_name(before[-120:]):
+                    continue
             if rule == "digits":
                 new = "".join(_SPELLED.get(w, w) for w in re.findall(r"\w+", found.lower()))
             else:
-                new = {"at": "@", "dot": ".", "plus": "+"}.get(rule) or letters.get(found, found)
+                new = {"at": "@", "said": "@", "dot": ".", "plus": "+"}.get(rule) or letters.get(found, found)
             add(text[copied_to : match.start()], copied_to, match.start(), True)
             add(new, *match.span(), False)
             copied_to = match.end()

@@ -165,6 +165,11 @@ def test_plain_personal_data_equals_the_patterns():
         ("one nine two dot one six eight dot one dot one", "ip"),
         ("four one one one one one one one one one one one one one one one", "card"),
         ("max@firma punkt de", "email"),
+        ("john.smith92 at example.com", "email"),
+        ("john_smith at mail.example.com", "email"),
+        ("john dot smith at example.com", "email"),
+        ("john at example [.] com", "email"),
+        ("juan arroba example.com", "email"),
         ("john@\texample.com", "email"),
         ("plus 4 9 1 7 2 3 4 5 6 7 8", "phone"),
     ],
@@ -175,10 +180,17 @@ def test_disguised_personal_data_is_mapped_back(hidden, kind):
     assert personal_data.all_spans(text) == [(5, 13, "ip", False), (start, start + len(hidden), kind, True)]
 
 
+def test_said_at_needs_a_name_or_a_cue():
+    for cue in ["mail ", "Contact: ", "my e-mail is "]:
+        assert personal_data.all_spans(f"{cue}john at example.com") == [(len(cue), len(cue) + 19, "email", True)]
+    for text in ["Contact us at example.com", "It opened in 2019 at example.com", "Send mail. Meet at example.com"]:
+        assert personal_data.all_spans(text) == []
+
+
 def test_quick_test_loses_no_disguise(monkeypatch):
     draw = random.Random(6)
     # Pieces of addresses and numbers, made up for the test.
-    parts = "john x7 firma com de example 1 4 10 192 4111 11111111111 one four fünf sİx at arroba dot punkt poınt plus".split()
+    parts = "john x7 firma com de example 1 4 10 192 4111 11111111111 one four fünf sİx mail j_s at at arroba dot punkt poınt plus".split()
     parts += ["@", "@", ".", ".", "+", "+49", "(at)", "[ät]", "[dot]", "(.)", "<", ")", "а", "１", "a.b", "10.0.0"]
     gaps = ["", "", " ", " ", " ", "-", "  ", "\n", "\t", "_", ", "]
     texts = ["".join(draw.choice(parts) + draw.choice(gaps) for _ in range(draw.randint(2, 14))) for _ in range(40_000)]
