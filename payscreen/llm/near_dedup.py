@@ -110,10 +110,10 @@ def links(points: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarr
                     near = np.tril(near, -1)
                 a, b = np.nonzero(near)
                 if len(a):
-                    yield _forest(rows[a], columns[b])
+                    yield spanning_edges(rows[a], columns[b])
 
 
-def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def spanning_edges(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """At most one edge per fingerprint that connects what the edges a-b connect."""
     points, both = np.unique(np.r_[a, b], return_inverse=True)
     a, b = both[: len(a)], both[len(a) :]

@@ -16,6 +16,7 @@ from payscreen.llm import (
     personal_data,
     suffixes,
     toxicity,
+    vector_dedup,
 )
 from payscreen.session import table_path
 
@@ -123,3 +124,9 @@ def nearest_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
     codes = vectors.select("vec_id", code_search.sign_code("embedding").alias("code"))
     return code_search.nearest(spark, codes.where("vec_id % 50 = 0"), codes, "vec_id", 10)
+
+
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of every vector to others with a cosine of 0.95 or more, and the smallest id it reaches by them."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return vector_dedup.near_vectors(spark, vectors)
