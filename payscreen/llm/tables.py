@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,3 +65,28 @@ def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     wanted = kept.select(F.col("at.file").alias("kept_file"), F.col("at.row").alias("kept_row"))
     same = (placed[at]["file"] == wanted["kept_file"]) & (placed[at]["row"] == wanted["kept_row"])
     return placed.join(wanted, same, "left_semi").drop(at)
+
+
+def joined_digests(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Per ``key`` the SHA-256 digest (column sha256) of its ``value``s in ascending order, joined by commas.
+
+    The sorted rows stream through the digest, so a key may have more of them than fit in memory.
+    """
+    kind = rows.schema[key].dataType.simpleString()
+
+    def digest(frames):
+        current, state = None, None
+        for frame in frames:
+            for name, own in frame.groupby(key, sort=False, dropna=False)[value]:
+                text = ",".join(map(str, own)).encode()
+                if state is not None and name == current:
+                    state.update(b"," + text)
+                    continue
+                if state is not None:
+                    yield pd.DataFrame({key: [current], "sha256": [state.hexdigest()]})
+                current, state = name, hashlib.sha256(text)
+        if state is not None:
+            yield pd.DataFrame({key: [current], "sha256": [state.hexdigest()]})
+
+    ordered = rows.select(key, value).repartition(key).sortWithinPartitions(key, value)
+    return ordered.mapInPandas(digest, f"{key} {kind}, sha256 string")
