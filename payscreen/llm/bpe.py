@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import os
 import struct
+from collections.abc import Callable
 from functools import lru_cache
 
 import ahocorasick
@@ -34,27 +35,28 @@ def parse_ranks(lines: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
 
 
-class _PackedPieces(dict):
-    """Packed ids by piece, worked out on first use; holds a bounded number of short pieces."""
+class Recent(dict):
+    """Values worked out on first use, of which at most the last 2 * ``size`` used ones are kept."""
 
-    def __init__(self, coder: BytePairCoder):
-        self.coder = coder
+    def __init__(self, compute: Callable, size: int):
+        self.compute, self.size, self.older = compute, size, {}
 
-    def __missing__(self, piece: str) -> bytes:
-        found = self.coder.encode_piece(piece.encode("utf-8"))
-        ids = struct.pack(f"<{len(found)}I", *found)
-        if len(piece) <= 40:
-            if len(self) >= self.coder.remembered:
-                self.clear()
-            self[piece] = ids
-        return ids
+    def __missing__(self, key):
+        found = self.older.get(key)
+        if found is None:
+            found = self.compute(key)
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        self[key] = found
+        return found
 
 
 class BytePairCoder:
     """Encodes and decodes with one vocabulary; ids are packed as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = PIECES, remembered: int = 300_000):
-        self.ranks, self.remembered = ranks, remembered
+    def __init__(self, ranks: dict[bytes, int], pattern: str = PIECES, remembered: int = 80_000):
+        self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.pieces = regex.compile(pattern)
         self.longest = max(map(len, ranks))
@@ -62,14 +64,19 @@ class BytePairCoder:
         self.entries = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for text, rank in self.by_text.items():
             self.entries.add_word(text, rank)
-        self.adjacent: dict[tuple[int, int], bool] = {}
-        self.packed = _PackedPieces(self)
+        # A pair of tokens takes about 100 bytes and a short piece 200, so each memory stays below 50 MB.
+        self.joined = Recent(self.may_join, 3 * remembered)
+        self.short = Recent(self.pack, remembered)
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.packed.__getitem__, self.pieces.findall(text)))
+        return b"".join([self.short[piece] if len(piece) <= 40 else self.pack(piece) for piece in self.pieces.findall(text)])
+
+    def pack(self, piece: str) -> bytes:
+        found = self.encode_piece(piece.encode("utf-8"))
+        return struct.pack(f"<{len(found)}I", *found)
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, struct.unpack(f"<{len(ids) // 4}I", ids)))
+        return decode_ids(self.tokens, ids)
 
     def encode_piece(self, piece: bytes) -> list[int]:
         text, ranks = piece.decode("latin-1"), self.by_text
@@ -81,7 +88,7 @@ class BytePairCoder:
         while at < len(text):
             while size:
                 rank = ranks.get(text[at : at + size])
-                if rank is not None and at + size not in failed and (not path or self.may_follow(path[-1], rank)):
+                if rank is not None and at + size not in failed and self.joined[(path[-1] + 1 << 32) + rank if path else rank]:
                     break
                 size -= 1
             if size:
@@ -101,14 +108,14 @@ class BytePairCoder:
         """No entry that starts at ``at`` is longer than this."""
         return self.entries.longest_prefix(text[at : at + self.longest])
 
-    def may_follow(self, left: int, right: int) -> bool:
-        known = self.adjacent.get((left, right))
-        if known is None:
-            if len(self.adjacent) >= 2 * self.remembered:
-                self.adjacent.clear()
-            known = self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
-            self.adjacent[left, right] = known
-        return known
+    def may_join(self, pair: int) -> bool:
+        """Whether two tokens encode their bytes, or whether merges can produce a first token at all.
+
+        ``pair`` holds one more than the left token, or 0 for none, in its upper half.
+        """
+        left, right = divmod(pair, 1 << 32)
+        both = [left - 1, right] if left else [right]
+        return self.merge(b"".join(map(self.tokens.__getitem__, both))) == both
 
     def merge(self, piece: bytes) -> list[int]:
         """The encoding by its definition: join the pair of lowest rank, leftmost first, until none is left."""
@@ -121,17 +128,28 @@ class BytePairCoder:
         return [self.ranks[part] for part in parts]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _coder(lines: bytes) -> BytePairCoder:
-    """One coder per Python worker and vocabulary."""
+    """One coder per Python worker."""
     return BytePairCoder(parse_ranks(lines))
 
 
+@lru_cache(maxsize=1)
+def _tokens(lines: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in parse_ranks(lines).items()}
+
+
+def decode_ids(tokens: dict[int, bytes], ids: bytes) -> bytes:
+    """The bytes that packed ids stand for."""
+    return b"".join(map(tokens.__getitem__, struct.unpack(f"<{len(ids) // 4}I", ids)))
+
+
 def coder_functions(spark: SparkSession, path: str | None = None):
-    """Functions (encode, decode) of columns, for the vocabulary file at ``path``.
+    """Functions (encode, decode, round_trip) of columns, for the vocabulary file at ``path``.
 
     ``encode`` takes a text (NULL counts as empty) and gives its packed ids as
-    binary; ``decode`` gives back the UTF-8 bytes.  The default file is
+    binary; ``decode`` gives back the UTF-8 bytes; ``round_trip`` gives ids and decoded
+    bytes of a text together, in one Python worker instead of two.  The default file is
     ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
     """
     ship_package(spark)
@@ -147,11 +165,17 @@ def coder_functions(spark: SparkSession, path: str | None = None):
 
     @F.pandas_udf("binary")
     def decode(ids: pd.Series) -> pd.Series:
+        own = _tokens(lines.value)
+        return ids.map(lambda packed: decode_ids(own, packed or b""))
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def round_trip(texts: pd.Series) -> pd.DataFrame:
         own = _coder(lines.value)
-        return ids.map(lambda packed: own.decode(packed or b""))
+        ids = [own.encode(text or "") for text in texts]
+        return pd.DataFrame({"ids": ids, "decoded": [own.decode(packed) for packed in ids]})
 
     # Marked so that Spark does not repeat the work for each column that uses the ids.
-    return encode.asNondeterministic(), decode
+    return encode.asNondeterministic(), decode, round_trip.asNondeterministic()
 
 
 def token_count(ids: Column) -> Column:

@@ -39,13 +39,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of every document's byte-level BPE ids and of the bytes they decode to."""
-    encode, decode = bpe.coder_functions(spark)
-    encoded = documents(spark, data_dir).select("doc_id", encode("text").alias("ids"))
-    return encoded.select(
+    _, _, round_trip = bpe.coder_functions(spark)
+    coded = documents(spark, data_dir).select("doc_id", round_trip("text").alias("coded")).select("doc_id", "coded.*")
+    return coded.select(
         "doc_id",
         bpe.token_count(F.col("ids")).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -34,11 +34,23 @@ def test_encoding_equals_the_tokenizer_library(ranks, odd_rows):
         assert coder.decode(ids) == text.encode()
 
 
+def test_entries_that_merges_cannot_produce_are_left_out():
+    entries = [*(bytes([i]) for i in range(256)), b"bc", b"ab", b"cd", b"abcd"]
+    ranks = {entry: rank for rank, entry in enumerate(entries)}
+    own = tiktoken.Encoding("own", pat_str=bpe.PIECES, mergeable_ranks=ranks, special_tokens={})
+    coder = bpe.BytePairCoder(ranks)
+    for text in ["abcde", "abcd", "abcdabcd", "xabcd", "ababcdcd"]:
+        assert np.frombuffer(coder.encode(text), "<u4").tolist() == own.encode_ordinary(text)
+
+
 def test_columns_round_trip(spark, make_docs, odd_rows):
-    encode, decode = bpe.coder_functions(spark)
-    rows = make_docs(odd_rows).select("text", encode("text").alias("ids")).select("*", decode("ids").alias("back")).collect()
+    encode, decode, round_trip = bpe.coder_functions(spark)
+    docs = make_docs(odd_rows).select("text", encode("text").alias("ids"), round_trip("text").alias("both"))
+    rows = docs.select("*", decode("ids").alias("back")).collect()
     assert len(rows) == len(odd_rows)
-    assert all(bytes(row["back"]) == (row["text"] or "").encode() for row in rows)
+    for row in rows:
+        assert bytes(row["back"]) == bytes(row["both"]["decoded"]) == (row["text"] or "").encode()
+        assert row["ids"] == row["both"]["ids"]
 
 
 # Made up for the test: two languages from different syllables.
