@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscreen.llm.characters import Words, chunks, runs, sums, words_of
-from payscreen.llm.tables import column
+from payscreen.llm.tables import column, written
 from payscreen.session import ship_package
 
 #: Words have weights in this many hash slots (a power of two).
@@ -80,50 +80,64 @@ class ToxicityModel:
         return out
 
 
-def fit_toxicity(texts: list[str | None], toxic: np.ndarray, steps: int = 300, telling_from: float = 4.5, decay: float = 0.02) -> ToxicityModel:
-    """Word weights that make the noisy-or over sentences agree with the labels of whole texts.
+def sentence_slots(texts: list[str | None]) -> pd.DataFrame:
+    """For each text its number of sentences, and which word slots each has how often.
 
-    Only slots whose share of toxic and of clean texts differs by over
-    ``telling_from`` standard errors get a weight.
+    An entry of ``pairs`` is sentence * SLOTS + slot, with the same place in ``times``.
     """
-    slots, sentence, text, seen = [], [], [], 0
+    rows = []
     for part in chunks(texts):
         words = words_of(texts[part])
         number = sentence_numbers(words)
-        slots.append(word_slots(words))
-        sentence.append(number + seen)
-        text.append(words.text + part.start)
-        seen += number[-1] + 1 if len(number) else 0
-    if not seen or not 0 < toxic.sum() < len(toxic):
-        return ToxicityModel(np.zeros(SLOTS), -30.0 if not toxic.any() else 0.0)
-    slots, sentence, text = map(np.concatenate, (slots, sentence, text))
-    home = text[runs(sentence)]
-    pairs, times = np.unique(sentence[:, None] * SLOTS + slots, return_counts=True)
+        first = np.searchsorted(words.text, np.arange(part.stop - part.start + 1))
+        slots = word_slots(words)
+        for start, end in zip(first, first[1:]):
+            own = number[start:end] - (number[start] if end > start else 0)
+            pairs, times = np.unique(own[:, None] * SLOTS + slots[start:end], return_counts=True)
+            rows.append((int(own[-1]) + 1 if end > start else 0, pairs, times))
+    return pd.DataFrame(rows, columns=["sentences", "pairs", "times"])
+
+
+def is_telling(in_toxic, in_clean, toxic: int, clean: int, telling_from: float = 4.5):
+    """Whether a slot's share of toxic and of clean texts differs by over ``telling_from`` standard errors.
+
+    Takes numbers, arrays or columns.
+    """
+    toxic, clean = max(toxic, 1), max(clean, 1)
+    rate = (in_toxic + in_clean) / (toxic + clean)
+    gap = in_toxic / toxic - in_clean / clean
+    return gap * gap > telling_from**2 * (rate * (1 - rate) + 1e-9) * (1 / toxic + 1 / clean)
+
+
+def fit_toxicity(texts: pd.DataFrame, toxic: np.ndarray, steps: int = 300, decay: float = 0.02) -> ToxicityModel:
+    """Word weights that make the noisy-or over sentences agree with the labels of whole texts.
+
+    ``texts`` has the columns of ``sentence_slots``; only the slots that occur in it get a weight.
+    """
     label = np.asarray(toxic, float)
-    # In how many toxic and clean texts each slot occurs, and how far beyond chance the difference is.
-    found = np.unique(home[pairs // SLOTS] * SLOTS + pairs % SLOTS)
-    spread = np.bincount(found % SLOTS, minlength=SLOTS)
-    in_toxic = np.bincount(found % SLOTS, label[found // SLOTS], minlength=SLOTS)
-    rate, ones = spread / len(label), label.sum()
-    noise = np.sqrt(np.maximum(rate * (1 - rate), 1e-9) * (1 / ones + 1 / (len(label) - ones)))
-    telling = np.abs(in_toxic / ones - (spread - in_toxic) / (len(label) - ones)) > telling_from * noise
-    chosen = telling[pairs % SLOTS]
-    pairs, times = pairs[chosen], times[chosen]
+    if not texts["sentences"].sum() or not 0 < label.sum() < len(label):
+        return ToxicityModel(np.zeros(SLOTS), -30.0 if not label.any() else 0.0)
+    pairs, times = (np.concatenate([np.asarray(own, np.int64) for own in texts[name]]) for name in ("pairs", "times"))
+    home = np.repeat(np.arange(len(texts)), texts["pairs"].map(len))
     used, slot = np.unique(pairs % SLOTS, return_inverse=True)
-    sentence = pairs // SLOTS
+    # Sentences without any of the slots are alike, so their number is enough.
+    known, sentence = np.unique(home << 40 | pairs // SLOTS, return_inverse=True)
+    home = known >> 40
+    bare = texts["sentences"].to_numpy() - np.bincount(home, minlength=len(texts))
     weights, bias = np.zeros(len(used)), -5.0
     gathered, gathered_bias = np.full(len(used), 1e-6), 1e-6
     for _ in range(steps):
-        odds = np.bincount(sentence, weights[slot] * times, minlength=seen) + bias
-        total = np.bincount(home, np.logaddexp(0, odds), minlength=len(texts))
+        odds = np.bincount(sentence, weights[slot] * times, minlength=len(known)) + bias
+        total = np.bincount(home, np.logaddexp(0, odds), minlength=len(texts)) + bare * np.logaddexp(0, bias)
         # Slope of the log-loss in the summed -log(1 - p) of a text's sentences.
         slope = np.where(label > 0, -1 / np.maximum(np.expm1(np.minimum(total, 50)), 1e-3), 1.0)
         pull = slope[home] / (1 + np.exp(-np.clip(odds, -50, 50)))
+        bias_pull = pull.sum() + (slope * bare).sum() / (1 + np.exp(-bias))
         gradient = np.bincount(slot, pull[sentence] * times, minlength=len(used)) + decay * weights
         gathered += gradient**2
-        gathered_bias += pull.sum() ** 2
+        gathered_bias += bias_pull**2
         weights -= 0.3 * gradient / np.sqrt(gathered)
-        bias -= 0.3 * pull.sum() / np.sqrt(gathered_bias)
+        bias -= 0.3 * bias_pull / np.sqrt(gathered_bias)
     full = np.zeros(SLOTS)
     full[used] = weights
     return ToxicityModel(full, float(bias))
@@ -140,17 +154,44 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Fit on about ``per_label`` toxic and as many clean documents, chosen by a hash of their ids.
 
-    Documents without a label, id or text are not used.
+    Documents without an id, a text or a label are not used, nor are those whose labels contradict each other.  Texts
+    stay in the executors: only the places of telling words come to Spark's driver.
     """
+    ship_package(spark)
     marks = labels.select(column(id_column).alias("id"), column(label_column).cast("int").alias("toxic"))
-    marks = marks.where("id is not null and toxic in (0, 1)").dropDuplicates(["id"])
+    marks = marks.where("id is not null and toxic in (0, 1)").groupBy("id").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("most"))
+    marks = marks.where("toxic = most").drop("most")
     own = docs.select(column(id_column).alias("id"))
     sizes = {row["toxic"]: row["count"] for row in marks.join(own, "id", "left_semi").groupBy("toxic").count().collect()}
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / float(1 << 20)
     share = F.when(F.col("toxic") == 1, per_label / max(sizes.get(1, 1), 1)).otherwise(per_label / max(sizes.get(0, 1), 1))
     texts = docs.select(column(id_column).alias("id"), column(text_column).alias("text")).where("text is not null")
-    drawn = texts.join(marks.where(draw < share), "id").select("id", "toxic", "text").orderBy("id", "text").toPandas()
-    return fit_toxicity(list(drawn["text"]), drawn["toxic"].to_numpy())
+
+    def counted(frames):
+        for frame in frames:
+            found = sentence_slots(list(frame["text"]))
+            yield frame[["id", "toxic"]].assign(**{name: found[name].to_numpy() for name in found})
+
+    kind = docs.schema[id_column].dataType.simpleString()
+    drawn = texts.join(marks.where(draw < share), "id").select("id", "toxic", "text")
+    drawn = drawn.mapInPandas(counted, f"id {kind}, toxic int, sentences long, pairs array<long>, times array<long>")
+    drawn = written(spark, drawn, "labelled-sentences")
+    seen = {row["toxic"]: row["count"] for row in drawn.groupBy("toxic").count().collect()}
+    slots = drawn.select("toxic", F.explode(F.array_distinct(F.transform("pairs", lambda pair: pair % SLOTS))).alias("slot"))
+    spread = slots.groupBy("slot").agg(*[F.count_if(F.col("toxic") == i).alias(name) for i, name in enumerate(("in_clean", "in_toxic"))])
+    telling = spread.where(is_telling(F.col("in_toxic"), F.col("in_clean"), seen.get(1, 0), seen.get(0, 0)))
+    chosen = np.zeros(SLOTS, bool)
+    chosen[telling.select("slot").toPandas()["slot"].to_numpy(np.int64)] = True
+    held = spark.sparkContext.broadcast(chosen)  # fixed size: one bit of information per slot
+
+    def told(frames):
+        for frame in frames:
+            kept = [held.value[np.asarray(pairs, np.int64) % SLOTS] for pairs in frame["pairs"]]
+            cut = {name: [np.asarray(own)[keep] for own, keep in zip(frame[name], kept)] for name in ("pairs", "times")}
+            yield frame.assign(**cut)
+
+    rows = drawn.mapInPandas(told, drawn.schema).orderBy("id", "sentences").toPandas()
+    return fit_toxicity(rows, rows["toxic"].to_numpy())
 
 
 def toxicity(spark: SparkSession, model: ToxicityModel):

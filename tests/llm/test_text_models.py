@@ -109,7 +109,7 @@ def test_language_stage_keeps_all_texts_with_letters(spark, make_docs):
     assert languages(labelled + fresh + empty) == {i: lang for i, _, lang in labelled} | {100: "xa", 101: "yb"}
 
 
-def test_toxic_sentences_are_learned_from_document_labels():
+def test_toxic_sentences_are_learned_from_document_labels(spark, make_docs):
     draw = random.Random(2)
     words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(300)]
     insults = ["blarg", "snorf", "quibz"]  # made up for the test
@@ -121,7 +121,12 @@ def test_toxic_sentences_are_learned_from_document_labels():
         return ". ".join(map(" ".join, parts))
 
     label = np.array([i % 4 == 0 for i in range(1200)])
-    model = toxicity.fit_toxicity([text(t) for t in label], label)
+    docs = [(i, text(t)) for i, t in enumerate(label)]
+    odd = [(5000, "blarg " * 50_000), (5001, None), (None, "snorf snorf"), (5002, "")]
+    # Contradicting, missing and unknown labels must not matter.
+    marks = [(i, int(t)) for i, t in enumerate(label)] + [(5000, 0), (5000, 1), (5001, 1), (5002, 0), (None, 0), (7, None), (9999, 1)]
+    labels = spark.createDataFrame(marks, "doc_id long, toxic int")
+    model = toxicity.learn_toxicity(spark, make_docs(docs + odd), labels)
     fresh = [text(t) for t in label]
     found = model.score(fresh)
     assert np.mean([(score >= 0.7) == t for (score, _), t in zip(found, label)]) > 0.97
@@ -130,9 +135,11 @@ def test_toxic_sentences_are_learned_from_document_labels():
     assert all(0 <= score < 0.7 and not spans for score, spans in model.score([None, "", "?!"]))
 
 
-def test_toxicity_without_labels_or_with_one_label():
-    assert toxicity.fit_toxicity([], np.array([])).score(["text"])[0][0] < 0.7
-    assert toxicity.fit_toxicity(["a b"], np.array([False])).score(["text"])[0][0] < 0.7
+def test_toxicity_without_labels_or_with_one_label(spark, make_docs):
+    docs = make_docs([(1, "a b")])
+    for marks in ([], [(1, 0)]):
+        model = toxicity.learn_toxicity(spark, docs, spark.createDataFrame(marks, "doc_id long, toxic int"))
+        assert model.score(["text"])[0][0] < 0.7
 
 
 PATTERNS = {
