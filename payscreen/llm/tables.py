@@ -77,14 +77,17 @@ def joined_digests(rows: DataFrame, key: str, value: str) -> DataFrame:
     def digest(frames):
         current, state = None, None
         for frame in frames:
-            for name, own in frame.groupby(key, sort=False, dropna=False)[value]:
-                text = ",".join(map(str, own)).encode()
-                if state is not None and name == current:
+            names, texts, done = frame[key].to_list(), frame[value].astype(str).to_list(), []
+            edges = [0, *(i for i in range(1, len(names)) if names[i] != names[i - 1]), len(names)]
+            for start, end in zip(edges, edges[1:] if names else []):
+                text = ",".join(texts[start:end]).encode()
+                if state is not None and names[start] == current:
                     state.update(b"," + text)
                     continue
                 if state is not None:
-                    yield pd.DataFrame({key: [current], "sha256": [state.hexdigest()]})
-                current, state = name, hashlib.sha256(text)
+                    done.append((current, state.hexdigest()))
+                current, state = names[start], hashlib.sha256(text)
+            yield pd.DataFrame(done, columns=[key, "sha256"])
         if state is not None:
             yield pd.DataFrame({key: [current], "sha256": [state.hexdigest()]})
 
