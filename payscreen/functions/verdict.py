@@ -2,7 +2,7 @@
 
 The verdict is ``is_fraud OR amount > threshold`` in three-valued logic: an
 upstream flag that is NULL (a V1 record) with a low amount gives NULL, not
-false.  A NULL amount is never high; NaN ranks above every number.
+false, and so does a false flag with a NULL amount.  NaN ranks above every number.
 """
 
 from __future__ import annotations
@@ -25,9 +25,8 @@ def is_high_amount(amount: Column, threshold: float = AMOUNT_THRESHOLD) -> Colum
 
 
 def verdict(is_fraud: Column, amount: Column, threshold: float = AMOUNT_THRESHOLD) -> Column:
-    """Upstream flag OR high amount, three-valued; a NULL amount is not high."""
-    high = F.coalesce(is_high_amount(amount, threshold), F.lit(False))
-    return is_fraud | high
+    """Upstream flag OR high amount, three-valued."""
+    return is_fraud | is_high_amount(amount, threshold)
 
 
 def verdict_reason(is_fraud: Column, fraud_reason: Column, amount: Column,

@@ -155,27 +155,27 @@ _AMOUNT_AND_FLAG = _OBJECTS + """
 # threshold_backtest: per threshold, messages with amount above it, true verdicts and NULL verdicts.
 THRESHOLD_OUTCOMES = _AMOUNT_AND_FLAG + """
 SELECT 1000.0 AS threshold, count(*) FILTER (WHERE amount > 1000.0) AS amount_flags,
-       count(*) FILTER (WHERE is_fraud OR coalesce(amount > 1000.0, false)) AS verdict_true,
-       count(*) FILTER (WHERE (is_fraud OR coalesce(amount > 1000.0, false)) IS NULL) AS verdict_null FROM d
+       count(*) FILTER (WHERE is_fraud OR amount > 1000.0) AS verdict_true,
+       count(*) FILTER (WHERE (is_fraud OR amount > 1000.0) IS NULL) AS verdict_null FROM d
 UNION ALL
 SELECT 2000.0 AS threshold, count(*) FILTER (WHERE amount > 2000.0) AS amount_flags,
-       count(*) FILTER (WHERE is_fraud OR coalesce(amount > 2000.0, false)) AS verdict_true,
-       count(*) FILTER (WHERE (is_fraud OR coalesce(amount > 2000.0, false)) IS NULL) AS verdict_null FROM d
+       count(*) FILTER (WHERE is_fraud OR amount > 2000.0) AS verdict_true,
+       count(*) FILTER (WHERE (is_fraud OR amount > 2000.0) IS NULL) AS verdict_null FROM d
 UNION ALL
 SELECT 3000.0 AS threshold, count(*) FILTER (WHERE amount > 3000.0) AS amount_flags,
-       count(*) FILTER (WHERE is_fraud OR coalesce(amount > 3000.0, false)) AS verdict_true,
-       count(*) FILTER (WHERE (is_fraud OR coalesce(amount > 3000.0, false)) IS NULL) AS verdict_null FROM d
+       count(*) FILTER (WHERE is_fraud OR amount > 3000.0) AS verdict_true,
+       count(*) FILTER (WHERE (is_fraud OR amount > 3000.0) IS NULL) AS verdict_null FROM d
 UNION ALL
 SELECT 5000.0 AS threshold, count(*) FILTER (WHERE amount > 5000.0) AS amount_flags,
-       count(*) FILTER (WHERE is_fraud OR coalesce(amount > 5000.0, false)) AS verdict_true,
-       count(*) FILTER (WHERE (is_fraud OR coalesce(amount > 5000.0, false)) IS NULL) AS verdict_null FROM d
+       count(*) FILTER (WHERE is_fraud OR amount > 5000.0) AS verdict_true,
+       count(*) FILTER (WHERE (is_fraud OR amount > 5000.0) IS NULL) AS verdict_null FROM d
 UNION ALL
 SELECT 10000.0 AS threshold, count(*) FILTER (WHERE amount > 10000.0) AS amount_flags,
-       count(*) FILTER (WHERE is_fraud OR coalesce(amount > 10000.0, false)) AS verdict_true,
-       count(*) FILTER (WHERE (is_fraud OR coalesce(amount > 10000.0, false)) IS NULL) AS verdict_null FROM d
+       count(*) FILTER (WHERE is_fraud OR amount > 10000.0) AS verdict_true,
+       count(*) FILTER (WHERE (is_fraud OR amount > 10000.0) IS NULL) AS verdict_null FROM d
 """
 
-# fraud_verdict: upstream flag OR amount above 5000 (three-valued; a NULL amount is not high), with the reason text.
+# fraud_verdict: upstream flag OR amount above 5000 (three-valued), with the reason text.
 LIVE_VERDICTS = _OBJECTS + """
 , d AS (SELECT "partition", "offset",
     CASE WHEN is_object THEN try(json_extract_string(t, '$.transaction_id')) END AS transaction_id,
@@ -189,7 +189,7 @@ LIVE_VERDICTS = _OBJECTS + """
          WHEN try(json_extract_string(t, '$.amount')) IN ('-Infinity', '-INF') THEN CAST('-Infinity' AS DOUBLE)
     END AS amount
   FROM o),
-s AS (SELECT *, coalesce(amount > 5000.0, false) AS high FROM d)
+s AS (SELECT *, amount > 5000.0 AS high FROM d)
 SELECT "partition", "offset", transaction_id, is_fraud, fraud_reason, amount,
        is_fraud OR high AS is_fraud_detected,
        CASE WHEN is_fraud OR high

@@ -11,7 +11,7 @@ CASES = [
     (None, None, 5000.01, True, "Spark: High Amount"),
     (False, "none", 5000.0, False, "none"),
     (False, "none", 6000.0, True, "Spark: High Amount"),
-    (False, "none", None, False, "none"),
+    (False, "none", None, None, "none"),
     (None, None, None, None, "none"),
     (True, "anomaly_detected", 100.0, True, "Producer: anomaly_detected | "),
     (True, "anomaly_detected", None, True, "Producer: anomaly_detected | "),
