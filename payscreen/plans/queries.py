@@ -20,9 +20,10 @@ from payscreen.functions.verdict import is_high_amount
 from payscreen.operators import alerts, decode, dedup, evolve, reports, rules
 from payscreen.operators import card_windows as cw
 from payscreen.operators.lookback import earlier_counts
-from payscreen.plans import alert_jobs, jobs
+from payscreen.plans import alert_jobs, curated, jobs
 from payscreen.schema import V2_COLUMNS
 from payscreen.sources import alert_store, lake
+from payscreen.sources import avro_topic as avro_messages
 from payscreen.sources.topic import read_landed_topic
 from payscreen.session import new_work_dir, table_path
 
@@ -472,3 +473,37 @@ def customer_card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_category_fraud_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event day and merchant category: messages, live-verdict alerts and their rate."""
     return reports.category_fraud_daily(alerts.score(decode.decode_messages(_messages(spark, data_dir), keep=())))
+
+
+# --- One clean history --------------------------------------------------------
+
+def curated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive and topic as one clean table: checked, each transaction once, in the V2 shape."""
+    work = new_work_dir(spark, "curated")
+    clean, _ = curated.curated_transactions_job(
+        spark, _history(spark, data_dir), _messages(spark, data_dir), f"{work}/clean", f"{work}/quarantine")
+    return clean
+
+
+def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-person transactions that the customer cannot have reached from the one before."""
+    return curated.impossible_travel(curated_transactions(spark, data_dir))
+
+
+def missed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts of all rules over archive and topic that neither alert output holds, delivered to both."""
+    work = new_work_dir(spark, "missed-alerts")
+    stored = _alert_docs(spark, data_dir).select("transaction_id")
+    published = alert_store.decode_alert_feed(_alert_feed(spark, data_dir)).select("transaction_id")
+    return curated.missed_alerts_job(
+        spark, curated_transactions(spark, data_dir), f"{work}/outbox",
+        curated.AlertOutput(f"{work}/store", lambda: stored, "parquet"),
+        curated.AlertOutput(f"{work}/topic", lambda: published, "text"),
+    )
+
+
+def avro_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic moved to Avro messages with schema ids, read back by a V2 consumer."""
+    path = new_work_dir(spark, "avro-topic")
+    avro_messages.avro_topic_job(spark, _messages(spark, data_dir), path)
+    return avro_messages.read_avro_topic(spark, spark.read.parquet(path))

@@ -42,36 +42,39 @@ _PRIMITIVES = {T.StringType: "string", T.LongType: "long", T.DoubleType: "double
 _RECORD_NAMES = {"location": "Location", "customer_profile": "CustomerProfile"}
 
 
-def _avro_type(field: T.StructField, path: str):
+def _avro_type(field: T.StructField, path: str, nullable_defaults: bool):
     if field.name in _ENUMS and "." not in path:
         name, symbols = _ENUMS[field.name]
         return {"type": "enum", "name": name, "symbols": list(symbols)}
     dtype = field.dataType
     if isinstance(dtype, T.StructType):
         return {"type": "record", "name": _RECORD_NAMES[field.name],
-                "fields": [_avro_field(f, f"{path}.{f.name}") for f in dtype.fields]}
+                "fields": [_avro_field(f, f"{path}.{f.name}", nullable_defaults) for f in dtype.fields]}
     if isinstance(dtype, T.MapType):
         return {"type": "map", "values": "string"}
     return _PRIMITIVES[type(dtype)]
 
 
-def _avro_field(field: T.StructField, path: str) -> dict:
-    base = _avro_type(field, path)
+def _avro_field(field: T.StructField, path: str, nullable_defaults: bool) -> dict:
+    base = _avro_type(field, path, nullable_defaults)
     if path in _DEFAULTS:
-        return {"name": field.name, "type": [base, "null"], "default": _DEFAULTS[path]}
+        return {"name": field.name, "type": [base, "null"] if nullable_defaults else base, "default": _DEFAULTS[path]}
     if path in _OPTIONAL:
         return {"name": field.name, "type": ["null", base], "default": None}
     return {"name": field.name, "type": base}
 
 
-def avro_schema(version: str) -> str:
-    """The Avro schema (JSON text) of transaction version 'V1' or 'V2'."""
+def avro_schema(version: str, nullable_defaults: bool = True) -> str:
+    """The Avro schema (JSON text) of transaction version 'V1' or 'V2'.
+
+    Stored rows may hold NULL in fields with a default; messages may not (``nullable_defaults=False``).
+    """
     spark_schema = S.TRANSACTION_V1 if version == "V1" else S.TRANSACTION_V2
     record = {
         "type": "record",
         "name": "Transaction",
         "namespace": NAMESPACE,
-        "fields": [_avro_field(f, f.name) for f in spark_schema.fields],
+        "fields": [_avro_field(f, f.name, nullable_defaults) for f in spark_schema.fields],
     }
     return json.dumps(record)
 

@@ -50,13 +50,13 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str =
 
 def publish_messages(messages: DataFrame, path: str | None = None, topic: str = "transactions",
                      fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
-    """Publish ``key``/``value`` messages to a topic.
+    """Publish ``key``/``value`` messages, with their ``headers`` if they have any, to a topic.
 
     With ``fmt="kafka"`` the messages go to ``topic`` on the broker named in
     ``options`` (``kafka.bootstrap.servers``); otherwise they are appended to
     ``path`` as a landed-topic stand-in.
     """
-    writer = messages.select("key", "value").write.options(**(options or {}))
+    writer = messages.select("key", "value", *[c for c in messages.columns if c == "headers"]).write.options(**(options or {}))
     if fmt == "kafka":
         writer.format("kafka").option("topic", topic).save()
     else:
