@@ -20,7 +20,7 @@ from payscreen.functions.verdict import is_high_amount
 from payscreen.operators import alerts, decode, dedup, evolve, reports, rules
 from payscreen.operators import card_windows as cw
 from payscreen.operators.lookback import earlier_counts
-from payscreen.plans import alert_jobs, curated, jobs
+from payscreen.plans import alert_jobs, curated, jobs, risk_model
 from payscreen.schema import V2_COLUMNS
 from payscreen.sources import alert_store, lake
 from payscreen.sources import avro_topic as avro_messages
@@ -507,3 +507,10 @@ def avro_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_dir(spark, "avro-topic")
     avro_messages.avro_topic_job(spark, _messages(spark, data_dir), path)
     return avro_messages.read_avro_topic(spark, spark.read.parquet(path))
+
+
+def learned_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk scores of the live messages by a model learned from the labelled archive."""
+    path, history = new_work_dir(spark, "risk-model"), _history(spark, data_dir)
+    risk_model.train_risk_model(history, path)
+    return risk_model.score_messages(spark, history, _messages(spark, data_dir), path)
