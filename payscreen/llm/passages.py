@@ -33,6 +33,9 @@ from pyspark.sql import functions as F
 from payscreen.llm.tables import address, column, written
 from payscreen.session import ship_package
 
+#: Stands for a missing id.
+NO_ID = -(2**63)
+
 #: The bitmap of anchors has 2^28 bits (32 MB) at any size of the corpus, sent around in parts of 2^20.
 SLOT_BITS, PART_BITS = 28, 20
 #: Rows of a file that form one block, and units of a document looked at together.
@@ -121,7 +124,8 @@ def blocks_of(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(
         at["file"].alias("file"),
         F.floor(at["row"] / BLOCK).alias("block"),
-        column(id_column).cast("long").alias("id"),
+        # In pandas one NULL would turn all ids into floating-point numbers.
+        F.coalesce(column(id_column).cast("long"), F.lit(NO_ID)).alias("id"),
         F.coalesce(column(text_column).cast("string"), F.lit("")).alias("text"),
     )
 
@@ -132,7 +136,7 @@ def common_anchors(search: Search, blocks: DataFrame) -> tuple[np.ndarray, int]:
     def seen(frames):
         for frame in frames:
             found = [np.zeros(0, np.uint32)]
-            for text in frame["text"][frame["id"].notna()]:
+            for text in frame["text"][frame["id"] != NO_ID]:
                 parts = [np.unique(slots(anchors)) for anchors in search.anchors(search.units(text)[1])]
                 found += parts if len(parts) < 2 else [np.unique(np.concatenate(parts))]
             slot, times = np.unique(np.concatenate(found), return_counts=True)
@@ -196,7 +200,7 @@ def repeated_windows(search: Search, blocks: DataFrame, held: Broadcast, anchors
 
     def extend(frames):
         for frame in frames:
-            for (file, block), rows in frame[frame["id"].notna()].groupby(["file", "block"], sort=False):
+            for (file, block), rows in frame[frame["id"] != NO_ID].groupby(["file", "block"], sort=False):
                 found, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
                 for doc, text in zip(rows["id"], rows["text"]):
                     found.append(np.unique(candidates(search, held.value, search.units(text)[1])[1]))
@@ -261,7 +265,8 @@ def remove_repeats(search: Search, blocks: DataFrame, held: Broadcast, repeated:
         texts = [search.units(text) for text in own["text"]]
         windows = [candidates(search, held.value, numbers)[:2] for _, numbers in texts]
         sizes = [len(starts) for starts, _ in windows]
-        rank = own["id"].rank(method="dense").fillna(0).to_numpy(np.int64)  # 0: no id
+        ids, rank = np.unique(own["id"], return_inverse=True)
+        rank = rank + (ids[0] != NO_ID)  # 0: no id
         owner, (distinct, which) = np.repeat(rank, sizes), np.unique(np.concatenate([w for _, w in windows]), return_inverse=True)
         least = np.full(len(distinct), len(own) + 1)
         np.minimum.at(least, which[owner > 0], owner[owner > 0])
@@ -275,7 +280,8 @@ def remove_repeats(search: Search, blocks: DataFrame, held: Broadcast, repeated:
         return pd.DataFrame(out, columns=REST_COLUMNS)
 
     key = ["file", "block"]
-    return blocks.groupBy(key).cogroup(repeated.groupBy(key)).applyInPandas(remove, REST)
+    rest = blocks.groupBy(key).cogroup(repeated.groupBy(key)).applyInPandas(remove, REST)
+    return rest.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def drop_repeated_passages(

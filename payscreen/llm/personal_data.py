@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import SparkSession
@@ -55,7 +56,8 @@ def plain_spans(text: str) -> list[tuple[int, int, str]]:
     """
     spans = [(a, b, "email") for a, b in _emails(text)] if "@" in text else []
     for m in _ADDRESS.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) < 256 for part in m[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in m[0].split(".")]
+        if all(len(part) < 4 and int(part) < 256 for part in parts):
             spans.append((*m.span(), "ip"))
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
@@ -84,7 +86,8 @@ _SPELLED = {word: str(digit) for digit, words in enumerate(DIGIT_WORDS) for word
 
 _WORD = "|".join(sorted(_SPELLED, key=len, reverse=True))
 _AT, _DOT = r"(?:at|arroba|arobase)", r"(?:dot|punkt|point|punto)"
-_OPENED, _CLOSED = r"\s*[(\[{<]\s*", r"\s*[)\]}>]\s*"
+# White space is only tried from where it begins, so long runs of it take no longer than other text.
+_OPENED, _CLOSED = r"(?:(?<!\s)\s++)?[(\[{<]\s*+", r"\s*+[)\]}>]\s*+"
 #: What follows an "at" that is only a word: a domain with a disguised dot.
 _HOST = rf"[A-Za-z0-9-]{{1,63}}(?:{_OPENED}(?:{_DOT}|\.){_CLOSED}|\s+{_DOT}\s+)[A-Za-z]"
 #: A domain as usual, or with a dot disguised further on.  "At" may then be a word of a sentence.
@@ -141,8 +144,14 @@ _DIGITS = frozenset("0123456789")
 _NUMBER_WORDS = frozenset({*_SPELLED, "dot", "punkt", "point", "punto", "plus"})
 _BRACKETED = re.compile(rf"[(\[{{<]\s*(?:{_AT}|ät|{_DOT}|\.)\s*[)\]}}>]")
 _SAID_AT = re.compile(rf"\s{_AT}\s+(?:{_HOST}|{_PLAIN_HOST})", re.IGNORECASE)
-#: A sign with white space beside it, or a word to rewrite in the domain after it.
-_BROKEN_AT = re.compile(rf"\s@|@\s|@[\w.-]*[\s-]*\b(?:{_WORD}|{_DOT})\b", re.IGNORECASE)
+#: A sign with what may be its domain, up to the first word after a break.
+_AFTER_AT = re.compile(r"@[\w.-]*+[\s-]*+\w*+")
+_REWRITTEN_WORD = re.compile(rf"\b(?:{_WORD}|{_DOT})\b", re.IGNORECASE)
+
+
+def _broken_at(text: str) -> bool:
+    """Whether a sign has white space beside it, or a word to rewrite in the domain after it."""
+    return bool(re.search(r"\s@|@\s", text)) or any(_REWRITTEN_WORD.search(m[0]) for m in _AFTER_AT.finditer(text))
 
 
 @lru_cache(maxsize=1)
@@ -159,7 +168,7 @@ def may_hide(text: str) -> bool:
     if not text.isascii() and not _letters().isdisjoint(text):
         return True
     low = text.lower()
-    if _BRACKETED.search(low) or _SAID_AT.search(low) or "@" in low and _BROKEN_AT.search(low):
+    if _BRACKETED.search(low) or _SAID_AT.search(low) or "@" in low and _broken_at(low):
         return True
     # A rewritten number has a word for a digit or sign next to another such word or to written digits.
     words = _WORDS.findall(low)
@@ -214,19 +223,23 @@ class Rewritten:
 def all_spans(text: str | None) -> list[tuple[int, int, str, bool]]:
     """(start, end, kind, disguised) of personal data in a text; NULL counts as empty.
 
-    All plain spans stay as they are; disguised ones are added where they
-    overlap no plain one.
+    All plain spans stay as they are.  Disguised ones are added where they overlap no
+    plain one, and so is an e-mail address that goes on in disguise after a plain one ends.
     """
     text = text or ""
     plain = plain_spans(text)
     spans = [(*span, False) for span in plain]
     if may_hide(text):
+        reached = list(accumulate((end for _, end, _ in plain), max))
         rewritten = Rewritten(text)
         for start, end, kind in plain_spans(rewritten.text):
             a, b = rewritten.source(start, end)
-            near = bisect_right(plain, (b,))
-            # Plain spans are short and in order, so one that overlaps is among the last before the end.
-            if not any(x < b and a < y for x, y, _ in plain[max(0, near - 8) : near]):
+            near, same = bisect_left(plain, (b,)), []
+            while near and reached[near - 1] > a:
+                near -= 1
+                if plain[near][1] > a:
+                    same.append(plain[near])
+            if not same or kind == "email" and (a, b, kind) not in same and all(a <= x and y <= b for x, y, _ in same):
                 spans.append((a, b, kind, True))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 

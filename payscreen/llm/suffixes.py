@@ -27,8 +27,10 @@ import xxhash
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payscreen.llm.passages import (
+    NO_ID,
     REST,
     REST_COLUMNS,
     SEGMENT,
@@ -131,9 +133,9 @@ def repeated_strings(search: Search, blocks: DataFrame, held: Broadcast, anchors
     def cut(frames):
         pack = zstandard.ZstdCompressor(level=1).compress
         for frame in frames:
-            for (file, block), rows in frame[frame["id"].notna()].groupby(["file", "block"], sort=False):
+            for (file, block), rows in frame[frame["id"] != NO_ID].groupby(["file", "block"], sort=False):
                 found: dict[int, dict[tuple[bytes, int], int]] = {}
-                for doc, text in sorted(zip(rows["id"].astype(int), rows["text"]), reverse=True, key=lambda r: r[0]):
+                for doc, text in sorted(zip(rows["id"], rows["text"]), reverse=True, key=lambda r: r[0]):
                     units, numbers = search.units(text)
                     for own, begins, ends, fronts in pieces(search, held.value, numbers):
                         bucket = (own >> np.uint64(7)) % np.uint64(buckets)
@@ -201,7 +203,7 @@ def remove_strings(search: Search, blocks: DataFrame, held: Broadcast, repeated:
         for doc, text in zip(own["id"], own["text"]):
             units, numbers = search.units(text)
             begins, digests, sizes = [], [], []
-            for _, first, last, _ in pieces(search, held.value, numbers) if pd.notna(doc) else ():
+            for _, first, last, _ in pieces(search, held.value, numbers) if doc != NO_ID else ():
                 begins += first.tolist()
                 sizes += (last - first).tolist()
                 digests += [xxhash.xxh64_intdigest(units[i:j]) for i, j in zip(first.tolist(), last.tolist())]
@@ -225,7 +227,8 @@ def remove_strings(search: Search, blocks: DataFrame, held: Broadcast, repeated:
         return pd.DataFrame(out, columns=REST_COLUMNS)
 
     key = ["file", "block"]
-    return blocks.groupBy(key).cogroup(repeated.groupBy(key)).applyInPandas(remove, REST)
+    rest = blocks.groupBy(key).cogroup(repeated.groupBy(key)).applyInPandas(remove, REST)
+    return rest.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def drop_repeated_bytes(

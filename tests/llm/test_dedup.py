@@ -113,6 +113,11 @@ def test_connected_finds_long_chains(spark):
     assert {r["node"]: r["root"] for r in found} == {**{i: 0 for i in range(1, 41)}, 150: 100, 200: 100}
 
 
+def with_large_ids(rows):
+    """Two more copies under ids that floating-point numbers cannot tell apart."""
+    return rows + [(2**60 + 2, rows[60][1]), (2**60 + 1, rows[60][1] + " once more")]
+
+
 def remove_by_force(rows, window, split, join):
     first = {}
     units = [split(text or "") for _, text, *_ in rows]
@@ -141,8 +146,9 @@ def small_batches(spark):
 
 def test_repeated_word_passages(spark, make_docs, odd_rows, monkeypatch, small_batches):
     monkeypatch.setattr(passages, "BUCKET", 500)
-    found = passages.drop_repeated_passages(spark, make_docs(odd_rows)).collect()
-    expected = remove_by_force(odd_rows, 13, WORD.findall, lambda kept: " ".join(kept).encode())
+    rows = with_large_ids(odd_rows)
+    found = passages.drop_repeated_passages(spark, make_docs(rows)).collect()
+    expected = remove_by_force(rows, 13, WORD.findall, lambda kept: " ".join(kept).encode())
     assert sorted((tuple(r[:4]) + (bytes(r["kept"]),) for r in found), key=str) == expected
     assert sum(r["n_removed"] for r in found) > 500
 
@@ -176,8 +182,9 @@ def test_first_least_prefers_the_first_of_equals():
 
 def test_repeated_byte_passages(spark, make_docs, odd_rows, monkeypatch, small_batches):
     monkeypatch.setattr(suffixes, "COLLECTION", 200)
-    found = suffixes.drop_repeated_bytes(spark, make_docs(odd_rows)).collect()
-    expected = remove_by_force(odd_rows, 50, lambda text: text.encode(), bytes)
+    rows = with_large_ids(odd_rows)
+    found = suffixes.drop_repeated_bytes(spark, make_docs(rows)).collect()
+    expected = remove_by_force(rows, 50, lambda text: text.encode(), bytes)
     assert sorted((tuple(r[:4]) + (bytes(r["kept"]),) for r in found), key=str) == expected
 
 

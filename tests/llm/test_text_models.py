@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -199,6 +200,20 @@ def test_disguised_personal_data_is_mapped_back(hidden, kind):
     assert personal_data.all_spans(text) == [(5, 13, "ip", False), (start, start + len(hidden), kind, True)]
 
 
+def test_long_runs_take_no_longer_than_other_text():
+    texts = ["0" * 5000 + ".1.1.1", "x@" + "-" * 100_000, "a (at) b" + " " * 100_000 + "!", "@ " + "\t" * 100_000 + "x", "1 2-" * 50_000, "( " * 50_000]
+    for text in texts:
+        start = time.process_time()
+        found = personal_data.all_spans(text)
+        assert time.process_time() - start < 1, text[:20]
+        assert len(found) == text.startswith("0")
+
+
+def test_an_address_that_goes_on_in_disguise_is_added_whole():
+    text = "write to john@mail.example dot com today"
+    assert personal_data.all_spans(text) == [(9, 26, "email", False), (9, 34, "email", True)]
+
+
 def test_said_at_needs_a_name_or_a_cue():
     for cue in ["mail ", "Contact: ", "my e-mail is "]:
         assert personal_data.all_spans(f"{cue}john at example.com") == [(len(cue), len(cue) + 19, "email", True)]
