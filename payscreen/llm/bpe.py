@@ -55,7 +55,7 @@ class Recent(dict):
 class BytePairCoder:
     """Encodes and decodes with one vocabulary; ids are packed as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = PIECES, remembered: int = 80_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = PIECES, remembered: int = 150_000):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.pieces = regex.compile(pattern)
@@ -64,8 +64,8 @@ class BytePairCoder:
         self.entries = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for text, rank in self.by_text.items():
             self.entries.add_word(text, rank)
-        # A pair of tokens takes about 100 bytes and a short piece 200, so each memory stays below 50 MB.
-        self.joined = Recent(self.may_join, 3 * remembered)
+        # A pair of tokens takes about 100 bytes and a short piece 200, so both memories together stay below 100 MB.
+        self.joined = Recent(self.may_join, remembered)
         self.short = Recent(self.pack, remembered)
 
     def encode(self, text: str) -> bytes:
