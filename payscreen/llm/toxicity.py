@@ -161,8 +161,8 @@ def learn_toxicity(
     marks = labels.select(column(id_column).alias("id"), column(label_column).cast("int").alias("toxic"))
     marks = marks.where("id is not null and toxic in (0, 1)").groupBy("id").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("most"))
     marks = marks.where("toxic = most").drop("most")
-    own = docs.select(column(id_column).alias("id"))
-    sizes = {row["toxic"]: row["count"] for row in marks.join(own, "id", "left_semi").groupBy("toxic").count().collect()}
+    marks = marks.join(docs.select(column(id_column).alias("id")), "id", "left_semi")
+    sizes = {row["toxic"]: row["count"] for row in marks.groupBy("toxic").count().collect()}
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / float(1 << 20)
     share = F.when(F.col("toxic") == 1, per_label / max(sizes.get(1, 1), 1)).otherwise(per_label / max(sizes.get(0, 1), 1))
     texts = docs.select(column(id_column).alias("id"), column(text_column).alias("text")).where("text is not null")
@@ -173,7 +173,8 @@ def learn_toxicity(
             yield frame[["id", "toxic"]].assign(**{name: found[name].to_numpy() for name in found})
 
     kind = docs.schema[id_column].dataType.simpleString()
-    drawn = texts.join(marks.where(draw < share), "id").select("id", "toxic", "text")
+    # About 2 * per_label rows, whatever the size of the tables, so no text needs to be shuffled.
+    drawn = texts.join(F.broadcast(marks.where(draw < share)), "id").select("id", "toxic", "text")
     drawn = drawn.mapInPandas(counted, f"id {kind}, toxic int, sentences long, pairs array<long>, times array<long>")
     drawn = written(spark, drawn, "labelled-sentences")
     seen = {row["toxic"]: row["count"] for row in drawn.groupBy("toxic").count().collect()}
