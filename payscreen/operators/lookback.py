@@ -32,6 +32,10 @@ from pyspark.sql import functions as F
 
 from payscreen.config import LOOKBACK_BUCKET_MS
 from payscreen.functions import money
+from payscreen.operators.running import totals_before
+
+# Buckets that one task cumulates when there are no keys to spread them by.
+BUCKETS_AT_ONCE = 3600
 
 # Position of a data row or probe among rows of the same time.
 BEFORE_TIES = 0   # probe: rows strictly before this time
@@ -98,11 +102,15 @@ def prefix_at_probes(data: DataFrame, probes: DataFrame | None, keys: Sequence[s
         if probes is not None:
             bucket_rows = bucket_rows.unionByName(probes.select(*keys, bucket, *zeros))
         bucket_totals = bucket_rows.groupBy(*keys, "_b").agg(*[F.sum(v).alias(v) for v in values])
-    below = (Window.partitionBy(*keys) if keys else Window).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    if keys:
+        below = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+        earlier = {v: F.sum(v).over(below) for v in values}
+    else:
+        # Without keys one task would see every bucket, so buckets are cumulated within groups of them first.
+        bucket_totals = totals_before(bucket_totals, [], ["_b"], values, BUCKETS_AT_ONCE)
+        earlier = {v: F.col(f"before_{v}").cast(types[v]) for v in values}
     bucket_below = bucket_totals.select(
-        *keys, "_b",
-        *[F.coalesce(F.sum(v).over(below), F.lit(0).cast(types[v])).alias(f"_below{v}") for v in values],
-    )
+        *keys, "_b", *[F.coalesce(total, F.lit(0).cast(types[v])).alias(f"_below{v}") for v, total in earlier.items()])
     wanted = ranked.filter(F.col("_probe").isNotNull())
     return wanted.join(bucket_below, on=[*keys, "_b"], how="inner").select(
         "_owner", "_probe", *[(F.col(f"_below{v}") + F.col(f"_run{v}")).alias(v) for v in values]

@@ -14,6 +14,7 @@ from payscreen.functions.timecols import event_time, utc_date_of_millis
 from payscreen.functions.verdict import is_high_amount
 from payscreen.operators import card_windows, decode, evolve, rules
 from payscreen.operators.previous import great_circle_km, with_previous
+from payscreen.operators.running import totals_before
 from payscreen.schema import LAKE_PARTITION_COLUMNS, V2_COLUMNS
 from payscreen.session import new_work_dir
 from payscreen.sources import alert_store
@@ -155,3 +156,29 @@ def _outbox(spark: SparkSession, path: str, like: DataFrame) -> DataFrame | None
     if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
         return None
     return spark.read.schema(like.schema).parquet(path)
+
+
+def behaviour_anomalies(
+    transactions: DataFrame, least_earlier: int = 10, deviations: float = 3.0, least_deviation: float = 0.1
+) -> DataFrame:
+    """Transactions far above what the customer has spent before.
+
+    The measure is the mean and standard deviation of the logarithms of all earlier positive amounts, in order of
+    time and id.  Logarithms are summed as decimals, so the result does not depend on how rows are spread.
+    ``transactions`` is read several times and should be a table.
+    """
+    log = F.ln("amount")
+    spent = transactions.where("amount > 0").select(
+        "transaction_id", "customer_id", "timestamp", "amount", F.lit(1).cast("long").alias("n"),
+        log.cast("decimal(20,14)").alias("log"), (log * log).cast("decimal(20,14)").alias("square"),
+    )
+    running = totals_before(spent, ["customer_id"], ["timestamp", "transaction_id"], ["n", "log", "square"], C.DAY_WINDOW_MS)
+    mean = F.col("before_log").cast("double") / F.col("before_n")
+    running = running.where(F.col("before_n") >= least_earlier).withColumn("mean", mean)
+    variance = F.col("before_square").cast("double") / F.col("before_n") - F.col("mean") ** 2
+    deviation = F.greatest(F.sqrt(F.greatest(variance, F.lit(0.0))), F.lit(least_deviation))
+    limits = running.withColumn("limit_amount", F.exp(F.col("mean") + deviations * deviation))
+    return limits.where("amount > limit_amount").select(
+        "transaction_id", "customer_id", "timestamp", "amount", F.col("before_n").cast("long").alias("n_earlier"),
+        F.exp("mean").alias("typical_amount"), "limit_amount",
+    )

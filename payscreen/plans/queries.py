@@ -514,3 +514,8 @@ def learned_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     path, history = new_work_dir(spark, "risk-model"), _history(spark, data_dir)
     risk_model.train_risk_model(history, path)
     return risk_model.score_messages(spark, history, _messages(spark, data_dir), path)
+
+
+def behaviour_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions far above what the customer has spent before."""
+    return curated.behaviour_anomalies(curated_transactions(spark, data_dir))

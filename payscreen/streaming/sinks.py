@@ -8,7 +8,9 @@ are chosen with ``fmt``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -67,11 +69,15 @@ def start_alert_topic(scored: DataFrame, path: str, checkpoint: str, interval: s
     return _trigger(writer.format(fmt), interval).start(path)
 
 
+def print_partition(rows: Iterable[Row]) -> None:
+    """Print rows tab-separated."""
+    for row in rows:
+        print(*row, sep="\t", flush=True)
+
+
 def print_rows(frame: DataFrame) -> None:
-    """Print every row, tab-separated; one partition at a time is held on the driver."""
-    print(*frame.columns, sep="\t")
-    for row in frame.toLocalIterator():
-        print(*row, sep="\t")
+    """Print every row where it is, so the rows are found in the output of the executors."""
+    frame.foreachPartition(print_partition)
 
 
 def start_debug_view(scored: DataFrame, checkpoint: str, interval: str | None = C.ALERT_TRIGGER,

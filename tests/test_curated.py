@@ -115,3 +115,28 @@ def test_missed_alerts_reach_both_outputs_after_a_stop(spark, sf0001, tmp_path):
     flagged = {r["transaction_id"] for r in transactions.where("is_fraud").collect()}
     assert flagged == {i for i, reasons in fired.items() if "upstream_flag" in reasons}
     assert run() == [] and len(messages) == spark.read.text(topic).count()
+
+
+def test_behaviour_anomalies_equal_a_plain_loop(spark):
+    draw = random.Random(12)
+    rows = []
+    for customer in ("a", "b", "c"):
+        for _ in range(150):
+            amount = draw.choice([draw.lognormvariate(3, 0.4)] * 40 + [400.0, 900.0, -5.0, 0.0, None])
+            rows.append((f"t{draw.random()}", customer, draw.choice([0, draw.randint(0, 20) * 86_400_000, draw.randint(0, 10**9)]), amount))
+    rows += [(f"same{i:02}", "d", i, 10.0) for i in range(12)] + [("last", "d", 99, 14.5), ("under", "d", 98, 13.4)]
+    expected = {}
+    for customer in "abcd":
+        logs = []
+        for time, i, amount in sorted((t, i, x) for i, c, t, x in rows if c == customer and x and x > 0):
+            if len(logs) >= 10:
+                mean = sum(logs) / len(logs)
+                deviation = max(0.1, math.sqrt(sum((x - mean) ** 2 for x in logs) / len(logs)))
+                if amount > math.exp(mean + 3 * deviation):
+                    expected[i] = (len(logs), math.exp(mean), math.exp(mean + 3 * deviation))
+            logs.append(math.log(amount))
+    frame = spark.createDataFrame(rows, "transaction_id string, customer_id string, timestamp long, amount double")
+    got = {r["transaction_id"]: (r["n_earlier"], r["typical_amount"], r["limit_amount"]) for r in curated.behaviour_anomalies(frame).collect()}
+    assert len(expected) > 5 and "last" in expected and "under" not in expected
+    assert got.keys() == expected.keys()
+    assert all(got[i] == pytest.approx(expected[i]) for i in expected)

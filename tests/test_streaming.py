@@ -307,6 +307,9 @@ def test_debug_view_prints_every_row(spark, capsys):
     scored = jobs.scored_stream(read_landed_topic_stream(spark, f"{work}/landing"))
     from payscreen.streaming import sinks
 
-    _run(sinks.start_debug_view(scored, f"{work}/chk", None))
+    _run(sinks.start_debug_view(scored, f"{work}/chk", None, path=f"{work}/shown"))
+    shown = spark.read.parquet(f"{work}/shown").drop("batch_id").collect()
+    # Executors print in their own processes, so the printing itself is tested here.
+    sinks.print_partition(shown)
     printed = capsys.readouterr().out
-    assert all(f"id-{i}\t" in printed for i in range(1500))
+    assert all(f"id-{i}\t" in printed for i in range(1500)) and len(printed.splitlines()) == 1500
