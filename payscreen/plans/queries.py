@@ -17,7 +17,7 @@ from payscreen.config import DAY_WINDOW_MS
 from payscreen.functions.encoding import keyed_message
 from payscreen.functions.timecols import event_time, with_time_columns
 from payscreen.functions.verdict import is_high_amount
-from payscreen.operators import alerts, decode, dedup, evolve, reports, rules
+from payscreen.operators import alerts, card_theft, decode, dedup, evolve, reports, rules
 from payscreen.operators import card_windows as cw
 from payscreen.operators.lookback import earlier_counts
 from payscreen.plans import alert_jobs, curated, jobs, risk_model
@@ -519,3 +519,8 @@ def learned_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def behaviour_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions far above what the customer has spent before."""
     return curated.behaviour_anomalies(curated_transactions(spark, data_dir))
+
+
+def compromised_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants with the cards used there, and how many of them had a fraud elsewhere soon afterwards."""
+    return card_theft.compromised_merchants(curated_transactions(spark, data_dir))
