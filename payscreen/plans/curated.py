@@ -16,7 +16,7 @@ from payscreen.operators import card_windows, decode, evolve, rules
 from payscreen.operators.previous import great_circle_km, with_previous
 from payscreen.operators.running import totals_before
 from payscreen.schema import LAKE_PARTITION_COLUMNS, V2_COLUMNS
-from payscreen.session import new_work_dir
+from payscreen.session import new_work_dir, path_exists
 from payscreen.sources import alert_store
 
 ARCHIVE, TOPIC = "archive", "topic"
@@ -152,8 +152,7 @@ def missed_alerts_job(
 
 def _outbox(spark: SparkSession, path: str, like: DataFrame) -> DataFrame | None:
     """The alerts of earlier runs, or None before the first."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+    if not path_exists(spark, path):
         return None
     return spark.read.schema(like.schema).parquet(path)
 

@@ -139,6 +139,14 @@ ALERT_DOCUMENT_COLUMNS = [
     "processed_at",
 ]
 
+ALERT_DOCUMENT_SCHEMA = T.StructType([
+    T.StructField(c, {
+        "transaction_time": T.TimestampType(), "amount": T.DoubleType(), "is_fraud": T.BooleanType(),
+        "risk_score": T.DoubleType(), "processed_at": T.TimestampType(),
+    }.get(c, T.StringType()))
+    for c in ALERT_DOCUMENT_COLUMNS
+])
+
 ALERT_MESSAGE_FIELDS = [
     "transaction_id",
     "transaction_time",

@@ -22,10 +22,12 @@ from payscreen.functions import money
 from payscreen.functions.timecols import event_time
 from payscreen.operators import alerts, card_windows, decode, evolve, reports, rules
 from payscreen.operators.lookback import running_totals
-from payscreen.schema import LAKE_COLUMNS, LAKE_PARTITION_COLUMNS, V2_COLUMNS
+from payscreen.schema import ALERT_DOCUMENT_COLUMNS, ALERT_DOCUMENT_SCHEMA, LAKE_COLUMNS, LAKE_PARTITION_COLUMNS, V2_COLUMNS
 from payscreen.session import ship_package
+from payscreen.sources import document_store
 from payscreen.sources.lake import LAKE_SCHEMA
 from payscreen.streaming import sinks, state
+from payscreen.streaming.state import ARRIVAL
 
 
 def scored_stream(messages: DataFrame, threshold: float = C.AMOUNT_THRESHOLD) -> DataFrame:
@@ -434,32 +436,27 @@ def read_progress_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_alert_upsert(messages: DataFrame, path: str, checkpoint: str, trigger: str | None = C.ALERT_TRIGGER,
-                       threshold: float = C.AMOUNT_THRESHOLD) -> StreamingQuery:
-    """Write streamed alerts keyed by transaction id, so replays and restarts add no documents.
+                       threshold: float = C.AMOUNT_THRESHOLD, buckets: int = 64) -> StreamingQuery:
+    """Keep a store with one alert document per transaction id, the latest-arriving, and every alert without an id.
 
-    Offline the store is an append-only log of upserts; :func:`read_upserted`
-    returns one document per id, the latest-arriving.  A document store
-    connector does the same with ``transaction_id`` as the document id.
+    A micro-batch writes only the id buckets it touches again, and one that is repeated after a restart changes nothing.
     """
     rows = _arrivals(messages)
-    documents = alerts.alert_documents(alerts.score(rows, threshold), keep=("message_ms", "partition", "offset"))
+    documents = alerts.alert_documents(alerts.score(rows, threshold), keep=tuple(ARRIVAL))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(path)
+        document_store.upsert_documents(
+            batch.sparkSession, path, batch, "transaction_id", ARRIVAL, ["partition", "offset"], buckets)
 
     writer = documents.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return sinks._trigger(writer, trigger).start()
 
 
 def read_upserted(spark: SparkSession, path: str) -> DataFrame:
-    """One document per transaction id, the latest-arriving one, and every alert without an id."""
-    from payscreen.operators.dedup import latest_per_key
-    from payscreen.schema import ALERT_DOCUMENT_COLUMNS
-
-    log = spark.read.parquet(path)
-    latest = latest_per_key(
-        log, "transaction_id", ["message_ms", "partition", "offset"], without_key=["partition", "offset"])
-    return latest.select(*ALERT_DOCUMENT_COLUMNS)
+    """The alert documents of a store that :func:`start_alert_upsert` keeps."""
+    arrival = T.StructType().add("message_ms", "long").add("partition", "integer").add("offset", "long")
+    schema = T.StructType(arrival.fields + ALERT_DOCUMENT_SCHEMA.fields)
+    return document_store.read_documents(spark, path, schema).select(*ALERT_DOCUMENT_COLUMNS)
 
 
 __all__ = [

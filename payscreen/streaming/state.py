@@ -12,7 +12,9 @@ for them.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right, insort
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -52,11 +54,34 @@ def _clock(rows: pd.DataFrame, before: int) -> int:
     return max(before, int(rows[["timestamp", "message_ms"]].min(axis=1).max()))
 
 
-def _distinct_in_window(times: np.ndarray, ids: np.ndarray, t: int, own: object, width: int) -> int:
-    mask = (times > t - width) & (times <= t)
-    if own is not None:
-        mask &= ids != own
-    return int(np.unique(ids[mask]).size)
+class _History:
+    """The transactions of one customer by event time; an id counts once in any window."""
+
+    def __init__(self) -> None:
+        self.times: list[int] = []
+        self.times_of: dict[str, list[int]] = {}
+        self.repeated: dict[str, list[int]] = {}
+
+    def add(self, t: int, name: str) -> bool:
+        """Remember a transaction; False if it was known with this time."""
+        own = self.times_of.setdefault(name, [])
+        if t in own:
+            return False
+        insort(own, t)
+        insort(self.times, t)
+        if len(own) > 1:
+            self.repeated[name] = own
+        return True
+
+    def others(self, t: int, width: int, name: str | None) -> int:
+        """How many distinct ids other than ``name`` have a time in ``(t - width, t]``."""
+        many = _within(self.times, t, width)
+        many -= sum(max(0, _within(times, t, width) - 1) for times in self.repeated.values())
+        return many - (_within(self.times_of.get(name, []), t, width) > 0)
+
+
+def _within(times: list[int], t: int, width: int) -> int:
+    return bisect_right(times, t) - bisect_right(times, t - width)
 
 
 def customer_history(recent_ms: int = C.VELOCITY_WINDOW_MS, day_ms: int = C.DAY_WINDOW_MS,
@@ -74,48 +99,28 @@ def customer_history(recent_ms: int = C.VELOCITY_WINDOW_MS, day_ms: int = C.DAY_
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches), ignore_index=True).sort_values(ARRIVAL, kind="stable")
-        if state.exists:
-            saved = state.get
-            customers = np.asarray(saved[0], dtype=object)
-            times = np.asarray(saved[1], dtype=np.int64)
-            ids = np.asarray(saved[2], dtype=object)
-        else:
-            customers = np.empty(0, dtype=object)
-            times = np.empty(0, dtype=np.int64)
-            ids = np.empty(0, dtype=object)
-        results = []
-        added_c, added_t, added_i = [], [], []
-        for customer, group in rows.groupby("customer_id", sort=False):
-            mine = customers == customer
-            h_times, h_ids = times[mine], ids[mine]
-            recent, day = [], []
-            for t, own in zip(group["timestamp"].tolist(), group["transaction_id"].tolist()):
-                own_id = own if isinstance(own, str) else None
-                recent.append(_distinct_in_window(h_times, h_ids, t, own_id, recent_ms))
-                day.append(_distinct_in_window(h_times, h_ids, t, own_id, day_ms))
-                if own_id is not None:
-                    h_times = np.append(h_times, t)
-                    h_ids = np.append(h_ids, own_id)
-                    added_c.append(customer)
-                    added_t.append(t)
-                    added_i.append(own_id)
-            recent_arr = np.asarray(recent, dtype=np.int32)
-            results.append(pd.DataFrame({
-                "partition": group["partition"].to_numpy(),
-                "offset": group["offset"].to_numpy(),
-                "transaction_id": group["transaction_id"].to_numpy(dtype=object),
-                "customer_id": customer,
-                "recent_60s": recent_arr,
-                "count_24h": np.asarray(day, dtype=np.int32),
-                "velocity_flag": recent_arr >= min_earlier,
-            }))
-        customers = np.concatenate([customers, np.asarray(added_c, dtype=object)])
-        times = np.concatenate([times, np.asarray(added_t, dtype=np.int64)])
-        ids = np.concatenate([ids, np.asarray(added_i, dtype=object)])
-        clock = _clock(rows, state.get[3] if state.exists else 0)
-        keep = times > clock - retention
-        state.update((customers[keep].tolist(), times[keep].tolist(), ids[keep].tolist(), clock))
-        yield pd.concat(results, ignore_index=True)
+        customers, times, ids, clock = state.get if state.exists else ([], [], [], 0)
+        entries = list(zip(customers, times, ids))
+        histories = {customer: _History() for customer in rows["customer_id"].unique()}
+        for customer, t, name in entries:
+            if customer in histories:
+                histories[customer].add(t, name)
+        recent, day = [], []
+        for customer, t, name in zip(rows["customer_id"].tolist(), rows["timestamp"].tolist(), rows["transaction_id"].tolist()):
+            name = name if isinstance(name, str) else None
+            history = histories[customer]
+            recent.append(history.others(t, recent_ms, name))
+            day.append(history.others(t, day_ms, name))
+            if name is not None and history.add(t, name):
+                entries.append((customer, t, name))
+        clock = _clock(rows, clock)
+        kept = sorted((e for e in entries if e[1] > clock - retention), key=itemgetter(1))
+        state.update((*([e[i] for e in kept] for i in range(3)), clock))
+        found = rows[["partition", "offset", "transaction_id", "customer_id"]].copy()
+        found["recent_60s"] = np.asarray(recent, dtype=np.int32)
+        found["count_24h"] = np.asarray(day, dtype=np.int32)
+        found["velocity_flag"] = found["recent_60s"] >= min_earlier
+        yield found
 
     return update
 
@@ -195,63 +200,44 @@ def card_trailing(output_schema: T.StructType, window_ms: int = C.CARD_WINDOW_MS
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches), ignore_index=True).sort_values(ARRIVAL, kind="stable")
-        if state.exists:
-            saved = state.get
-            cards = np.asarray(saved[0], dtype=object)
-            times = np.asarray(saved[1], dtype=np.int64)
-            amounts = np.asarray([np.nan if a is None else a for a in saved[2]], dtype=float)
-            nulls = np.asarray([a is None for a in saved[2]], dtype=bool)
-        else:
-            cards = np.empty(0, dtype=object)
-            times = np.empty(0, dtype=np.int64)
-            amounts = np.empty(0, dtype=float)
-            nulls = np.empty(0, dtype=bool)
-        parts = []
-        added = {"cards": [], "times": [], "amounts": [], "nulls": []}
-        for card, group in rows.groupby("card_last_4", sort=False):
-            mine = cards == card
-            c_times, c_amounts, c_nulls = list(times[mine]), list(amounts[mine]), list(nulls[mine])
-            totals, counts, means = [], [], []
-            for t, amount, missing in zip(group["timestamp"].tolist(), group["amount"].tolist(),
-                                          group["_amount_null"].tolist()):
-                c_times.append(int(t))
-                c_amounts.append(np.nan if missing else float(amount))
-                c_nulls.append(bool(missing))
-                ct, ca, cn = np.asarray(c_times), np.asarray(c_amounts, dtype=float), np.asarray(c_nulls)
-                inside = (ct > t - window_ms) & (ct <= t)
-                values = ca[inside & ~cn]
-                counts.append(int(inside.sum()))
-                if values.size == 0:
-                    totals.append(None)
-                    means.append(None)
-                elif np.isnan(values).any():
-                    totals.append(float("nan"))
-                    means.append(float("nan"))
-                else:
-                    # fsum refuses infinities of both signs; their plain sum is NaN, as it should be.
-                    total = float(values.sum()) if np.isinf(values).any() else math.fsum(values.tolist())
-                    totals.append(total)
-                    means.append(total / values.size)
-                added["cards"].append(card)
-                added["times"].append(int(t))
-                added["amounts"].append(np.nan if missing else float(amount))
-                added["nulls"].append(bool(missing))
-            out = group.copy()
-            # NaN would turn into NULL on the way back to Spark, so it travels as a flag.
-            out["_total_is_nan"] = [t is not None and t != t for t in totals]
-            out["window_total_amount"] = pd.array([None if t is None or t != t else t for t in totals],
-                                                  dtype="Float64")
-            out["window_transaction_count"] = np.asarray(counts, dtype=np.int64)
-            out["window_avg_amount"] = pd.array([None if m is None or m != m else m for m in means], dtype="Float64")
-            parts.append(out[columns])
-        cards = np.concatenate([cards, np.asarray(added["cards"], dtype=object)])
-        times = np.concatenate([times, np.asarray(added["times"], dtype=np.int64)])
-        amounts = np.concatenate([amounts, np.asarray(added["amounts"], dtype=float)])
-        nulls = np.concatenate([nulls, np.asarray(added["nulls"], dtype=bool)])
-        clock = _clock(rows, state.get[3] if state.exists else 0)
-        keep = times > clock - retention
-        stored = [None if n else float(a) for a, n in zip(amounts[keep].tolist(), nulls[keep].tolist())]
-        state.update((cards[keep].tolist(), times[keep].tolist(), stored, clock))
-        yield pd.concat(parts, ignore_index=True)
+        cards, times, amounts, clock = state.get if state.exists else ([], [], [], 0)
+        entries = list(zip(cards, times, amounts))
+        # Per card, event times in order and the amounts at them.
+        spent = {card: ([], []) for card in rows["card_last_4"].unique()}
+        for card, t, amount in sorted(entries, key=itemgetter(1)):
+            if card in spent:
+                spent[card][0].append(t)
+                spent[card][1].append(amount)
+        totals, counts, means = [], [], []
+        for card, t, amount, missing in zip(*(rows[c].tolist() for c in ("card_last_4", "timestamp", "amount", "_amount_null"))):
+            amount = None if missing else float(amount)
+            card_times, card_amounts = spent[card]
+            end = bisect_right(card_times, t)
+            card_times.insert(end, t)
+            card_amounts.insert(end, amount)
+            entries.append((card, t, amount))
+            inside = card_amounts[bisect_right(card_times, t - window_ms) : end + 1]
+            total, known = _total([a for a in inside if a is not None])
+            totals.append(total)
+            counts.append(len(inside))
+            means.append(total / known if known else None)
+        out = rows.copy()
+        # NaN would turn into NULL on the way back to Spark, so it travels as a flag.
+        out["_total_is_nan"] = [t is not None and t != t for t in totals]
+        out["window_total_amount"] = pd.array([None if t is None or t != t else t for t in totals], dtype="Float64")
+        out["window_transaction_count"] = np.asarray(counts, dtype=np.int64)
+        out["window_avg_amount"] = pd.array([None if m is None or m != m else m for m in means], dtype="Float64")
+        clock = _clock(rows, clock)
+        kept = [e for e in entries if e[1] > clock - retention]
+        state.update((*([e[i] for e in kept] for i in range(3)), clock))
+        yield out[columns]
 
     return update
+
+
+def _total(amounts: list[float]) -> tuple[float | None, int]:
+    """Exact total of the amounts, or None without any, and their number."""
+    if not amounts:
+        return None, 0
+    # fsum refuses infinities of both signs; their plain sum is NaN, as it should be.
+    return (math.fsum if all(map(math.isfinite, amounts)) else sum)(amounts), len(amounts)
