@@ -181,7 +181,7 @@ def start_breaching_windows(messages: DataFrame, path: str, checkpoint: str, tri
 
 
 def start_window_enriched_alerts(messages: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
-                                 lateness: str = C.ALLOWED_LATENESS,
+                                 lateness: str = C.ALLOWED_LATENESS, lag: str = "1 minute",
                                  threshold: float = C.AMOUNT_THRESHOLD) -> StreamingQuery:
     """Alerts carrying the busiest sliding card window they belong to, on the stream.
 
@@ -189,23 +189,31 @@ def start_window_enriched_alerts(messages: DataFrame, path: str, checkpoint: str
     windows (emitted when final), a stream-stream join of each alert's five
     candidate windows with them, and a reduction to the busiest window per
     alert (highest total, earliest start).  An alert is emitted once all its
-    windows are final; alerts without card or event time pass through with
-    NULL window columns.
+    windows are final.
+
+    The watermark would drop an alert that comes later than ``lateness`` after
+    its event.  Its message time shows that, so such alerts pass by the
+    windows, like those without card or event time or with an event after
+    their message: they come out at once, with NULL window columns.  Partitions
+    may trail each other by up to ``lag`` of message time.
     """
-    scored = alerts.score(decode.decode_messages(messages), threshold).withWatermark("transaction_time", lateness)
-    keyed = F.col("card_last_4").isNotNull() & F.col("transaction_time").isNotNull()
+    scored = alerts.score(_arrivals(messages), threshold)
+    event, sent = F.col("transaction_time"), F.col("message_time")
+    windowed = F.coalesce(F.col("card_last_4").isNotNull() & (event <= sent), F.lit(False))
+    on_time = windowed & (event > sent - F.expr(f"INTERVAL {lateness}"))
+    timely = scored.filter(windowed).withWatermark("transaction_time", f"{lateness} {lag}")
     parts = money.amount_parts(F.col("amount"))
-    windows = scored.filter(keyed).groupBy(
+    windows = timely.groupBy(
         F.col("card_last_4").alias("_w_card"), F.window("transaction_time", C.CARD_WINDOW_DURATION,
                                                          C.CARD_WINDOW_SLIDE).alias("_w")
     ).agg(*[F.sum(v).alias(k) for k, v in parts.items()], F.count(F.lit(1)).alias("_w_count"))
     args = [F.col(k) for k in money.PARTS]
     windows = windows.select("_w_card", "_w", money.total_from_parts(*args).alias("_w_total"), "_w_count")
-    documents = alerts.alert_documents(scored, keep=("partition", "offset"))
+    documents = alerts.alert_documents(timely.filter(on_time), keep=("partition", "offset"))
     doc_columns = documents.columns
     step = F.expr("INTERVAL 1 MINUTES")
     first = F.date_trunc("minute", "transaction_time")
-    candidates = documents.filter(keyed).withColumn("_c_start", F.explode(F.sequence(first - step * 4, first, step)))
+    candidates = documents.withColumn("_c_start", F.explode(F.sequence(first - step * 4, first, step)))
     joined = candidates.join(
         windows,
         (F.col("card_last_4") == F.col("_w_card")) & (F.col("_c_start") == F.col("_w.start"))
@@ -222,12 +230,12 @@ def start_window_enriched_alerts(messages: DataFrame, path: str, checkpoint: str
           for c in doc_columns],
         "_b.window_start", "_b.window_total_amount", "_b.window_transaction_count",
     )
-    unkeyed = documents.filter(~keyed).select(
+    passed_by = alerts.alert_documents(scored.filter(~on_time), keep=("partition", "offset")).select(
         *doc_columns, F.lit(None).cast("timestamp").alias("window_start"),
         F.lit(None).cast("double").alias("window_total_amount"),
         F.lit(None).cast("bigint").alias("window_transaction_count"),
     )
-    writer = enriched.unionByName(unkeyed).writeStream.format("parquet").outputMode("append").option(
+    writer = enriched.unionByName(passed_by).writeStream.format("parquet").outputMode("append").option(
         "checkpointLocation", checkpoint)
     return sinks._trigger(writer, trigger).start(path)
 

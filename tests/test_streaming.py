@@ -208,10 +208,34 @@ def test_window_enriched_alerts_stream_matches_batch(spark, small, landed):
     batch = cw.with_busiest_window(documents, windows, ["partition", "offset"])
     cols = ["partition", "offset", "window_start", "window_total_amount", "window_transaction_count"]
     assert streamed.count() > 0
-    assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
+    # Alerts more than ten minutes behind their event come out without windows, and none of them is missing.
+    sent = small.select("partition", "offset", F.col("timestamp").alias("sent"))
+    late = batch.join(sent, ["partition", "offset"]).where("sent - INTERVAL 10 MINUTES >= transaction_time")
+    late = late.select("partition", "offset")
+    assert late.count() > 0
+    on_time = streamed.join(late, ["partition", "offset"], "left_anti")
+    assert on_time.where("window_start is not null").count() > 0
+    assert on_time.select(*cols).exceptAll(batch.select(*cols)).count() == 0
+    came_late = streamed.join(late, ["partition", "offset"])
+    assert came_late.count() == late.count() == came_late.where("window_start is null").count()
     assert streamed.select("partition", "offset").distinct().count() == streamed.count()
 
 
+def test_late_alerts_come_out_without_windows(spark):
+    # Made-up topic in five micro-batches an hour apart: each has an alert at once and one that is 90 minutes late.
+    rows = [(3600 * b + i, "C", f"{b}-{i}", 3600 * b + i - 5400 * i) for b in range(5) for i in range(2)]
+    messages = _messages(spark, rows).withColumn("value", F.expr(
+        "encode(replace(decode(value, 'UTF-8'), '\"amount\": 1.0', '\"amount\": 9000.0, \"card_last_4\": \"1234\"'), 'UTF-8')"))
+    work = new_work_dir(spark, "test-late-alerts")
+    for b in range(5):
+        messages.where(F.floor(F.col("offset") / 2) == b).coalesce(1).write.mode("append").parquet(f"{work}/landing")
+    source = read_landed_topic_stream(spark, f"{work}/landing", max_files_per_trigger=1)
+    _run(jobs.start_window_enriched_alerts(source, f"{work}/out", f"{work}/chk"))
+    found = sorted((r["offset"], r["window_transaction_count"]) for r in spark.read.parquet(f"{work}/out").collect())
+    # The last alert waits for its windows to close.
+    assert found == sorted([(2 * b, 1) for b in range(4)] + [(2 * b + 1, None) for b in range(5)])
+
+
 def test_breaching_windows_stream_subset_of_batch(spark, small, landed):
     from payscreen.functions.timecols import event_time
     from payscreen.operators import card_windows as cw
