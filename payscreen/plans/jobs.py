@@ -9,7 +9,6 @@ which also selects the run's rows when the lake already holds older ones.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from payscreen import config as C
 from payscreen.functions.encoding import keyed_message
 from payscreen.operators import alerts, card_windows, decode, evolve, rules
 from payscreen.schema import CUSTOMER_PROFILE, LAKE_COLUMNS, V2_COLUMNS
+from payscreen.session import written
 from payscreen.sources import alert_store, lake
 from payscreen.sources.topic import publish_messages, read_landed_topic
 from payscreen.streaming.sinks import print_rows
@@ -65,21 +65,15 @@ def validated_ingest_job(spark: SparkSession, messages: DataFrame, valid_path: s
                          quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Decode, check, quarantine rejects with their reasons, upgrade and store the rest.
 
-    The checked rows are persisted for the two writes so each payload is
+    The checked rows are written once for both outputs, so each payload is
     parsed once.  Returns (valid rows, quarantine rows) read back.
     """
-    checked = evolve.with_violations(
-        decode.decode_messages(messages, keep=("partition", "offset", "value"))
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid = evolve.upgrade_to_v2(checked.filter(F.size("reasons") == 0)).select(
-            "partition", "offset", *V2_COLUMNS)
-        valid.write.mode("errorifexists").parquet(valid_path)
-        rejects = checked.filter(F.size("reasons") > 0).select(
-            "partition", "offset", "transaction_id", "value", "reasons")
-        rejects.write.mode("errorifexists").parquet(quarantine_path)
-    finally:
-        checked.unpersist()
+    checked = evolve.with_violations(decode.decode_messages(messages, keep=("partition", "offset", "value")))
+    checked = written(spark, checked, "checked-messages")
+    valid = evolve.upgrade_to_v2(checked.filter(F.size("reasons") == 0)).select("partition", "offset", *V2_COLUMNS)
+    valid.write.mode("errorifexists").parquet(valid_path)
+    rejects = checked.filter(F.size("reasons") > 0).select("partition", "offset", "transaction_id", "value", "reasons")
+    rejects.write.mode("errorifexists").parquet(quarantine_path)
     return spark.read.parquet(valid_path), spark.read.parquet(quarantine_path)
 
 
@@ -159,14 +153,11 @@ def windowed_screening_job(spark: SparkSession, topic_path: str, lake_root: str,
     window figures.  Returns the alert documents read back from the store.
     """
     stamp_value = run_stamp(spark)
-    decoded = decode.decode_messages(read_landed_topic(spark, topic_path))
-    scored = windowed_scores(decoded, threshold=threshold, processed_at=F.lit(stamp_value))
-    staged = scored.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        lake.write_lake(staged.select(*LAKE_COLUMNS), lake_root)
-        docs = alerts.alert_documents(staged, keep=("partition", "offset"),
-                                      extra=("window_total_amount", "window_transaction_count"))
-        alert_store.append_documents(docs, alert_store_path)
-    finally:
-        staged.unpersist()
+    # Tables for what is read several times: the look-back's input, and the rows that both outputs take.
+    decoded = written(spark, decode.decode_messages(read_landed_topic(spark, topic_path)), "decoded-messages")
+    scored = written(spark, windowed_scores(decoded, threshold=threshold, processed_at=F.lit(stamp_value)), "screened-messages")
+    lake.write_lake(scored.select(*LAKE_COLUMNS), lake_root)
+    docs = alerts.alert_documents(scored, keep=("partition", "offset"),
+                                  extra=("window_total_amount", "window_transaction_count"))
+    alert_store.append_documents(docs, alert_store_path)
     return spark.read.parquet(alert_store_path)

@@ -25,7 +25,7 @@ from payscreen.schema import V2_COLUMNS
 from payscreen.sources import alert_store, lake
 from payscreen.sources import avro_topic as avro_messages
 from payscreen.sources.topic import read_landed_topic
-from payscreen.session import new_work_dir, table_path
+from payscreen.session import new_work_dir, table_path, written
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,7 +327,9 @@ def count_24h_with_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = _history(spark, data_dir).select(
         F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
         "transaction_id", "customer_id", "timestamp")
-    counted = earlier_counts(decoded.unionByName(archive), {"count_24h": DAY_WINDOW_MS})
+    # One table of both, because the look-back reads its input several times.
+    together = written(spark, decoded.unionByName(archive), "customer-payments")
+    counted = earlier_counts(together, {"count_24h": DAY_WINDOW_MS})
     return counted.filter(F.col("offset").isNotNull()).select(
         "partition", "offset", "transaction_id", "customer_id", "count_24h")
 
@@ -401,7 +403,10 @@ def breaching_card_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trailing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cw.with_trailing_figures(_decoded_with_time(spark, data_dir), ["partition", "offset"])
+    # The look-back reads its input several times; a table of these few columns spares it the parsing.
+    slim = _decoded_with_time(spark, data_dir).select(
+        "partition", "offset", "transaction_id", "card_last_4", "timestamp", "transaction_time", "amount")
+    return cw.with_trailing_figures(written(spark, slim, "card-payments"), ["partition", "offset"])
 
 
 def card_trailing(spark: SparkSession, data_dir: str) -> DataFrame:

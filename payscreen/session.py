@@ -13,7 +13,7 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -68,6 +68,16 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` as a table in a new folder on shared storage, for work that reads it more than once.
+
+    Unlike a persisted frame it survives the loss of executors, and what went into it is not computed again.
+    """
+    path = new_work_dir(spark, name)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there, on any storage that Spark can reach."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

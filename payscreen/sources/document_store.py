@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payscreen.operators.dedup import latest_per_key
-from payscreen.session import new_work_dir, path_exists
+from payscreen.session import path_exists, written
 
 VERSIONS_SCHEMA = "buckets int, bucket int, folder string, version long"
 
@@ -32,16 +32,15 @@ def upsert_documents(
     version, buckets, current = _newest(spark, path, buckets)
     apart = [F.when(F.col(key).isNull(), F.col(c)) for c in without_key]
     # Written once, so that finding the touched buckets does not compute the documents a second time.
-    staged = new_work_dir(spark, "upsert")
-    documents.withColumn("bucket", F.pmod(F.xxhash64(key, *apart), F.lit(buckets)).cast("int")).write.parquet(staged)
-    changed = spark.read.parquet(staged)
+    bucket = F.pmod(F.xxhash64(key, *apart), F.lit(buckets)).cast("int")
+    changed = written(spark, documents.withColumn("bucket", bucket), "upsert")
     touched = [row[0] for row in changed.select("bucket").distinct().collect()]
     if not touched:
         return
     earlier = [f"{path}/{current[b]}" for b in touched if b in current]
     if earlier:
         stored = spark.read.schema(documents.schema).parquet(*earlier)
-        changed = changed.unionByName(stored.withColumn("bucket", F.pmod(F.xxhash64(key, *apart), F.lit(buckets)).cast("int")))
+        changed = changed.unionByName(stored.withColumn("bucket", bucket))
     folder = f"documents/{uuid.uuid4().hex}"
     merged = latest_per_key(changed, key, order, without_key)
     merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{path}/{folder}")

@@ -32,6 +32,11 @@ def test_payload_is_parsed_once(spark, sf001):
     assert plan.count("from_json") == 1
 
 
+def test_look_backs_do_not_parse_payloads_again(spark, sf0001):
+    for query in (q.card_trailing, q.count_24h_with_archive):
+        assert "from_json" not in _plan(query(spark, sf0001))
+
+
 def test_scans_read_only_needed_columns(spark, sf001):
     formatted = _formatted(q.high_amount_rule(spark, sf001))
     assert "ReadSchema: struct<transaction_id:string,amount:double>" in formatted
