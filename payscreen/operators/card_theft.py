@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from payscreen.config import DAY_WINDOW_MS
 from payscreen.functions.verdict import is_high_amount
+from payscreen.session import written
 
 CARD = ["customer_id", "card_last_4"]
 
@@ -51,5 +52,7 @@ def compromised_merchants(transactions: DataFrame, days: int = 14) -> DataFrame:
         in_whole_days.select(*CARD, "merchant_id", F.lit(True).alias("hit"))
     ).groupBy(*CARD, "merchant_id").agg(F.max("hit").alias("hit"))
     merchants = cards.groupBy("merchant_id").agg(F.count("*").alias("n_cards"), F.count_if("hit").alias("n_hit_cards"))
+    # One row per merchant, written because the overall share would otherwise compute everything a second time.
+    merchants = written(transactions.sparkSession, merchants, "merchants")
     share = merchants.agg(F.sum("n_hit_cards") / F.sum("n_cards")).scalar()
     return merchants.withColumn("expected_hit_cards", F.col("n_cards") * share)
