@@ -11,21 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscreen.llm import bpe, exact_dedup, language, mixing, near_dedup
-from payscreen.llm.tables import written
+from payscreen.llm.tables import free_name, written
 from payscreen.session import table_path
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text or without a letter in it, and fill a missing language with the one predicted.
+    """Drop documents without text or without a letter in it, and identify the language of every other text.
 
-    Predictions rest on the documents that have a language.  If none has, all stay without one.
+    The given language stands if part of the text is in it; a missing or wrong one gives way to the text's main language.
+    Languages are learned from the documents that have one.  If none has, all stay without one.
     """
     docs = docs.where(F.col("text").rlike(r"\p{L}"))
     shares = language.language_shares(spark, language.learn_languages(spark, docs))
-    # Only texts that need a prediction are handed over.
-    found = language.main_language(shares(F.when(F.col("lang").isNull(), F.col("text"))))
-    predicted = F.nullif(found, F.lit(language.UNDETERMINED))
-    return docs.withColumn("lang", F.coalesce("lang", predicted))
+    found = free_name(docs.columns, "found")
+    identified = docs.withColumn(found, shares("text"))
+    main = F.nullif(language.main_language(identified[found]), F.lit(language.UNDETERMINED))
+    given_is_right = F.array_contains(identified[found]["lang"], F.col("lang"))
+    return identified.withColumn("lang", F.when(given_is_right, F.col("lang")).otherwise(F.coalesce(main, "lang"))).drop(found)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -102,22 +102,15 @@ def learn_languages(
     labelled: DataFrame,
     text_column: str = "text",
     language_column: str = "lang",
-    per_language: int = 4000,
 ) -> LanguageModel:
-    """Trigram statistics of every language in ``labelled``.
-
-    Rows without text or language are left out.  Of a language with more than
-    ``per_language`` rows, about that many are read, chosen by a hash of the text.
-    """
+    """Trigram statistics of every language in ``labelled``, from all its rows with text and language."""
     ship_package(spark)
     rows = labelled.select(column(text_column).alias("text"), column(language_column).alias("lang")).where(
         "text is not null and lang is not null"
     )
-    sizes = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
-    if not sizes:
+    languages = sorted(row["lang"] for row in rows.select("lang").distinct().collect())
+    if not languages:
         return LanguageModel([], np.zeros((SLOTS, 0), np.float32))
-    shares = F.create_map(*[F.lit(v) for name, n in sizes.items() for v in (name, min(1.0, per_language / n))])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
 
     def count(frames):
         for frame in frames:
@@ -129,10 +122,9 @@ def learn_languages(
                 slot = np.flatnonzero(found)
                 yield pd.DataFrame({"lang": language, "slot": slot, "n": found[slot]})
 
-    counted = rows.where(draw < shares[F.col("lang")]).mapInPandas(count, "lang string, slot long, n long")
+    counted = rows.mapInPandas(count, "lang string, slot long, n long")
     # At most SLOTS rows per language.
     table = counted.groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas()
-    languages = sorted(sizes)
     counts = np.zeros((SLOTS, len(languages)))
     counts[table["slot"], [languages.index(name) for name in table["lang"]]] = table["n"]
     counts += 0.1

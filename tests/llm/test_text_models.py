@@ -14,6 +14,7 @@ import tiktoken
 
 import corpus_pipeline
 from payscreen.llm import bpe, language, mixing, personal_data, toxicity
+from payscreen.llm.characters import words_of
 from payscreen.llm.tables import addressable
 
 
@@ -110,6 +111,23 @@ def test_language_stage_keeps_all_texts_with_letters(spark, make_docs):
     assert languages(labelled + fresh + empty) == {i: lang for i, _, lang in labelled} | {100: "xa", 101: "yb"}
 
 
+def test_language_stage_identifies_texts_that_have_a_language(spark, make_docs):
+    draw = random.Random(4)
+    right = [(i, sentence(draw, lang, 30), lang) for i, lang in enumerate([*SYLLABLES] * 20)]
+    mixed = (100, sentence(draw, "xa", 60) + " " + sentence(draw, "yb", 30), "yb")
+    wrong = (101, sentence(draw, "xa", 30), "yb")
+    kept = corpus_pipeline.identify_languages(spark, make_docs([*right, mixed, wrong]), "")
+    assert {row["doc_id"]: row["lang"] for row in kept.collect()} == {i: lang for i, _, lang in right} | {100: "yb", 101: "xa"}
+
+
+def test_languages_are_learned_from_every_row(spark):
+    # Made up for the test: 8,000 different words, one a row.
+    words = ["".join(chr(97 + i // 26**k % 26) for k in range(3)) for i in range(8000)]
+    model = language.learn_languages(spark, spark.createDataFrame([(word, "xa") for word in words], "text string, lang string"))
+    slots, _ = language.trigrams(words_of(words))
+    assert (model.scores[slots, 0] > model.scores.min()).all()
+
+
 def test_toxic_sentences_are_learned_from_document_labels(spark, make_docs):
     draw = random.Random(2)
     words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(300)]
