@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscreen.operators import decode, evolve, rules
-from payscreen.session import new_work_dir
+from payscreen.session import new_work_dir, written
 
 _ID = ["customer_id", "timestamp", "transaction_id"]
 _OWN = ["amount", "amount_ratio", "is_online", "account_age_days", "hour"]
@@ -51,6 +51,8 @@ def train_risk_model(history: DataFrame, model_path: str, trees: int = 30, depth
     """
     label = F.col("is_fraud").cast("double")
     rows = _with_counts(_own_features(history, "is_fraud")).where("is_fraud is not null")
+    # Training reads its rows several times; a table spares it the look-backs.
+    rows = written(history.sparkSession, rows.select("is_fraud", *FEATURES), "risk-training")
     rows = rows.select(*FEATURES, label.alias("label", metadata=_TWO_CLASSES))
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=10, featureSubsetStrategy="all", subsamplingRate=0.7, seed=seed)
     model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(rows)

@@ -1,9 +1,11 @@
 """Physical plans: what runs where, and what is pruned."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from payscreen.operators import alerts, decode
-from payscreen.operators.lookback import earlier_counts
+from payscreen.operators.lookback import earlier_counts, trailing_totals
 from payscreen.plans import queries as q
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -48,6 +50,14 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert not any(node in _plan(counted) for node in PYTHON_NODES)
 
 
+def test_look_backs_shuffle_probes_without_transaction_ids(spark, sf001):
+    history = spark.read.parquet(f"{sf001}/txn_history.parquet")
+    for looked_back in (earlier_counts(history, {"n": 60_000, "day": 86_400_000}), trailing_totals(history, ["transaction_id"])):
+        shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", _formatted(looked_back))
+        probes = [columns for columns in shuffled if "_probe#" in columns]
+        assert probes and not any(re.search(r"\b(_id|transaction_id)#", columns) for columns in probes)
+
+
 def test_lake_day_read_prunes_partitions(spark, sf001):
     from payscreen.sources import lake
 
