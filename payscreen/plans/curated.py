@@ -38,6 +38,8 @@ def curated_transactions_job(
     topic = decode.decode_messages(messages, keep=("timestamp", "partition", "offset", "value"), renames={"timestamp": "message_time"})
     archive = evolve.with_violations(history.select(*V2_COLUMNS), value_col=None).withColumn("source", F.lit(ARCHIVE))
     checked = archive.unionByName(evolve.with_violations(topic).withColumn("source", F.lit(TOPIC)), allowMissingColumns=True)
+    # Only rejects keep their payload; the fields of the others say it all.
+    checked = checked.withColumn("value", F.when(F.size("reasons") > 0, F.col("value")))
     # Written once to shared storage, so each payload is parsed once for both outputs.
     staged = new_work_dir(spark, "checked-transactions")
     checked.write.parquet(staged)

@@ -57,6 +57,14 @@ def test_each_transaction_once_with_the_archive_first(spark, tmp_path):
     assert again == rows and count == 5
 
 
+def test_only_rejects_are_stored_with_their_payload(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(curated, "new_work_dir", lambda *_: f"{tmp_path}/checked")
+    messages = message_rows(spark, [json.dumps(payload("a")), json.dumps(payload("b", card_type="GIFT")), "{broken"])
+    _, rejects = curated.curated_transactions_job(spark, archive(spark, [payload("old")]), messages, f"{tmp_path}/clean", f"{tmp_path}/rejects")
+    stored = spark.read.parquet(f"{tmp_path}/checked").where("value is not null")
+    assert stored.count() == stored.where(F.size("reasons") > 0).count() == rejects.where("value is not null").count() == 2
+
+
 def distance(a, b):
     (p, q), (r, s) = [tuple(map(math.radians, place)) for place in (a, b)]
     return 2 * 6371 * math.asin(math.sqrt(math.sin((r - p) / 2) ** 2 + math.cos(p) * math.cos(r) * math.sin((s - q) / 2) ** 2))
